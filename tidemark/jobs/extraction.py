@@ -62,7 +62,7 @@ def extract_since_high_water_mark(spark: SparkSession, source_dir: str) -> DataF
     """Resume from the greatest change time already staged, recorded by the previous run."""
     ctx = job_context(spark, source_dir, "extract_since_high_water_mark")
     first_load(ctx, "sales_customer")
-    mark = resume_cutoff(ctx.store, "sales_customer", use="high_water_mark")
+    mark = resume_cutoff(ctx.store, "sales_customer", stg_name="customer", use="high_water_mark")
     extract_table(ctx.source, ctx.store, "sales_customer", run_time=RUN_TIME, cutoff=mark)
     return ctx.store.read(ctx.raw("sales_customer"))
 

@@ -28,18 +28,18 @@ RUN_LOG_SCHEMA = StructType(
 )
 
 
-def record_run(store: TableStore, table: str, *, cutoff, run_time, rows: int, high_water_mark, action: str) -> None:
-    prev = last_run(store, table)
+def record_run(store: TableStore, table: str, *, stg_name: str | None = None, cutoff, run_time, rows: int, high_water_mark, action: str) -> None:
+    prev = last_run(store, table, stg_name=stg_name)
     if prev is not None and prev["high_water_mark"] is not None:
         if high_water_mark is None or prev["high_water_mark"] > high_water_mark:
             high_water_mark = prev["high_water_mark"]
     row = [(table, cutoff, run_time, int(rows), high_water_mark, action)]
-    store.append(store.spark.createDataFrame(row, RUN_LOG_SCHEMA), store.layout.run_log_table())
+    store.append(store.spark.createDataFrame(row, RUN_LOG_SCHEMA), store.layout.run_log_table(stg_name or table))
 
 
-def last_run(store: TableStore, table: str) -> dict | None:
+def last_run(store: TableStore, table: str, *, stg_name: str | None = None) -> dict | None:
     """The latest successful run of ``table``, or None."""
-    name = store.layout.run_log_table()
+    name = store.layout.run_log_table(stg_name or table)
     if not store.exists(name):
         return None
     best = (
@@ -51,9 +51,9 @@ def last_run(store: TableStore, table: str) -> dict | None:
     return None if best is None else best.asDict()
 
 
-def resume_cutoff(store: TableStore, table: str, *, use: str = "run_time") -> dt.datetime | None:
+def resume_cutoff(store: TableStore, table: str, *, stg_name: str | None = None, use: str = "run_time") -> dt.datetime | None:
     """Where the next window starts: the last success's stamp or its high-water mark."""
-    last = last_run(store, table)
+    last = last_run(store, table, stg_name=stg_name)
     if last is None:
         return None
     return last["high_water_mark"] if use == "high_water_mark" else last["run_time"]

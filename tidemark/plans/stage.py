@@ -19,13 +19,24 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+import uuid
+
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType
 
 from tidemark.functions.timecols import parse_instant, time_literal
 from tidemark.operators.dedupe import latest_order, latest_per_key
-from tidemark.operators.merge import AmbiguousMatchError, ambiguous_matches, require_same_schema, upsert
+from tidemark.operators.merge import (
+    INSERTED,
+    KEPT,
+    UNCHANGED,
+    UPDATED,
+    AmbiguousMatchError,
+    ambiguous_matches,
+    require_same_schema,
+    upsert_with_actions,
+)
 from tidemark.operators.projection import to_staging
 from tidemark.plans.report import RunReport, run_each
 from tidemark.plans.runlog import record_run
@@ -44,10 +55,17 @@ class BatchStats:
 
 @dataclass(frozen=True)
 class StageResult:
+    """Outcome of one table's load.
+
+    ``action`` is created, merged or skipped.  ``changes`` counts output
+    rows by what happened to them: kept, updated, unchanged, inserted.
+    """
+
     table: str
     staging_table: str
-    action: str  # created, merged or skipped
+    action: str
     batch_rows: int
+    changes: dict | None = None
 
 
 def measure(raw: DataFrame, modified_col: str, run_time=None) -> BatchStats:
@@ -106,7 +124,9 @@ def stage_table(
     dedupe = spec.dedupe if dedupe is None else dedupe
     batch = prepare_batch(raw, spec, pipeline, dedupe)
     if not store.exists(name):
-        store.create(batch, name)
+        obs = Observation(f"stage_{spec.source}_{uuid.uuid4().hex[:8]}")
+        store.create(batch.observe(obs, F.count(F.lit(1)).alias(INSERTED)), name)
+        changes = {KEPT: 0, UPDATED: 0, UNCHANGED: 0, INSERTED: int(obs.get.get(INSERTED, 0))}
         action = "created"
     else:
         target = store.read(name)
@@ -117,20 +137,33 @@ def stage_table(
             if sample:
                 raise AmbiguousMatchError(report, sample)
         order = latest_order([*spec.staging_columns, STAMP_COLUMN], spec.staged_modified_col) if keep_newer else None
-        merged = upsert(target, batch, spec.keys, broadcast_batch=stats.bytes <= broadcast_bytes, keep_newer=order)
-        store.replace_contents(merged, name)
+        merged = upsert_with_actions(
+            target,
+            batch,
+            spec.keys,
+            compare=spec.staging_columns,
+            broadcast_batch=stats.bytes <= broadcast_bytes,
+            keep_newer=order,
+        )
+        obs = Observation(f"stage_{spec.source}_{uuid.uuid4().hex[:8]}")
+        counted = merged.observe(
+            obs, *[F.count_if(F.col("action") == F.lit(a)).alias(a) for a in (KEPT, UPDATED, UNCHANGED, INSERTED)]
+        )
+        store.replace_contents(counted.drop("action"), name)
+        changes = {a: int(obs.get.get(a, 0)) for a in (KEPT, UPDATED, UNCHANGED, INSERTED)}
         action = "merged"
     if record and run is not None:
         record_run(
             store,
             spec.source,
+            stg_name=spec.stg_name,
             cutoff=parse_instant(cutoff) if cutoff is not None else None,
             run_time=run,
             rows=stats.rows,
             high_water_mark=stats.max_modified,
             action=action,
         )
-    return StageResult(spec.source, name, action, stats.rows)
+    return StageResult(spec.source, name, action, stats.rows, changes)
 
 
 def stage_all(

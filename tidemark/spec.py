@@ -165,8 +165,9 @@ class Layout:
     def staging_table(self, stg_name: str) -> str:
         return f"{self.namespace('stg')}.{check_identifier(stg_name, 'table')}_stg"
 
-    def run_log_table(self) -> str:
-        return f"{self.namespace('stg')}.ingestion_runs"
+    def run_log_table(self, stg_name: str) -> str:
+        """Successful loads of one staging table; one log per table, as tables load independently."""
+        return f"{self.namespace('stg')}.{check_identifier(stg_name, 'table')}_stg_runs"
 
     def for_environment(self, environment: str) -> "Layout":
         return replace(self, environment=environment)
