@@ -56,3 +56,11 @@ def split_null_keys(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Data
     listed = F.concat_ws(",", *[F.when(F.col(f"`{k}`").isNull(), F.lit(k)) for k in keys])
     quarantined = df.where(any_null(keys)).withColumn("null_key_columns", listed)
     return clean, quarantined
+
+
+def schema_drift_report(spark, target_schema: StructType, batch_schema: StructType) -> DataFrame:
+    """One row per differing column: ``type_changed``, ``missing`` or ``added``, types in simple form."""
+    from tidemark.operators.merge import schema_differences
+
+    rows = schema_differences(target_schema.fields, batch_schema.fields)
+    return spark.createDataFrame(rows, "column_name string, issue string, staging_type string, batch_type string")
