@@ -29,7 +29,11 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], modified: str, order: Seq
     missing = [c for c in cols if c not in ordering]
     fields = [*ordering, *missing]
     best = df.groupBy(*[F.col(f"`{k}`") for k in keys]).agg(F.max(latest_struct(fields)).alias("__latest"))
-    return best.select(*[F.col("__latest")[f"f{fields.index(c)}"].alias(c) for c in cols])
+    # Keys come from the grouping columns, so the result stays hash-partitioned
+    # by them and a following join or upsert on the same keys needs no shuffle.
+    return best.select(
+        *[F.col(f"`{c}`") if c in keys else F.col("__latest")[f"f{fields.index(c)}"].alias(c) for c in cols]
+    )
 
 
 def drop_exact_duplicates(df: DataFrame) -> DataFrame:

@@ -29,10 +29,7 @@ RUN_LOG_SCHEMA = StructType(
 
 
 def record_run(store: TableStore, table: str, *, stg_name: str | None = None, cutoff, run_time, rows: int, high_water_mark, action: str) -> None:
-    prev = last_run(store, table, stg_name=stg_name)
-    if prev is not None and prev["high_water_mark"] is not None:
-        if high_water_mark is None or prev["high_water_mark"] > high_water_mark:
-            high_water_mark = prev["high_water_mark"]
+    """Append one success; the mark stored is this batch's, the running maximum is taken on read."""
     row = [(table, cutoff, run_time, int(rows), high_water_mark, action)]
     store.append(store.spark.createDataFrame(row, RUN_LOG_SCHEMA), store.layout.run_log_table(stg_name or table))
 
@@ -42,13 +39,18 @@ def last_run(store: TableStore, table: str, *, stg_name: str | None = None) -> d
     name = store.layout.run_log_table(stg_name or table)
     if not store.exists(name):
         return None
-    best = (
+    row = (
         store.read(name)
         .where(F.col("table_name") == table)
-        .agg(F.max(F.struct("run_time", "high_water_mark", "cutoff", "rows")).alias("r"))
-        .collect()[0]["r"]
+        .agg(
+            F.max(F.struct("run_time", "cutoff", "rows", "action")).alias("r"),
+            F.max("high_water_mark").alias("high_water_mark"),
+        )
+        .collect()[0]
     )
-    return None if best is None else best.asDict()
+    if row["r"] is None:
+        return None
+    return {**row["r"].asDict(), "high_water_mark": row["high_water_mark"]}
 
 
 def resume_cutoff(store: TableStore, table: str, *, stg_name: str | None = None, use: str = "run_time") -> dt.datetime | None:

@@ -106,10 +106,7 @@ class TableStore:
             return
         target = self.schema(name)
         self._require_names(target, df.schema, name)
-        df.select(*[f"`{f.name}`" for f in target.fields]).write.format(self.layout.table_format).mode(
-            "append"
-        ).save(self.location(name))
-        self.spark.catalog.refreshTable(name)
+        df.select(*[f"`{f.name}`" for f in target.fields]).write.insertInto(name)
 
     def location(self, name: str) -> str:
         rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {_quote(name)}").where("col_name = 'Location'")
