@@ -80,13 +80,15 @@ def approx_distinct_keys(spark: SparkSession, source_dir: str, exact_below: int
     precisely because the keys are few.
     """
     source, specs = _tables(spark, source_dir)
-    rows = []
-    for t in specs:
-        df = source.read(t.source)
-        approx, n = profiling.distinct_keys_estimate(df, t.source_keys())
-        if approx < exact_below:
-            approx = float(profiling.exact_distinct_keys(df, t.source_keys()))
-        rows.append((t.source, approx, n))
+    hashes = _union([profiling.key_hashes(source.read(t.source), t.source_keys(), t.source) for t in specs])
+    estimates = profiling.distinct_keys_estimate(hashes)
+    found = {r["table_name"]: (r["approx_keys"], r["rows"]) for r in estimates.collect()}
+    small = [t for t in specs if found[t.source][0] < exact_below]
+    exact = {}
+    if small:
+        exact_df = _union([profiling.exact_distinct_keys(source.read(t.source), t.source_keys(), t.source) for t in small])
+        exact = {r["table_name"]: r["exact_keys"] for r in exact_df.collect()}
+    rows = [(t.source, float(exact.get(t.source, found[t.source][0])), int(found[t.source][1])) for t in specs]
     return spark.createDataFrame(rows, "table_name string, approx_keys double, rows bigint")
 
 

@@ -106,15 +106,28 @@ def daily_volume(df: DataFrame, keys: Sequence[str], modified: str, table: str)
     )
 
 
-def distinct_keys_estimate(df: DataFrame, keys: Sequence[str], rsd: float = 0.01) -> tuple[float, int]:
-    """Estimated distinct complete keys (HyperLogLog++) and exact rows, in one pass."""
-    complete = F.when(all_not_null(keys), _key_value(keys))
-    row = df.agg(F.approx_count_distinct(complete, rsd).alias("approx"), F.count(F.lit(1)).alias("rows")).collect()[0]
-    return float(row["approx"]), int(row["rows"])
+def key_hashes(df: DataFrame, keys: Sequence[str], table: str) -> DataFrame:
+    """``(table_name, h)``: a 64-bit hash of each complete key, NULL where a key part is NULL."""
+    h = F.when(all_not_null(keys), F.xxhash64(*[F.col(f"`{k}`") for k in keys]))
+    return df.select(F.lit(table).alias("table_name"), h.alias("h"))
 
 
-def exact_distinct_keys(df: DataFrame, keys: Sequence[str]) -> int:
-    return int(df.where(all_not_null(keys)).select(_key_value(keys).alias("k")).distinct().count())
+def distinct_keys_estimate(hashes: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """Per table: estimated distinct complete keys (HyperLogLog++ over key hashes) and exact rows.
+
+    All tables share one grouped aggregate, so the sketch's large buffer is
+    compiled once; 64-bit hashes make collisions negligible.
+    """
+    return hashes.groupBy("table_name").agg(
+        F.approx_count_distinct("h", rsd).cast("double").alias("approx_keys"), F.count(F.lit(1)).alias("rows")
+    )
+
+
+def exact_distinct_keys(df: DataFrame, keys: Sequence[str], table: str) -> DataFrame:
+    """One row: exact distinct complete keys (a two-level aggregate)."""
+    return df.where(all_not_null(keys)).agg(F.count_distinct(_key_value(keys)).cast("double").alias("exact_keys")).select(
+        F.lit(table).alias("table_name"), "exact_keys"
+    )
 
 
 def delay_quantiles(df: DataFrame, start: str, end: str, levels: Sequence[float], accuracy: int = 10_000) -> DataFrame:
