@@ -1,4 +1,4 @@
-"""Reference SQL kept beside the jobs, one file per job, in DuckDB's dialect.
+"""Expected-result SQL kept beside the jobs, one file per job, in DuckDB's dialect.
 
 Each file states what its job returns over the source tables registered
 as views under their table names.  Tests run both and compare.
@@ -11,7 +11,7 @@ from pathlib import Path
 _HERE = Path(__file__).parent
 
 
-def reference_sql(job: str) -> str:
+def expected_sql(job: str) -> str:
     return (_HERE / f"{job}.sql").read_text()
 
 
