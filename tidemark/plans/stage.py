@@ -137,6 +137,9 @@ def stage_table(
             if sample:
                 raise AmbiguousMatchError(report, sample)
         order = latest_order([*spec.staging_columns, STAMP_COLUMN], spec.staged_modified_col) if keep_newer else None
+        if store.supports_merge and not keep_newer:
+            store.merge(batch, name, spec.keys)
+            return _finish(store, spec, name, "merged", stats, None, record, cutoff, run)
         merged = upsert_with_actions(
             target,
             batch,
@@ -152,6 +155,10 @@ def stage_table(
         store.replace_contents(counted.drop("action"), name)
         changes = {a: int(obs.get.get(a, 0)) for a in (KEPT, UPDATED, UNCHANGED, INSERTED)}
         action = "merged"
+    return _finish(store, spec, name, action, stats, changes, record, cutoff, run)
+
+
+def _finish(store, spec, name, action, stats, changes, record, cutoff, run) -> StageResult:
     if record and run is not None:
         record_run(
             store,

@@ -108,6 +108,32 @@ class TableStore:
         self._require_names(target, df.schema, name)
         df.select(*[f"`{f.name}`" for f in target.fields]).write.insertInto(name)
 
+    MERGE_FORMATS = ("delta", "iceberg")
+
+    @property
+    def supports_merge(self) -> bool:
+        """True when the table format rewrites only the files a ``MERGE`` touches."""
+        return self.layout.table_format.lower() in self.MERGE_FORMATS
+
+    def merge(self, batch: DataFrame, name: str, keys) -> None:
+        """Upsert in place with ``MERGE INTO`` (Delta Lake or Iceberg tables only).
+
+        Matched rows are replaced whole and new keys inserted, as the
+        rewrite path does; keys compare with ``=``.
+        """
+        if not self.supports_merge:
+            raise RuntimeError(f"format {self.layout.table_format} has no MERGE")
+        view = f"batch_{uuid.uuid4().hex[:12]}"
+        batch.createOrReplaceTempView(view)
+        try:
+            on = " AND ".join(f"t.`{k}` = s.`{k}`" for k in keys)
+            self.spark.sql(
+                f"MERGE INTO {_quote(name)} AS t USING `{view}` AS s ON {on} "
+                "WHEN MATCHED THEN UPDATE SET * WHEN NOT MATCHED THEN INSERT *"
+            )
+        finally:
+            self.spark.catalog.dropTempView(view)
+
     def location(self, name: str) -> str:
         rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {_quote(name)}").where("col_name = 'Location'")
         return rows.collect()[0]["data_type"]
