@@ -61,3 +61,14 @@ def test_one_failing_table_does_not_stop_the_others(spark, store):
     assert set(report.results) == {"a", "b"} and set(report.failures) == {"broken"}
     with pytest.raises(RuntimeError, match="broken"):
         report.raise_for_failures()
+
+
+def test_folder_source_streams_a_table_stored_as_part_files(spark, tmp_path):
+    from tidemark.sources.files import FolderSource
+
+    df = spark.createDataFrame([(i, None) for i in range(10)], "K int, ModifiedDate timestamp_ntz")
+    df.repartition(3).write.parquet(str(tmp_path / "items.parquet"))
+    stream = FolderSource(spark, str(tmp_path)).stream("items", max_files_per_trigger=1)
+    q = stream.writeStream.format("memory").queryName("items_stream_test").trigger(availableNow=True).start()
+    q.awaitTermination()
+    assert spark.table("items_stream_test").count() == 10

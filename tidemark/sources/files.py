@@ -35,13 +35,17 @@ class FolderSource:
         return os.path.exists(local.removeprefix("file:"))
 
     def stream(self, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
-        """The table's folder read as a stream of newly arriving files."""
+        """The table read as a stream of newly arriving files.
+
+        A table stored as a folder of part files is streamed from that
+        folder; a table stored as one file is picked out of the source
+        folder by its file name.
+        """
         schema = self.read(table).schema
-        reader = (
-            self.spark.readStream.schema(schema)
-            .format(self.file_format)
-            .option("pathGlobFilter", f"{table}.{self.file_format}")
-        )
+        reader = self.spark.readStream.schema(schema).format(self.file_format)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-        return reader.load(self.folder)
+        local = self.path(table).removeprefix("file:")
+        if "://" not in local and os.path.isdir(local):
+            return reader.load(self.path(table))
+        return reader.option("pathGlobFilter", f"{table}.{self.file_format}").load(self.folder)
