@@ -127,3 +127,20 @@ def test_upsert_matches_a_brute_force_merge(spark):
             if b[0] is None or b[0] not in keys:
                 expected[b] += 1
         assert rows(upsert(kv(spark, target), kv(spark, batch), ["k"])) == expected
+
+
+def test_validity_ranges_across_days_and_a_hot_key(spark):
+    from tidemark.operators.history import validity_ranges
+
+    base = dt.datetime(2024, 1, 1)
+    stamps = [base + dt.timedelta(hours=7 * i) for i in range(40)]
+    rows_in = [(1, t, i) for i, t in enumerate(stamps)] + [(1, stamps[3], 99), (2, base, 5), (2, None, 6), (3, base, 1)]
+    df = spark.createDataFrame(rows_in, "k int, m timestamp_ntz, v int")
+    out = {(r["k"], r["valid_from"]): (r["valid_to"], r["v"], r["is_current"]) for r in validity_ranges(df, ["k"], "m", ["v"]).collect()}
+    expected = {}
+    for i, t in enumerate(stamps):
+        nxt = stamps[i + 1] if i + 1 < len(stamps) else None
+        expected[(1, t)] = (nxt, 99 if i == 3 else i, nxt is None)
+    expected[(2, base)] = (None, 5, True)
+    expected[(3, base)] = (None, 1, True)
+    assert out == expected

@@ -28,13 +28,24 @@ def validity_ranges(df: DataFrame, keys: Sequence[str], modified: str, carry: Se
     """Versions as ranges: valid from their change time until the next version's.
 
     The last version has no end and is current.  Ranges of one key never
-    overlap and leave no gaps.  Versions are aggregated first, so the
-    ordered window only sees one row per key and change time.
+    overlap and leave no gaps.
+
+    A key may hold a large share of all versions, so the ordered work is
+    split by calendar day of the change: the next version is found inside
+    each (key, day) slice, and a slice's last version takes the first
+    change of the key's next active day.  That second step orders one row
+    per active day, so no task receives a whole hot key.
     """
-    v = versions(df, keys, modified)
-    w = Window.partitionBy(*keys).orderBy(F.col(modified))
-    nxt = F.lead(F.col(modified)).over(w)
-    return v.select(
+    v = versions(df, keys, modified).withColumn("__day", F.to_date(F.col(modified)))
+    in_day = Window.partitionBy(*keys, "__day").orderBy(F.col(modified))
+    v = v.withColumn("__next", F.lead(F.col(modified)).over(in_day))
+    days = v.groupBy(*keys, "__day").agg(F.min(modified).alias("__first"))
+    by_day = Window.partitionBy(*keys).orderBy(F.col("__day"))
+    days = days.select(*keys, "__day", F.lead("__first").over(by_day).alias("__next_day"))
+    last = v.where(F.col("__next").isNull()).join(days, [*keys, "__day"], "left")
+    inner = v.where(F.col("__next").isNotNull()).withColumn("__next_day", F.lit(None).cast(v.schema[modified].dataType))
+    nxt = F.coalesce(F.col("__next"), F.col("__next_day"))
+    return inner.unionByName(last).select(
         *keys,
         F.col(modified).alias("valid_from"),
         nxt.alias("valid_to"),
