@@ -191,3 +191,17 @@ def upsert_change_log(spark: SparkSession, source_dir: str) -> DataFrame:
     batch = prepare_batch(ctx.store.read(ctx.raw("sales_order_header")), spec, ctx.pipeline, dedupe=True)
     staged = ctx.store.read(ctx.staging("sales_order_header"))
     return change_log(staged, batch, spec.keys, spec.staged_modified_col, spec.staging_columns)
+
+
+def ingestion_run_log(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The loads recorded per table by two scheduled end-to-end runs: cutoff, stamp, rows, mark, action."""
+    ctx = job_context(spark, source_dir, "ingestion_run_log")
+    past = SourceAsOf(ctx.source, FIRST_RUN_TIME, inclusive=False)
+    sync(past, ctx.store, ctx.pipeline, run_time=FIRST_RUN_TIME, cutoff=BACKFILL_CUTOFF, dedupe=True)
+    sync(ctx.source, ctx.store, ctx.pipeline, run_time=RUN_TIME, cutoff=OVERLAP_CUTOFF, dedupe=True)
+    logs = [
+        ctx.store.read(ctx.layout.run_log_table(t.stg_name))
+        for t in ctx.pipeline.tables
+        if ctx.store.exists(ctx.layout.run_log_table(t.stg_name))
+    ]
+    return reduce(DataFrame.unionByName, logs)
