@@ -75,8 +75,11 @@ def orphans(child: DataFrame, child_col: str, parent: DataFrame, parent_col: str
     row count, so the anti join sees distinct values only.
     """
     refs = child.where(F.col(child_col).isNotNull()).groupBy(F.col(child_col).alias("v")).agg(F.count(F.lit(1)).alias("n"))
-    keys = parent.where(F.col(parent_col).isNotNull()).select(F.col(parent_col).alias("v")).distinct()
-    lost = refs.join(keys, "v", "left_anti")
+    keys = parent.where(F.col(parent_col).isNotNull()).select(F.col(parent_col).alias("p")).distinct()
+    # An outer join filtered on the missing side, not an anti join: the
+    # optimizer would push an anti join below the aggregate and join the raw
+    # child rows, hot values included.
+    lost = refs.join(keys, refs["v"] == keys["p"], "left").where(F.col("p").isNull())
     return lost.agg(
         F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("orphan_rows"),
         F.count(F.lit(1)).alias("orphan_values"),
