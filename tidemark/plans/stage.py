@@ -2,15 +2,15 @@
 
 One table:
 
-1. measure the raw batch in one aggregate (rows, an upper bound on its
-   bytes, and its greatest change time); an empty batch changes nothing,
-   and a missing staging table is not created;
+1. count the raw batch and find its greatest change time, reading only
+   the change column; an empty batch changes nothing, and a missing
+   staging table is not created;
 2. map, rename and tag the rows, and keep the latest row per key when
    the table is configured to deduplicate;
 3. create staging from the batch if it does not exist, otherwise check
    the schema and refuse ambiguous matches before writing, then upsert
-   by the merge key, broadcasting the batch only when its measured size
-   is under the limit;
+   by the merge key, broadcasting the batch only when it has few enough
+   rows and a measured byte bound under the limit;
 4. record the run (cutoff, stamp, rows, high-water mark).
 """
 
@@ -44,6 +44,7 @@ from tidemark.sources.tables import TableStore
 from tidemark.spec import STAMP_COLUMN, PipelineSpec, TableSpec
 
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
+DEFAULT_BROADCAST_ROWS = 4_000_000
 
 
 @dataclass(frozen=True)
@@ -69,26 +70,31 @@ class StageResult:
 
 
 def measure(raw: DataFrame, modified_col: str, run_time=None) -> BatchStats:
-    """Rows, a byte bound and the greatest change time (not after ``run_time``) in one pass."""
-    sizes = []
+    """Rows and the greatest change time not after ``run_time``; reads only the change column."""
+    m = F.col(f"`{modified_col}`")
+    if run_time is not None:
+        m = F.when(m <= time_literal(run_time, raw.schema[modified_col].dataType), m)
+    head = raw.agg(F.count(F.lit(1)).alias("rows"), F.max(m).alias("max_modified")).collect()[0]
+    return BatchStats(int(head["rows"]), -1, head["max_modified"])
+
+
+def byte_bound(raw: DataFrame, rows: int, rows_limit: int = DEFAULT_BROADCAST_ROWS) -> int:
+    """An upper bound on the batch's bytes, or -1 when it has too many rows to broadcast anyway.
+
+    String and binary values count their length plus 8 bytes, other
+    columns 16 bytes; only batches of at most ``rows_limit`` rows are
+    scanned for it.
+    """
+    if rows > rows_limit:
+        return -1
+    width = F.lit(0)
     for f in raw.schema.fields:
         col = F.col(f"`{f.name}`")
         if isinstance(f.dataType, (StringType, BinaryType)):
-            sizes.append(F.coalesce(F.octet_length(col), F.lit(0)) + F.lit(8))
+            width = width + F.coalesce(F.octet_length(col), F.lit(0)) + F.lit(8)
         else:
-            sizes.append(F.lit(16))
-    width = sizes[0]
-    for s in sizes[1:]:
-        width = width + s
-    m = F.col(f"`{modified_col}`")
-    if run_time is not None:
-        m = F.when(m <= time_literal(run_time, raw.schema[modified_col].dataType), m)
-    row = raw.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.coalesce(F.sum(width.cast("long")), F.lit(0)).alias("bytes"),
-        F.max(m).alias("max_modified"),
-    ).collect()[0]
-    return BatchStats(int(row["rows"]), int(row["bytes"]), row["max_modified"])
+            width = width + F.lit(16)
+    return int(raw.agg(F.coalesce(F.sum(width.cast("long")), F.lit(0)).alias("b")).collect()[0]["b"])
 
 
 def prepare_batch(raw: DataFrame, spec: TableSpec, pipeline: PipelineSpec, dedupe: bool | None = None) -> DataFrame:
@@ -145,7 +151,7 @@ def stage_table(
             batch,
             spec.keys,
             compare=spec.staging_columns,
-            broadcast_batch=stats.bytes <= broadcast_bytes,
+            broadcast_batch=0 <= byte_bound(raw, stats.rows) <= broadcast_bytes,
             keep_newer=order,
         )
         obs = Observation(f"stage_{spec.source}_{uuid.uuid4().hex[:8]}")
