@@ -72,3 +72,14 @@ def test_folder_source_streams_a_table_stored_as_part_files(spark, tmp_path):
     q = stream.writeStream.format("memory").queryName("items_stream_test").trigger(availableNow=True).start()
     q.awaitTermination()
     assert spark.table("items_stream_test").count() == 10
+
+
+def test_store_upsert_creates_then_merges_keeping_newer_rows(spark, store):
+    name = f"{store.layout.namespace('stg')}.pairs"
+    schema = "k int, m int, v string"
+    store.upsert(spark.createDataFrame([(1, 5, "a"), (2, 1, "b")], schema), name, ["k"])
+    store.upsert(spark.createDataFrame([(1, 4, "old"), (2, 2, "new"), (3, 1, "c")], schema), name, ["k"], keep_newer=["m", "v"])
+    assert sorted(tuple(r) for r in store.read(name).collect()) == [(1, 5, "a"), (2, 2, "new"), (3, 1, "c")]
+    assert not store.supports_merge
+    with pytest.raises(RuntimeError):
+        store.merge(spark.createDataFrame([(1, 1, "x")], schema), name, ["k"])

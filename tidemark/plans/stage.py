@@ -143,8 +143,8 @@ def stage_table(
             if sample:
                 raise AmbiguousMatchError(report, sample)
         order = latest_order([*spec.staging_columns, STAMP_COLUMN], spec.staged_modified_col) if keep_newer else None
-        if store.supports_merge and not keep_newer:
-            store.merge(batch, name, spec.keys)
+        if store.supports_merge:
+            store.merge(batch, name, spec.keys, order)
             return _finish(store, spec, name, "merged", stats, None, record, cutoff, run)
         merged = upsert_with_actions(
             target,

@@ -115,11 +115,13 @@ class TableStore:
         """True when the table format rewrites only the files a ``MERGE`` touches."""
         return self.layout.table_format.lower() in self.MERGE_FORMATS
 
-    def merge(self, batch: DataFrame, name: str, keys) -> None:
+    def merge(self, batch: DataFrame, name: str, keys, keep_newer=None) -> None:
         """Upsert in place with ``MERGE INTO`` (Delta Lake or Iceberg tables only).
 
         Matched rows are replaced whole and new keys inserted, as the
-        rewrite path does; keys compare with ``=``.
+        rewrite path does; keys compare with ``=``.  With ``keep_newer`` (a
+        column ordering) a matched row is replaced only by a batch row that
+        is not lower in that ordering.
         """
         if not self.supports_merge:
             raise RuntimeError(f"format {self.layout.table_format} has no MERGE")
@@ -127,13 +129,28 @@ class TableStore:
         batch.createOrReplaceTempView(view)
         try:
             on = " AND ".join(f"t.`{k}` = s.`{k}`" for k in keys)
+            when = ""
+            if keep_newer:
+                cols = ", ".join(f"{{a}}.`{c}`" for c in keep_newer)
+                when = f" AND struct({cols.format(a='s')}) >= struct({cols.format(a='t')})"
             self.spark.sql(
                 f"MERGE INTO {_quote(name)} AS t USING `{view}` AS s ON {on} "
-                "WHEN MATCHED THEN UPDATE SET * WHEN NOT MATCHED THEN INSERT *"
+                f"WHEN MATCHED{when} THEN UPDATE SET * WHEN NOT MATCHED THEN INSERT *"
             )
         finally:
             self.spark.catalog.dropTempView(view)
 
+    def upsert(self, batch: DataFrame, name: str, keys, keep_newer=None) -> None:
+        """Create the table from ``batch``, or upsert into it (in place where the format allows)."""
+        if not self.exists(name):
+            self.create(batch, name)
+        elif self.supports_merge:
+            self.merge(batch, name, keys, keep_newer)
+        else:
+            from tidemark.operators.merge import upsert
+
+            self.replace_contents(upsert(self.read(name), batch, keys, keep_newer=keep_newer), name)
+
     def location(self, name: str) -> str:
         rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {_quote(name)}").where("col_name = 'Location'")
         return rows.collect()[0]["data_type"]

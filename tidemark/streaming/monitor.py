@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidemark.operators.merge import upsert
 from tidemark.sources.tables import TableStore
 
 
@@ -36,11 +35,7 @@ def start_hourly_counts(
     keys = ["window_start", "entity"]
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        if store.exists(name):
-            merged = upsert(store.read(name), batch, keys)
-            store.replace_contents(merged, name)
-        else:
-            store.create(batch, name)
+        store.upsert(batch, name, keys)
 
     writer = counts.writeStream.outputMode("update").foreachBatch(load).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
