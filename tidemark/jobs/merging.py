@@ -20,7 +20,7 @@ from tidemark.jobs.staging import first_load, run_once, two_runs
 from tidemark.operators.merge import AmbiguousMatchError, change_log
 from tidemark.plans.extract import extract_all, extract_table
 from tidemark.plans.runlog import resume_cutoff
-from tidemark.plans.stage import prepare_batch, stage_all, stage_table
+from tidemark.plans.stage import prepare_batch, stage_landed, stage_table
 from tidemark.plans.sync import sync
 from tidemark.sources.views import SourceAsOf
 
@@ -74,10 +74,12 @@ def _two_runs_all(ctx: JobContext) -> None:
     """Run 1 and run 2 of every table: extract all, then stage all, failures raised at the end."""
     tables = [t.source for t in ctx.pipeline.tables]
     past = SourceAsOf(ctx.source, FIRST_RUN_TIME, inclusive=False)
-    extract_all(past, ctx.store, tables, run_time=FIRST_RUN_TIME, cutoff=BACKFILL_CUTOFF).raise_for_failures()
-    stage_all(ctx.store, ctx.pipeline, dedupe=True, cutoff=BACKFILL_CUTOFF, run_time=FIRST_RUN_TIME).raise_for_failures()
-    extract_all(ctx.source, ctx.store, tables, run_time=RUN_TIME, cutoff=OVERLAP_CUTOFF).raise_for_failures()
-    return stage_all(ctx.store, ctx.pipeline, dedupe=True, cutoff=OVERLAP_CUTOFF, run_time=RUN_TIME)
+    first = extract_all(past, ctx.store, tables, run_time=FIRST_RUN_TIME, cutoff=BACKFILL_CUTOFF)
+    first.raise_for_failures()
+    stage_landed(ctx.store, ctx.pipeline, first.results, dedupe=True, cutoff=BACKFILL_CUTOFF, run_time=FIRST_RUN_TIME).raise_for_failures()
+    second = extract_all(ctx.source, ctx.store, tables, run_time=RUN_TIME, cutoff=OVERLAP_CUTOFF)
+    second.raise_for_failures()
+    return stage_landed(ctx.store, ctx.pipeline, second.results, dedupe=True, cutoff=OVERLAP_CUTOFF, run_time=RUN_TIME)
 
 
 def stage_all_tables(spark: SparkSession, source_dir: str) -> DataFrame:

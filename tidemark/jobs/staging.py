@@ -12,14 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.jobs.context import BACKFILL_CUTOFF, FIRST_RUN_TIME, OVERLAP_CUTOFF, RUN_TIME, JobContext, job_context
 from tidemark.plans.extract import extract_table
-from tidemark.plans.stage import stage_table
+from tidemark.plans.stage import BatchStats, stage_table
 from tidemark.sources.views import SourceAsOf
 
 
 def run_once(ctx: JobContext, table: str, *, source=None, run_time, cutoff, dedupe: bool = True, **kwargs):
     """Extract one window of ``table`` to raw, then stage it."""
-    extract_table(source or ctx.source, ctx.store, table, run_time=run_time, cutoff=cutoff)
-    return stage_table(ctx.store, ctx.pipeline, ctx.pipeline.table(table), dedupe=dedupe, cutoff=cutoff, run_time=run_time, **kwargs)
+    got = extract_table(source or ctx.source, ctx.store, table, run_time=run_time, cutoff=cutoff)
+    landed = BatchStats(got.rows, -1, got.max_modified)
+    return stage_table(
+        ctx.store, ctx.pipeline, ctx.pipeline.table(table), dedupe=dedupe, cutoff=cutoff, run_time=run_time, landed=landed, **kwargs
+    )
 
 
 def first_load(ctx: JobContext, table: str, *, before=FIRST_RUN_TIME, run_time=FIRST_RUN_TIME, dedupe: bool = True):

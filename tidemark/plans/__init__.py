@@ -2,7 +2,7 @@
 
 from tidemark.plans.extract import ExtractResult, effective_cutoff, extract_all, extract_table
 from tidemark.plans.report import RunFailed, RunReport
-from tidemark.plans.stage import StageResult, prepare_batch, stage_all, stage_table
+from tidemark.plans.stage import StageResult, prepare_batch, stage_all, stage_landed, stage_table
 from tidemark.plans.sync import sync
 
 __all__ = [
@@ -15,6 +15,7 @@ __all__ = [
     "extract_table",
     "prepare_batch",
     "stage_all",
+    "stage_landed",
     "stage_table",
     "sync",
 ]

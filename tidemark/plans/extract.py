@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
-from tidemark.functions.timecols import lookback_cutoff, parse_instant
+from tidemark.functions.timecols import lookback_cutoff, parse_instant, time_literal
 from tidemark.operators.filters import modified_between, modified_since
 from tidemark.operators.projection import stamp_extraction
 from tidemark.plans.report import RunReport, run_each
@@ -25,11 +25,14 @@ from tidemark.sources.tables import TableStore
 
 @dataclass(frozen=True)
 class ExtractResult:
+    """One landed window: its rows and latest change time not after the run, observed on the write."""
+
     table: str
     raw_table: str
     cutoff: dt.datetime
     run_time: dt.datetime
     rows: int
+    max_modified: dt.datetime | None = None
 
 
 def effective_cutoff(run_time, cutoff=None, lag_days: int = 7) -> dt.datetime:
@@ -64,7 +67,9 @@ def extract_table(
     window = modified_between(df, modified_col, start, run) if until_run_time else modified_since(df, modified_col, start)
     stamped = stamp_extraction(window, run)
     obs = Observation(f"extract_{table}_{uuid.uuid4().hex[:8]}")
-    stamped = stamped.observe(obs, F.count(F.lit(1)).alias("rows"))
+    m = F.col(f"`{modified_col}`")
+    latest = F.max(F.when(m <= time_literal(run, df.schema[modified_col].dataType), m))
+    stamped = stamped.observe(obs, F.count(F.lit(1)).alias("rows"), latest.alias("max_modified"))
     name = raw_table or store.layout.raw_table(table)
     if mode == "overwrite":
         store.overwrite(stamped, name)
@@ -72,7 +77,8 @@ def extract_table(
         store.append(stamped, name)
     else:
         raise ValueError(f"unknown mode {mode!r}")
-    return ExtractResult(table, name, start, run, int(obs.get.get("rows", 0)))
+    seen = obs.get
+    return ExtractResult(table, name, start, run, int(seen.get("rows", 0)), seen.get("max_modified"))
 
 
 def extract_all(

@@ -118,13 +118,18 @@ def stage_table(
     broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
     keep_newer: bool = False,
     record: bool = True,
+    landed: BatchStats | None = None,
 ) -> StageResult:
-    """Create or upsert one staging table from its raw batch."""
+    """Create or upsert one staging table from its raw batch.
+
+    ``landed`` passes the batch's row count and latest change time when
+    the extraction already observed them, saving a pass over raw.
+    """
     name = store.layout.staging_table(spec.stg_name)
     if raw is None:
         raw = store.read(store.layout.raw_table(spec.source))
     run = parse_instant(run_time) if run_time is not None else None
-    stats = measure(raw, spec.modified_col, run)
+    stats = landed if landed is not None else measure(raw, spec.modified_col, run)
     if stats.rows == 0:
         return StageResult(spec.source, name, "skipped", 0)
     dedupe = spec.dedupe if dedupe is None else dedupe
@@ -190,3 +195,14 @@ def stage_all(
     """Stage every table (or those named) independently; failures are collected."""
     names = [t.source for t in pipeline.tables] if tables is None else list(tables)
     return run_each(names, lambda n: stage_table(store, pipeline, pipeline.table(n), **kwargs), max_workers=max_workers)
+
+
+def stage_landed(store: TableStore, pipeline: PipelineSpec, landed: dict, *, max_workers: int = 8, **kwargs) -> RunReport:
+    """Stage the tables an extraction just landed, reusing the counts it observed."""
+
+    def one(name: str) -> StageResult:
+        got = landed[name]
+        stats = BatchStats(got.rows, -1, got.max_modified)
+        return stage_table(store, pipeline, pipeline.table(name), landed=stats, **kwargs)
+
+    return run_each(list(landed), one, max_workers=max_workers)
