@@ -25,7 +25,3 @@ def latest_struct(order_cols: Sequence[str], carry_cols: Sequence[str] = ()) ->
     fields = list(dict.fromkeys([*order_cols, *carry_cols]))
     return F.struct(*[F.col(c).alias(f"f{i}") for i, c in enumerate(fields)])
 
-
-def struct_fields(order_cols: Sequence[str], carry_cols: Sequence[str] = ()) -> list[str]:
-    """Column names in the field order of ``latest_struct``."""
-    return list(dict.fromkeys([*order_cols, *carry_cols]))

@@ -19,7 +19,7 @@ from tidemark.sources.views import SourceAsOf
 def run_once(ctx: JobContext, table: str, *, source=None, run_time, cutoff, dedupe: bool = True, **kwargs):
     """Extract one window of ``table`` to raw, then stage it."""
     got = extract_table(source or ctx.source, ctx.store, table, run_time=run_time, cutoff=cutoff)
-    landed = BatchStats(got.rows, -1, got.max_modified)
+    landed = BatchStats(got.rows, got.bytes, got.max_modified)
     return stage_table(
         ctx.store, ctx.pipeline, ctx.pipeline.table(table), dedupe=dedupe, cutoff=cutoff, run_time=run_time, landed=landed, **kwargs
     )

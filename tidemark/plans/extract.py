@@ -33,6 +33,7 @@ class ExtractResult:
     run_time: dt.datetime
     rows: int
     max_modified: dt.datetime | None = None
+    bytes: int = -1
 
 
 def effective_cutoff(run_time, cutoff=None, lag_days: int = 7) -> dt.datetime:
@@ -69,7 +70,10 @@ def extract_table(
     obs = Observation(f"extract_{table}_{uuid.uuid4().hex[:8]}")
     m = F.col(f"`{modified_col}`")
     latest = F.max(F.when(m <= time_literal(run, df.schema[modified_col].dataType), m))
-    stamped = stamped.observe(obs, F.count(F.lit(1)).alias("rows"), latest.alias("max_modified"))
+    from tidemark.plans.stage import row_width
+
+    size = F.coalesce(F.sum(row_width(stamped.schema)), F.lit(0))
+    stamped = stamped.observe(obs, F.count(F.lit(1)).alias("rows"), latest.alias("max_modified"), size.alias("bytes"))
     name = raw_table or store.layout.raw_table(table)
     if mode == "overwrite":
         store.overwrite(stamped, name)
@@ -78,7 +82,9 @@ def extract_table(
     else:
         raise ValueError(f"unknown mode {mode!r}")
     seen = obs.get
-    return ExtractResult(table, name, start, run, int(seen.get("rows", 0)), seen.get("max_modified"))
+    return ExtractResult(
+        table, name, start, run, int(seen.get("rows", 0)), seen.get("max_modified"), int(seen.get("bytes") or 0)
+    )
 
 
 def extract_all(

@@ -21,7 +21,7 @@ from dataclasses import dataclass
 
 import uuid
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType
 
@@ -78,23 +78,26 @@ def measure(raw: DataFrame, modified_col: str, run_time=None) -> BatchStats:
     return BatchStats(int(head["rows"]), -1, head["max_modified"])
 
 
-def byte_bound(raw: DataFrame, rows: int, rows_limit: int = DEFAULT_BROADCAST_ROWS) -> int:
-    """An upper bound on the batch's bytes, or -1 when it has too many rows to broadcast anyway.
-
-    String and binary values count their length plus 8 bytes, other
-    columns 16 bytes; only batches of at most ``rows_limit`` rows are
-    scanned for it.
-    """
-    if rows > rows_limit:
-        return -1
+def row_width(schema) -> Column:
+    """Bytes of a row, bounded above: string and binary lengths plus 8, 16 for any other column."""
     width = F.lit(0)
-    for f in raw.schema.fields:
+    for f in schema.fields:
         col = F.col(f"`{f.name}`")
         if isinstance(f.dataType, (StringType, BinaryType)):
             width = width + F.coalesce(F.octet_length(col), F.lit(0)) + F.lit(8)
         else:
             width = width + F.lit(16)
-    return int(raw.agg(F.coalesce(F.sum(width.cast("long")), F.lit(0)).alias("b")).collect()[0]["b"])
+    return width.cast("long")
+
+
+def byte_bound(raw: DataFrame, rows: int, rows_limit: int = DEFAULT_BROADCAST_ROWS) -> int:
+    """An upper bound on the batch's bytes, or -1 when it has too many rows to broadcast anyway.
+
+    Only batches of at most ``rows_limit`` rows are scanned for it.
+    """
+    if rows > rows_limit:
+        return -1
+    return int(raw.agg(F.coalesce(F.sum(row_width(raw.schema)), F.lit(0)).alias("b")).collect()[0]["b"])
 
 
 def prepare_batch(raw: DataFrame, spec: TableSpec, pipeline: PipelineSpec, dedupe: bool | None = None) -> DataFrame:
@@ -156,7 +159,7 @@ def stage_table(
             batch,
             spec.keys,
             compare=spec.staging_columns,
-            broadcast_batch=0 <= byte_bound(raw, stats.rows) <= broadcast_bytes,
+            broadcast_batch=0 <= (stats.bytes if stats.bytes >= 0 else byte_bound(raw, stats.rows)) <= broadcast_bytes,
             keep_newer=order,
         )
         obs = Observation(f"stage_{spec.source}_{uuid.uuid4().hex[:8]}")
@@ -202,7 +205,7 @@ def stage_landed(store: TableStore, pipeline: PipelineSpec, landed: dict, *, max
 
     def one(name: str) -> StageResult:
         got = landed[name]
-        stats = BatchStats(got.rows, -1, got.max_modified)
+        stats = BatchStats(got.rows, got.bytes, got.max_modified)
         return stage_table(store, pipeline, pipeline.table(name), landed=stats, **kwargs)
 
     return run_each(list(landed), one, max_workers=max_workers)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,17 +12,28 @@ from tidemark.spec import check_identifier
 
 @dataclass(frozen=True)
 class FolderSource:
-    """Tables stored as ``{folder}/{table}.{format}`` (a file or a folder of files)."""
+    """Tables stored as ``{folder}/{table}.{format}`` (a file or a folder of files).
+
+    A table's schema is read from its files once per source object and
+    reused, so repeated reads in one run skip Spark's footer-reading job.
+    """
 
     spark: SparkSession
     folder: str
     file_format: str = "parquet"
+    _schemas: dict = field(default_factory=dict, compare=False, repr=False)
 
     def path(self, table: str) -> str:
         return f"{self.folder.rstrip('/')}/{check_identifier(table, 'table')}.{self.file_format}"
 
     def read(self, table: str) -> DataFrame:
-        return self.spark.read.format(self.file_format).load(self.path(table))
+        path = self.path(table)
+        known = self._schemas.get(path)
+        if known is not None:
+            return self.spark.read.format(self.file_format).schema(known).load(path)
+        df = self.spark.read.format(self.file_format).load(path)
+        self._schemas[path] = df.schema
+        return df
 
     def has(self, table: str) -> bool:
         local = self.path(table)
