@@ -14,7 +14,7 @@ from tidemark.functions.timecols import lookback_cutoff, parse_instant
 from tidemark.operators.filters import modified_in_window, modified_since
 from tidemark.operators.projection import stamp_extraction
 from tidemark.plans.runlog import last_run
-from tidemark.plans.stage import stage_table
+from tidemark.plans.stage import measure_with_bytes, stage_table
 from tidemark.sources.tables import TableStore
 from tidemark.sources.views import SourceAsOf
 from tidemark.spec import PipelineSpec
@@ -51,7 +51,8 @@ def replay_daily(
         visible = SourceAsOf(source, run, inclusive=True, modified_col=spec.modified_col).read(table)
         start = EARLIEST if first else lookback_cutoff(run, lag_days)
         batch = stamp_extraction(modified_since(visible, spec.modified_col, start), run)
-        stage_table(store, pipeline, spec, raw=batch, dedupe=True, cutoff=start, run_time=run, record=False)
+        landed = measure_with_bytes(batch, spec.modified_col, run)
+        stage_table(store, pipeline, spec, raw=batch, dedupe=True, cutoff=start, run_time=run, record=False, landed=landed)
         first = False
 
 
@@ -89,6 +90,7 @@ def chunked_backfill(
         if done_until is not None and end <= done_until:
             continue
         batch = stamp_extraction(modified_in_window(source.read(table), spec.modified_col, start, end), end)
-        stage_table(store, pipeline, spec, raw=batch, dedupe=True, cutoff=start, run_time=end, record=True)
+        landed = measure_with_bytes(batch, spec.modified_col, end)
+        stage_table(store, pipeline, spec, raw=batch, dedupe=True, cutoff=start, run_time=end, record=True, landed=landed)
         loaded += 1
     return loaded

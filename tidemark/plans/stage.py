@@ -78,6 +78,23 @@ def measure(raw: DataFrame, modified_col: str, run_time=None) -> BatchStats:
     return BatchStats(int(head["rows"]), -1, head["max_modified"])
 
 
+def measure_with_bytes(raw: DataFrame, modified_col: str, run_time=None) -> BatchStats:
+    """Rows, latest change not after ``run_time`` and a byte bound in one pass over all columns.
+
+    Suits batches known to be modest, such as look-back windows; for
+    batches that may be huge, ``measure`` reads only the change column.
+    """
+    m = F.col(f"`{modified_col}`")
+    if run_time is not None:
+        m = F.when(m <= time_literal(run_time, raw.schema[modified_col].dataType), m)
+    row = raw.agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.max(m).alias("max_modified"),
+        F.coalesce(F.sum(row_width(raw.schema)), F.lit(0)).alias("bytes"),
+    ).collect()[0]
+    return BatchStats(int(row["rows"]), int(row["bytes"]), row["max_modified"])
+
+
 def row_width(schema) -> Column:
     """Bytes of a row, bounded above: string and binary lengths plus 8, 16 for any other column."""
     width = F.lit(0)
