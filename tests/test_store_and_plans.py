@@ -83,3 +83,18 @@ def test_store_upsert_creates_then_merges_keeping_newer_rows(spark, store):
     assert not store.supports_merge
     with pytest.raises(RuntimeError):
         store.merge(spark.createDataFrame([(1, 1, "x")], schema), name, ["k"])
+
+
+def test_jdbc_source_takes_credentials_and_checks_partitioning(spark):
+    from tidemark.sources.jdbc import JdbcPartitioning, JdbcSource
+
+    # made-up connection details for the test; nothing is contacted
+    src = JdbcSource(spark, url="jdbc:example://host/db", driver="org.example.Driver", user="u", password="p", schema="sales")
+    assert src.properties()["user"] == "u" and src.properties()["driver"] == "org.example.Driver"
+    assert src.qualified("credit_card") == "sales.credit_card"
+    with pytest.raises(ValueError):
+        src.qualified("credit_card; drop table x")
+    with pytest.raises(ValueError):
+        JdbcPartitioning("CreditCardID", 10, 1, 4)
+    with pytest.raises(ValueError):
+        JdbcPartitioning("CreditCardID", 1, 10, 0)

@@ -25,9 +25,20 @@ def start_hourly_counts(
     entity_col: str,
     checkpoint: str,
     available_now: bool = True,
+    allowed_lateness: str | None = None,
 ) -> StreamingQuery:
+    """Start counting rows per (hour of ``time_col``, ``entity_col``) into table ``name``.
+
+    With ``allowed_lateness`` (for example ``"30 days"``) a watermark lets
+    Spark drop the state of hours older than that, bounding the state at
+    the cost of ignoring rows that arrive later; without it every late row
+    counts and the state keeps one entry per hour and entity.
+    """
+    rows = stream.where(F.col(time_col).isNotNull())
+    if allowed_lateness:
+        rows = rows.withWatermark(time_col, allowed_lateness)
     counts = (
-        stream.where(F.col(time_col).isNotNull())
+        rows
         .groupBy(F.window(F.col(time_col), "1 hour").alias("w"), F.col(entity_col).alias("entity"))
         .agg(F.count(F.lit(1)).alias("rows"))
         .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "entity", "rows")
