@@ -98,3 +98,32 @@ def test_jdbc_source_takes_credentials_and_checks_partitioning(spark):
         JdbcPartitioning("CreditCardID", 10, 1, 4)
     with pytest.raises(ValueError):
         JdbcPartitioning("CreditCardID", 1, 10, 0)
+
+
+def test_stage_refuses_a_broken_mapping_before_reading(spark, store):
+    from tidemark.operators.checks import MappingError
+
+    broken = TableSpec("items", "items", (("K", "k"), ("V", "k"), ("ModifiedDate", "modified_date")), ("k",))
+    with pytest.raises(MappingError, match="duplicate_target"):
+        stage_table(store, PipelineSpec("sales", (broken,)), broken, raw=raw(spark, [(1, "a", None)]), run_time="2024-01-01")
+
+
+def test_chunked_backfill_resumes_after_the_last_committed_window(spark, store):
+    import datetime as dt
+
+    from tidemark.plans.replay import chunked_backfill, month_windows
+
+    class Source:
+        def read(self, table):
+            rows = [(k, f"v{k}-{m}", dt.datetime(2024, m, 10)) for k in range(5) for m in range(1, 7) if (k + m) % 2]
+            return spark.createDataFrame(rows, "K int, V string, ModifiedDate timestamp_ntz")
+
+    windows = month_windows("2024-01", "2024-06")
+    assert chunked_backfill(Source(), store, PIPE, "items", windows[:3]) == 3
+    assert chunked_backfill(Source(), store, PIPE, "items", windows) == 3
+    got = sorted((r["k"], r["v"], r["extract_date"]) for r in store.read(store.layout.staging_table("items")).collect())
+    expected = []
+    for k in range(5):
+        m = max(m for m in range(1, 7) if (k + m) % 2)
+        expected.append((k, f"v{k}-{m}", dt.datetime(2024, m + 1, 1)))
+    assert got == expected

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType
 
 from tidemark.functions.timecols import parse_instant, time_literal
+from tidemark.operators.checks import require_valid_mapping
 from tidemark.operators.dedupe import latest_order, latest_per_key
 from tidemark.operators.merge import (
     INSERTED,
@@ -148,6 +149,7 @@ def stage_table(
     name = store.layout.staging_table(spec.stg_name)
     if raw is None:
         raw = store.read(store.layout.raw_table(spec.source))
+    require_valid_mapping(spec, raw.schema)
     run = parse_instant(run_time) if run_time is not None else None
     stats = landed if landed is not None else measure(raw, spec.modified_col, run)
     if stats.rows == 0:
