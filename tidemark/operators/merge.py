@@ -18,16 +18,16 @@ Plan::
 
     joined   = target LEFT JOIN batch ON keys          (target streams)
     updated  = per joined row: batch values if matched, else target values
-    matched  = DISTINCT batch keys that met a target row (from ``joined``)
-    inserted = batch LEFT ANTI JOIN matched
+    inserted = batch LEFT ANTI JOIN (target keys that can match)
     result   = updated UNION ALL inserted
 
-The target is scanned once per branch but shuffled at most once: both
-branches share the same exchanges.  When the batch is small enough (the
-caller measures it), it is broadcast and the target is not shuffled at
-all.  A left outer join keeps only batch rows in the build buffer, and
-adaptive execution can split a target partition that a hot key makes
-large.
+With a batch small enough to broadcast (the caller measures it), the
+target is never shuffled: both joins build on the batch, and the keys
+that met a target row come from the broadcast join.  Otherwise the whole
+target is shuffled once for the outer join, and its distinct keys (only
+the key columns, reduced map-side) once more for the anti join.  A left
+outer join keeps only batch rows in the build buffer, and adaptive
+execution can split a target partition that a hot key makes large.
 """
 
 from __future__ import annotations
@@ -136,10 +136,13 @@ def upsert_with_actions(
         *[F.when(take, F.col(bn[c])).otherwise(F.col(f"`{c}`")).alias(c) for c in cols],
         action.alias("action"),
     )
-    matched = joined.where(hit).select(*[F.col(bn[k]).alias(k) for k in keys]).distinct()
     if broadcast_batch:
-        matched = F.broadcast(matched)
-    inserted = batch.join(matched, [batch[f"`{k}`"] == matched[f"`{k}`"] for k in keys], "left_anti").select(
+        # Keys of the (small) batch that met a target row, found without shuffling the target.
+        met = F.broadcast(joined.where(hit).select(*[F.col(bn[k]).alias(k) for k in keys]).distinct())
+    else:
+        # Distinct target keys, reduced map-side; only the key columns are read and shuffled.
+        met = target.where(all_not_null(keys)).select(*[F.col(f"`{k}`") for k in keys]).distinct()
+    inserted = batch.join(met, [batch[f"`{k}`"] == met[f"`{k}`"] for k in keys], "left_anti").select(
         *[F.col(f"`{c}`") for c in cols], F.lit(INSERTED).alias("action")
     )
     return updated.unionByName(inserted)
