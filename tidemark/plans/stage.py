@@ -143,8 +143,8 @@ def stage_table(
 ) -> StageResult:
     """Create or upsert one staging table from its raw batch.
 
-    ``landed`` passes the batch's row count and latest change time when
-    the extraction already observed them, saving a pass over raw.
+    ``landed`` passes the batch's row count, latest change time and byte
+    bound when the extraction already observed them, saving passes over raw.
     """
     name = store.layout.staging_table(spec.stg_name)
     if raw is None:
@@ -178,7 +178,7 @@ def stage_table(
             batch,
             spec.keys,
             compare=spec.staging_columns,
-            broadcast_batch=0 <= (stats.bytes if stats.bytes >= 0 else byte_bound(raw, stats.rows)) <= broadcast_bytes,
+            broadcast_batch=_fits_broadcast(raw, stats, broadcast_bytes),
             keep_newer=order,
         )
         obs = Observation(f"stage_{spec.source}_{uuid.uuid4().hex[:8]}")
@@ -191,6 +191,12 @@ def stage_table(
     return _finish(store, spec, name, action, stats, changes, record, cutoff, run)
 
 
+def _fits_broadcast(raw: DataFrame, stats: BatchStats, limit: int) -> bool:
+    """True when the batch's byte bound (observed, or measured now if small) is within ``limit``."""
+    size = stats.bytes if stats.bytes >= 0 else byte_bound(raw, stats.rows)
+    return 0 <= size <= limit
+
+
 def _finish(store, spec, name, action, stats, changes, record, cutoff, run) -> StageResult:
     if record and run is not None:
         record_run(
