@@ -60,3 +60,28 @@ def test_orphan_count_aggregates_before_the_join(spark, tables):
     text = plan(orphans(batch, "k", target, "k", "b.k>t.k"))
     join_at = text.index("Join")
     assert "partial_count" in text[join_at:]
+
+
+def test_bucketed_staging_is_joined_without_shuffling_it(spark):
+    from tidemark.sources.tables import TableStore
+    from tidemark.spec import Layout
+    from tidemark.workspace import new_run_folder, new_token
+
+    store = TableStore(spark, Layout(owner=f"b{new_token()}", environment="dev", root=new_run_folder(spark, "bucketed"), staging_buckets=8))
+    name = store.layout.staging_table("items")
+    target = spark.range(0, 5000).selectExpr("id AS k", "CAST(id % 7 AS STRING) AS v")
+    store.create(target, name, bucket_by=(8, ["k"]))
+    batch = spark.range(4000, 6000).selectExpr("id AS k", "'new' AS v")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        merged = upsert(store.read(name), batch, ["k"])
+        text = plan(merged)
+        store.replace_contents(merged, name)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "Bucketed: true" in text
+    # only the batch is shuffled: once for the outer join, once for the anti join
+    assert text.count("Exchange hashpartitioning") == 2
+    assert store.bucket_spec(name) == (8, ["k"])
+    out = store.read(name)
+    assert out.count() == 6000 and out.where("v = 'new'").count() == 2000

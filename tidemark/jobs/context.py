@@ -17,6 +17,9 @@ RUN_TIME = "2025-01-06 13:45:00"
 FIRST_RUN_TIME = "2024-10-01 00:00:00"
 OVERLAP_CUTOFF = "2024-09-01 00:00:00"
 BACKFILL_CUTOFF = "1900-01-01 00:00:00"
+# Staging tables of the ready-made jobs are bucketed by merge key; a deployment
+# sizes this to its staging tables (files of a few hundred MB per bucket).
+STAGING_BUCKETS = 8
 
 
 @dataclass
@@ -43,5 +46,7 @@ def job_context(spark: SparkSession, source_dir: str, job: str, *, environment:
     source = FolderSource(spark, source_dir)
     pipeline = sales_pipeline(dedupe=dedupe)
     pipeline = pipeline.restrict([t.source for t in pipeline.tables if source.has(t.source)])
-    layout = Layout(owner=f"{job}_{new_token()}", environment=environment, root=new_run_folder(spark, job))
+    layout = Layout(
+        owner=f"{job}_{new_token()}", environment=environment, root=new_run_folder(spark, job), staging_buckets=STAGING_BUCKETS
+    )
     return JobContext(spark, source, layout, TableStore(spark, layout), pipeline)

@@ -158,7 +158,9 @@ def stage_table(
     batch = prepare_batch(raw, spec, pipeline, dedupe)
     if not store.exists(name):
         obs = Observation(f"stage_{spec.source}_{uuid.uuid4().hex[:8]}")
-        store.create(batch.observe(obs, F.count(F.lit(1)).alias(INSERTED)), name)
+        buckets = store.layout.staging_buckets
+        bucket_by = (buckets, list(spec.keys)) if buckets else None
+        store.create(batch.observe(obs, F.count(F.lit(1)).alias(INSERTED)), name, bucket_by=bucket_by)
         changes = {KEPT: 0, UPDATED: 0, UNCHANGED: 0, INSERTED: int(obs.get.get(INSERTED, 0))}
         action = "created"
     else:

@@ -21,6 +21,7 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidemark.spec import Layout
@@ -71,11 +72,23 @@ class TableStore:
     def _register(self, name: str, path: str, schema: StructType) -> None:
         self.spark.catalog.createTable(name, path=path, source=self.layout.table_format, schema=schema)
 
-    def create(self, df: DataFrame, name: str) -> None:
-        """Create a table that must not exist yet."""
+    def create(self, df: DataFrame, name: str, bucket_by: tuple[int, list[str]] | None = None) -> None:
+        """Create a table that must not exist yet.
+
+        ``bucket_by = (n, columns)`` buckets it (Parquet-like formats only):
+        rows are first hash-partitioned by those columns into ``n`` tasks,
+        so each task writes the one file of its bucket.
+        """
         self.ensure_namespace(self._layer(name))
         if self.exists(name):
             raise RuntimeError(f"table {name} already exists")
+        if bucket_by and not self.supports_merge:
+            n, cols = bucket_by
+            path = self._new_version_path(name)
+            self._bucketed_writer(df.repartition(n, *[F.col(f"`{c}`") for c in cols]), n, cols).option(
+                "path", path
+            ).saveAsTable(name)
+            return
         path = self._write_version(df, name)
         self._register(name, path, df.schema)
 
@@ -96,8 +109,32 @@ class TableStore:
             raise RuntimeError(f"table {name} does not exist")
         if not self._same_schema(self.schema(name), df.schema):
             raise RuntimeError(f"new contents of {name} change its schema")
-        path = self._write_version(df, name)
-        self._point_to(name, path)
+        buckets = self.bucket_spec(name)
+        if buckets is None:
+            path = self._write_version(df, name)
+            self._point_to(name, path)
+            return
+        # Bucketed files can only be written through a catalog table: write the
+        # new version as a helper table, move the table to its folder, forget it.
+        n, cols = buckets
+        path = self._new_version_path(name)
+        helper = f"{name}__next_{uuid.uuid4().hex[:8]}"
+        self._bucketed_writer(df, n, cols).option("path", path).saveAsTable(helper)
+        try:
+            self._point_to(name, path)
+        finally:
+            self.spark.sql(f"DROP TABLE IF EXISTS {_quote(helper)}")
+
+    def bucket_spec(self, name: str) -> tuple[int, list[str]] | None:
+        """The table's bucket count and columns, or None when it is not bucketed."""
+        info = {r["col_name"]: r["data_type"] for r in self.spark.sql(f"DESCRIBE TABLE EXTENDED {_quote(name)}").collect()}
+        if "Num Buckets" not in info:
+            return None
+        cols = [c.strip().strip("`") for c in info["Bucket Columns"].strip("[]").split(",")]
+        return int(info["Num Buckets"]), cols
+
+    def _bucketed_writer(self, df: DataFrame, n: int, cols: list[str]):
+        return df.write.format(self.layout.table_format).mode("errorifexists").bucketBy(n, *cols)
 
     def append(self, df: DataFrame, name: str) -> None:
         """Add rows, matching columns by name; creates the table on first use."""

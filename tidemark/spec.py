@@ -136,6 +136,8 @@ class Layout:
     owner's layer catalog is folded into the namespace name:
     ``{owner}_{layer}__{environment}_{layer}_{schema}``.  ``root`` is the
     storage folder under which each namespace keeps its files.
+    ``staging_buckets`` buckets new staging tables by their merge key, so
+    an upsert joins the table without shuffling it.
     """
 
     owner: str
@@ -143,6 +145,7 @@ class Layout:
     root: str
     schema: str = "sales"
     table_format: str = "parquet"
+    staging_buckets: int | None = None
     extra: dict = field(default_factory=dict, compare=False)
 
     def __post_init__(self) -> None:
