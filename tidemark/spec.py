@@ -137,7 +137,10 @@ class Layout:
     ``{owner}_{layer}__{environment}_{layer}_{schema}``.  ``root`` is the
     storage folder under which each namespace keeps its files.
     ``staging_buckets`` buckets new staging tables by their merge key, so
-    an upsert joins the table without shuffling it.
+    an upsert joins the table without shuffling it.  Use it for tables
+    whose keys are well spread: a bucket is read by one task, so a key (or
+    the NULL key parts) holding a large share of the rows makes one task
+    large, where the unbucketed plan lets adaptive execution split it.
     """
 
     owner: str
