@@ -50,3 +50,27 @@ def test_upsert_equals_merge_into(spark, target, batch, broadcast):
         spark.createDataFrame(target, schema), spark.createDataFrame(batch, schema), ["k1", "k2"], broadcast_batch=broadcast
     )
     assert Counter(tuple(r) for r in out.collect()) == merge_in_duckdb(target, batch)
+
+
+stamp = st.one_of(st.none(), st.integers(0, 3))
+version_row = st.tuples(keys, stamp, values, st.one_of(st.none(), st.integers(-2, 2)))
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=st.lists(version_row, max_size=12))
+def test_latest_per_key_equals_qualify_row_number(spark, rows):
+    from tidemark.operators.dedupe import latest_per_key
+
+    schema = "k int, m int, v string, w int"
+    got = Counter(tuple(r) for r in latest_per_key(spark.createDataFrame(rows, schema), ["k"], "m").collect())
+    con = duckdb.connect()
+    con.execute("CREATE TABLE t (k INT, m INT, v VARCHAR, w INT)")
+    if rows:
+        con.executemany("INSERT INTO t VALUES (?, ?, ?, ?)", rows)
+    want = Counter(
+        con.execute(
+            "SELECT * FROM t QUALIFY row_number() OVER (PARTITION BY k ORDER BY m DESC NULLS LAST, "
+            "k DESC NULLS LAST, v DESC NULLS LAST, w DESC NULLS LAST) = 1"
+        ).fetchall()
+    )
+    assert got == want
