@@ -127,3 +127,29 @@ def test_chunked_backfill_resumes_after_the_last_committed_window(spark, store):
         m = max(m for m in range(1, 7) if (k + m) % 2)
         expected.append((k, f"v{k}-{m}", dt.datetime(2024, m + 1, 1)))
     assert got == expected
+
+
+def test_sync_stages_the_healthy_tables_then_names_the_failed_one(spark, store):
+    from tidemark.plans.report import RunFailed
+    from tidemark.plans.sync import sync
+
+    specs = tuple(TableSpec(n, n, SPEC.columns, SPEC.keys) for n in ("a", "b", "broken"))
+    pipe = PipelineSpec("sales", specs, source_name="crm")
+
+    class Source:
+        def read(self, table):
+            if table == "broken":
+                raise RuntimeError("source unavailable")
+            return spark.createDataFrame([(1, table, None), (2, table, None)], "K int, V string, ModifiedDate timestamp_ntz").withColumn(
+                "ModifiedDate", F.lit("2024-01-01 00:00:00").cast("timestamp_ntz")
+            )
+
+    with pytest.raises(RunFailed, match="broken"):
+        sync(Source(), store, pipe, run_time="2024-01-02 00:00:00", cutoff="2023-12-01 00:00:00")
+    stamps = set()
+    for n in ("a", "b"):
+        rows = store.read(store.layout.staging_table(n)).collect()
+        assert len(rows) == 2 and {r["source_name"] for r in rows} == {"crm"}
+        stamps |= {r["extract_date"] for r in rows}
+    assert len(stamps) == 1
+    assert not store.exists(store.layout.staging_table("broken"))
