@@ -13,6 +13,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def quoted(name: str) -> str:
+    """A column name as a SQL identifier, safe for any characters."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def key_match(left: Sequence[Column], right: Sequence[Column]) -> Column:
     """``l1 = r1 AND l2 = r2 ...``: never true when a key part is NULL."""
     return reduce(lambda a, b: a & b, [lc == rc for lc, rc in zip(left, right, strict=True)])

@@ -11,17 +11,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
-
-def latest_struct(order_cols: Sequence[str], carry_cols: Sequence[str] = ()) -> Column:
-    """Struct of the ordering columns followed by columns that only ride along.
+def latest_struct(order_cols: Sequence[str], carry_cols: Sequence[str] = ()) -> str:
+    """SQL text of a struct of the ordering columns, then columns that only ride along.
 
     ``carry_cols`` must be functionally dependent on the ordering columns
     (or constant within a group); they are appended so the winning struct
-    carries the whole row.
+    carries the whole row.  Fields are named ``f0, f1, ...`` in that order.
     """
-    fields = list(dict.fromkeys([*order_cols, *carry_cols]))
-    return F.struct(*[F.col(c).alias(f"f{i}") for i, c in enumerate(fields)])
+    from tidemark.functions.keys import quoted
 
+    fields = list(dict.fromkeys([*order_cols, *carry_cols]))
+    return "struct(" + ", ".join(f"{quoted(c)} AS f{i}" for i, c in enumerate(fields)) + ")"

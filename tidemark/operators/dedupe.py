@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.functions.keys import quoted
 from tidemark.functions.ordering import latest_struct
 
 
@@ -20,7 +21,7 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], modified: str, order: Seq
 
     Keys group with NULL equal to NULL, so rows whose key has a NULL part
     also collapse to one per distinct key value.  Exact repeats collapse.
-    The pick is an aggregate, not a window: each map task keeps only its
+    The pick is ``max(struct(...))``, an aggregate, not a window: each map task keeps only its
     best row per key before the shuffle, so a key holding a large share
     of the rows does not land whole on one task.
     """
@@ -28,12 +29,10 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], modified: str, order: Seq
     ordering = list(order) if order is not None else latest_order(cols, modified)
     missing = [c for c in cols if c not in ordering]
     fields = [*ordering, *missing]
-    best = df.groupBy(*[F.col(f"`{k}`") for k in keys]).agg(F.max(latest_struct(fields)).alias("__latest"))
+    best = df.groupBy(*[F.col(quoted(k)) for k in keys]).agg(F.expr(f"max({latest_struct(fields)})").alias("__latest"))
     # Keys come from the grouping columns, so the result stays hash-partitioned
     # by them and a following join or upsert on the same keys needs no shuffle.
-    return best.select(
-        *[F.col(f"`{c}`") if c in keys else F.col("__latest")[f"f{fields.index(c)}"].alias(c) for c in cols]
-    )
+    return best.selectExpr(*[quoted(c) if c in keys else f"__latest.f{fields.index(c)} AS {quoted(c)}" for c in cols])
 
 
 def drop_exact_duplicates(df: DataFrame) -> DataFrame:

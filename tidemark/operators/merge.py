@@ -34,10 +34,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.keys import all_not_null, key_match
+from tidemark.functions.keys import all_not_null, key_match, quoted
 
 _HIT = "__matched"
 
@@ -117,35 +117,36 @@ def upsert_with_actions(
         raise ValueError(f"merge key column(s) not in the table: {missing_keys}")
     compare = list(compare) if compare is not None else cols
     bn = _batch_names(cols)
-    b = batch.select(*[F.col(f"`{c}`").alias(bn[c]) for c in cols], F.lit(True).alias(_HIT))
+    # Expressions are written as SQL text so each projection is one call into
+    # the JVM, however many columns the table has.
+    b = batch.selectExpr(*[f"{quoted(c)} AS {bn[c]}" for c in cols], f"true AS {_HIT}")
     if broadcast_batch:
         b = F.broadcast(b)
-    joined = target.join(b, key_match([target[f"`{k}`"] for k in keys], [b[bn[k]] for k in keys]), "left")
+    joined = target.join(b, key_match([target[quoted(k)] for k in keys], [b[bn[k]] for k in keys]), "left")
 
-    hit: Column = F.col(_HIT).isNotNull()
+    hit = f"{_HIT} IS NOT NULL"
+    take = hit
     if keep_newer:
-        newer = F.struct(*[F.col(bn[c]) for c in keep_newer]) >= F.struct(*[F.col(f"`{c}`") for c in keep_newer])
-        take = hit & newer
-    else:
-        take = hit
-    differs = F.lit(False)
-    for c in compare:
-        differs = differs | ~F.col(f"`{c}`").eqNullSafe(F.col(bn[c]))
-    action = F.when(~hit, F.lit(KEPT)).when(~take, F.lit(KEPT)).when(differs, F.lit(UPDATED)).otherwise(F.lit(UNCHANGED))
-    updated = joined.select(
-        *[F.when(take, F.col(bn[c])).otherwise(F.col(f"`{c}`")).alias(c) for c in cols],
-        action.alias("action"),
+        newer = f"struct({', '.join(bn[c] for c in keep_newer)}) >= struct({', '.join(quoted(c) for c in keep_newer)})"
+        take = f"({hit} AND {newer})"
+    differs = " OR ".join(f"NOT ({quoted(c)} <=> {bn[c]})" for c in compare) or "false"
+    action = (
+        f"CASE WHEN NOT {take} THEN '{KEPT}' WHEN {differs} THEN '{UPDATED}' ELSE '{UNCHANGED}' END AS action"
+    )
+    updated = joined.selectExpr(
+        *[f"CASE WHEN {take} THEN {bn[c]} ELSE {quoted(c)} END AS {quoted(c)}" for c in cols], action
     )
+    hit = F.col(_HIT).isNotNull()
     if broadcast_batch:
         # Keys of the (small) batch that met a target row, found without shuffling the target.
         met = F.broadcast(joined.where(hit).select(*[F.col(bn[k]).alias(k) for k in keys]).distinct())
     else:
         # Distinct target keys, reduced map-side; only the key columns are read and shuffled.
         met = target.where(all_not_null(keys)).select(*[F.col(f"`{k}`") for k in keys]).distinct()
-    inserted = batch.join(met, [batch[f"`{k}`"] == met[f"`{k}`"] for k in keys], "left_anti").select(
-        *[F.col(f"`{c}`") for c in cols], F.lit(INSERTED).alias("action")
+    inserted = batch.join(met, [batch[quoted(k)] == met[quoted(k)] for k in keys], "left_anti").selectExpr(
+        *[quoted(c) for c in cols], f"'{INSERTED}' AS action"
     )
-    return updated.unionByName(inserted)
+    return updated.union(inserted)
 
 
 def upsert(

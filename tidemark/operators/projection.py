@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.functions.keys import quoted
 from tidemark.functions.timecols import time_literal
 from tidemark.spec import ORIGIN_NAME_COLUMN, ORIGIN_SCHEMA_COLUMN, STAMP_COLUMN, TableSpec
 
@@ -35,7 +36,7 @@ def rename_mapped(df: DataFrame, spec: TableSpec) -> DataFrame:
     the columns instead of producing duplicate names.
     """
     _require(df, spec.source_columns)
-    return df.select(*[F.col(f"`{s}`").alias(t) for s, t in spec.columns])
+    return df.selectExpr(*[f"{quoted(s)} AS {quoted(t)}" for s, t in spec.columns])
 
 
 def stamp_extraction(df: DataFrame, run_time: str | dt.datetime, column: str = STAMP_COLUMN) -> DataFrame:
@@ -54,9 +55,13 @@ def to_staging(raw: DataFrame, spec: TableSpec, source_name: str, schema: str) -
     One projection, so the scan reads only the mapped columns and the stamp.
     """
     _require(raw, [*spec.source_columns, STAMP_COLUMN])
-    return raw.select(
-        *[F.col(f"`{s}`").alias(t) for s, t in spec.columns],
-        F.col(STAMP_COLUMN),
-        F.lit(source_name).alias(ORIGIN_NAME_COLUMN),
-        F.lit(schema).alias(ORIGIN_SCHEMA_COLUMN),
+    return raw.selectExpr(
+        *[f"{quoted(s)} AS {quoted(t)}" for s, t in spec.columns],
+        quoted(STAMP_COLUMN),
+        f"{_sql_text(source_name)} AS {ORIGIN_NAME_COLUMN}",
+        f"{_sql_text(schema)} AS {ORIGIN_SCHEMA_COLUMN}",
     )
+
+
+def _sql_text(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
