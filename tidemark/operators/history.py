@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.keys import rows_differ
+from tidemark.functions.keys import key_match, quoted
 from tidemark.functions.timecols import time_literal
 from tidemark.operators.dedupe import latest_order, latest_per_key
 
@@ -62,26 +62,21 @@ def reconcile(staged: DataFrame, current: DataFrame, keys: Sequence[str], compar
     one row per key, so the full outer join matches at most one row per
     side.
     """
-    s = staged.select(*[F.col(c).alias(f"s_{c}") for c in dict.fromkeys([*keys, *compare])])
-    c = current.select(*[F.col(x).alias(f"c_{x}") for x in dict.fromkeys([*keys, *compare])])
-    cond = None
-    for k in keys:
-        term = F.col(f"s_{k}") == F.col(f"c_{k}")
-        cond = term if cond is None else cond & term
-    j = s.join(c, cond, "full")
-    in_s = F.col(f"s_{keys[0]}").isNotNull()
-    in_c = F.col(f"c_{keys[0]}").isNotNull()
-    differs = rows_differ([F.col(f"s_{x}") for x in compare], [F.col(f"c_{x}") for x in compare])
+    names = list(dict.fromkeys([*keys, *compare]))
+    side = {c: i for i, c in enumerate(names)}
+    s = staged.selectExpr(*[f"{quoted(c)} AS s{side[c]}" for c in names], "true AS s_in")
+    c = current.selectExpr(*[f"{quoted(x)} AS c{side[x]}" for x in names], "true AS c_in")
+    j = s.join(c, key_match([s[f"s{side[k]}"] for k in keys], [c[f"c{side[k]}"] for k in keys]), "full")
+    differs = " OR ".join(f"NOT (s{side[x]} <=> c{side[x]})" for x in compare) or "false"
     status = (
-        F.when(~in_s, F.lit("missing_in_staging"))
-        .when(~in_c, F.lit("only_in_staging"))
-        .when(differs, F.lit("stale"))
+        "CASE WHEN s_in IS NULL THEN 'missing_in_staging' WHEN c_in IS NULL THEN 'only_in_staging' "
+        f"WHEN {differs} THEN 'stale' END AS status"
     )
-    return j.select(
-        *[F.coalesce(F.col(f"s_{k}"), F.col(f"c_{k}")).alias(k) for k in keys],
-        status.alias("status"),
-        F.col(f"s_{modified}").alias(f"staged_{modified}"),
-        F.col(f"c_{modified}").alias(f"source_{modified}"),
+    return j.selectExpr(
+        *[f"coalesce(s{side[k]}, c{side[k]}) AS {quoted(k)}" for k in keys],
+        status,
+        f"s{side[modified]} AS {quoted('staged_' + modified)}",
+        f"c{side[modified]} AS {quoted('source_' + modified)}",
     ).where(F.col("status").isNotNull())
 
 

@@ -12,10 +12,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.keys import all_not_null
+from tidemark.functions.keys import all_not_null, quoted
 from tidemark.functions.timecols import time_literal
 
 
+def _text(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def hours_between(start, end):
     """``end - start`` in hours, exact to the microsecond and free of time zone shifts."""
     return F.timestamp_diff("MICROSECOND", start, end).cast("double") / 3.6e9
@@ -28,17 +32,16 @@ def _key_value(keys: Sequence[str]):
 
 def column_profile(df: DataFrame, table: str) -> DataFrame:
     """Per column: rows, NULLs and distinct non-NULL values (exact, values as stored)."""
-    aggs = [F.count(F.lit(1)).alias("__rows")]
-    for i, f in enumerate(df.schema.fields):
-        col = F.col(f"`{f.name}`")
-        aggs.append(F.count(col).alias(f"__n{i}"))
-        aggs.append(F.count_distinct(col).alias(f"__d{i}"))
-    one = df.agg(*aggs)
-    stacked = [
-        F.struct(F.lit(f.name).alias("column_name"), F.col(f"__n{i}").alias("filled"), F.col(f"__d{i}").alias("distinct_values"))
-        for i, f in enumerate(df.schema.fields)
-    ]
-    return one.select(F.col("__rows").alias("rows"), F.explode(F.array(*stacked)).alias("c")).select(
+    fields = df.schema.fields
+    aggs = ["count(1) AS __rows"]
+    for i, f in enumerate(fields):
+        aggs += [f"count({quoted(f.name)}) AS __n{i}", f"count(DISTINCT {quoted(f.name)}) AS __d{i}"]
+    one = df.selectExpr(*aggs)
+    stacked = ", ".join(
+        f"named_struct('column_name', {_text(f.name)}, 'filled', __n{i}, 'distinct_values', __d{i})"
+        for i, f in enumerate(fields)
+    )
+    return one.selectExpr("__rows AS rows", f"explode(array({stacked})) AS c").select(
         F.lit(table).alias("table_name"),
         F.col("c.column_name").alias("column_name"),
         F.col("rows"),
