@@ -188,17 +188,15 @@ def change_log(staged: DataFrame, batch: DataFrame, keys: Sequence[str], modifie
     """
     cols = staged.columns
     bn = _batch_names(cols)
-    t = staged.select(*[F.col(f"`{c}`").alias(bn[c]) for c in cols], F.lit(True).alias(_HIT))
-    joined = batch.join(t, key_match([batch[f"`{k}`"] for k in keys], [t[bn[k]] for k in keys]), "left")
-    differs = F.lit(False)
-    for c in compare:
-        differs = differs | ~F.col(f"`{c}`").eqNullSafe(F.col(bn[c]))
-    per_row = joined.select(
-        *[F.col(f"`{k}`") for k in keys],
-        F.col(_HIT).isNotNull().alias("__met"),
-        (F.col(_HIT).isNotNull() & differs).alias("__diff"),
-        F.col(bn[modified]).alias("__prev"),
-        F.col(f"`{modified}`").alias("__mod"),
+    t = staged.selectExpr(*[f"{quoted(c)} AS {bn[c]}" for c in cols], f"true AS {_HIT}")
+    joined = batch.join(t, key_match([batch[quoted(k)] for k in keys], [t[bn[k]] for k in keys]), "left")
+    differs = " OR ".join(f"NOT ({quoted(c)} <=> {bn[c]})" for c in compare) or "false"
+    per_row = joined.selectExpr(
+        *[quoted(k) for k in keys],
+        f"{_HIT} IS NOT NULL AS __met",
+        f"({_HIT} IS NOT NULL AND ({differs})) AS __diff",
+        f"{bn[modified]} AS __prev",
+        f"{quoted(modified)} AS __mod",
     )
     out = per_row.groupBy(*[F.col(f"`{k}`") for k in keys]).agg(
         F.max("__met").alias("__met"),
