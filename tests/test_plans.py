@@ -85,3 +85,16 @@ def test_bucketed_staging_is_joined_without_shuffling_it(spark):
     assert store.bucket_spec(name) == (8, ["k"])
     out = store.read(name)
     assert out.count() == 6000 and out.where("v = 'new'").count() == 2000
+
+
+def test_extraction_window_is_a_pushed_down_scan_without_shuffle(spark, tmp_path):
+    from tidemark.operators.filters import modified_since
+    from tidemark.operators.projection import stamp_extraction
+
+    path = str(tmp_path / "src")
+    spark.range(0, 100).selectExpr("id AS K", "timestamp_ntz'2024-01-01 00:00:00' + make_interval(0, 0, 0, CAST(id AS INT)) AS ModifiedDate").write.parquet(path)
+    window = stamp_extraction(modified_since(spark.read.parquet(path), "ModifiedDate", "2024-02-01 00:00:00"), "2024-03-01 00:00:00")
+    text = plan(window)
+    assert "Exchange" not in text
+    assert "GreaterThanOrEqual(ModifiedDate" in text
+    assert window.count() == 100 - 31
