@@ -153,3 +153,12 @@ def test_sync_stages_the_healthy_tables_then_names_the_failed_one(spark, store):
         stamps |= {r["extract_date"] for r in rows}
     assert len(stamps) == 1
     assert not store.exists(store.layout.staging_table("broken"))
+
+
+def test_append_matches_columns_by_name_and_refuses_other_columns(spark, store):
+    name = store.layout.raw_table("items")
+    store.append(spark.createDataFrame([(1, "a")], "K int, V string"), name)
+    store.append(spark.createDataFrame([("b", 2)], "V string, K int"), name)
+    assert sorted(tuple(r) for r in store.read(name).collect()) == [(1, "a"), (2, "b")]
+    with pytest.raises(RuntimeError):
+        store.append(spark.createDataFrame([(3, "c", 1)], "K int, V string, X int"), name)
