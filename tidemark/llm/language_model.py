@@ -22,12 +22,12 @@ from pyspark.sql import functions as F
 from tidemark.llm.shared import written
 from tidemark.llm.words import Words, map_slices, mix, text_slices
 
-CLASSES = 128
-_SINGLE = 63
+CLASSES = 64
+_SINGLE = 31
 _HIDDEN = 32
 _WINDOW = 32
 _STREAMS = 128
-_SLICE = 12 << 20
+_SLICE = 16 << 20
 _PRIOR = 0.1
 # Counts of the most frequent words travel with the tasks; all others are joined.
 _CARRIED = 1 << 18
@@ -133,13 +133,15 @@ class Network:
         odds *= real[..., None] / np.float32(max(real.sum(), 1))
         found = {"outputs": np.tensordot(after, odds, ((0, 1), (0, 1))), "bias": odds.sum((0, 1)), "inputs": np.zeros_like(self.values["inputs"]), "recurrent": np.zeros_like(self.values["recurrent"])}
         back = odds @ self.values["outputs"].T
-        later = np.zeros_like(state)
+        later, slopes = np.zeros_like(state), np.empty((*given.shape, 2 * _HIDDEN), np.float32)
         for t in range(len(given) - 1, -1, -1):
             later = later + back[t]
             both = np.concatenate((later * (values[t] - states[t]) * gates[t] * (1 - gates[t]), later * gates[t] * (1 - values[t] ** 2)), 1)
-            np.add.at(found["inputs"], given[t], both)
+            slopes[t] = both
             found["recurrent"] += states[t].T @ both
             later = later * (1 - gates[t]) + both @ self.values["recurrent"].T
+        met = (given.ravel()[None, :] == np.arange(CLASSES)[:, None]).astype(np.float32)
+        found["inputs"] += met @ slopes.reshape(-1, 2 * _HIDDEN)
         return state, found
 
 
@@ -158,7 +160,7 @@ def _in_steps(classes: np.ndarray, start: np.ndarray):
         yield order[:open_], given, wanted, real
 
 
-def train(documents: DataFrame, vocabulary: Vocabulary, share: int = 16, rounds: int = 2, rate: float = 0.02) -> Network:
+def train(documents: DataFrame, vocabulary: Vocabulary, share: int = 32, rounds: int = 2, rate: float = 0.02) -> Network:
     """Average the networks that the partitions train, each on every ``share``-th of its documents by hash."""
     chosen = written(documents.where(F.pmod(F.xxhash64("doc_id"), F.lit(share)) == 0).select("text"), "language-model-texts")
     network = Network.fresh(vocabulary.mass)
@@ -196,7 +198,7 @@ def train(documents: DataFrame, vocabulary: Vocabulary, share: int = 16, rounds:
     return network
 
 
-def score_documents(documents: DataFrame, learns: Column, share: int = 16) -> DataFrame:
+def score_documents(documents: DataFrame, learns: Column, share: int = 32) -> DataFrame:
     """Score every row's whole text, learning from the rows that ``learns`` selects.
 
     Returns ``doc_id``, ``n_tokens`` (words and the end), ``n_known`` (met in

@@ -11,10 +11,12 @@ Only entries that can reach the threshold are looked at:
   columns under any order of the columns that all rows share.  The order
   puts n-grams that many documents repeat last, so a passage common to
   thousands of documents does not bring them together;
-* sizes n < m with ``n < t * m`` are discarded before any overlap is counted.
+* shared prefix columns are counted first.  All further overlap lies in the
+  rest of one of the two sets, so a pair with fewer shared columns than
+  ``t / (1 + t) * (n + m)`` less that rest is discarded.
 
-Full overlaps are then counted for the remaining entries in two blocks: each
-row against one leader per column, which joins large groups of near copies by
+Full overlaps are counted for the remaining entries in two blocks: each row
+against a few leaders per column, which joins large groups of near copies by
 few comparisons, then every remaining entry between rows that are not yet
 connected.  No entry between two components is left out, so the components
 are those of the complete product.
@@ -37,6 +39,9 @@ _SHINGLE_SLICE = 8 << 20
 _CLASS_SLOTS = 1 << 22
 # An n-gram counts as common from this many repeats inside slices; it decides the order only.
 _COMMON = 16
+_WANTED_BITS = 1 << 24
+# Each mask orders the set hashes differently, and the first set of a column in each order leads it.
+_LEADER_MASKS = [int(x) for x in np.random.default_rng(11).integers(-(1 << 63), (1 << 63) - 1, 16)]
 
 
 def _windows(hashes: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
@@ -151,21 +156,26 @@ def _prefixes(documents: DataFrame, size: int, percent: int, common) -> DataFram
     return documents.mapInArrow(run, "gram long, level byte, node long, n int")
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _promising(pairs: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b, n_a, n_b, met) whose sizes and shared prefix columns allow a link."""
+    needed = F.ceil(F.lit(percent) * (F.col("n_a") + F.col("n_b")) / (100 + percent))
+    rest = F.ceil(F.lit(percent) * F.greatest("n_a", "n_b") / 100) - 1
+    sizes = F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent
+    return pairs.where(sizes & (F.col("met") >= needed - rest)).select("a", "b")
+
+
+def _linked(pairs: DataFrame, documents: DataFrame, first_ids: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs whose full overlap reaches the threshold."""
+    nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
+    sets = _sets_of(documents, first_ids.join(nodes, "node", "left_semi"), size)
     overlap = F.size(F.array_intersect("left_set", "right_set"))
-    return (
+    found = (
         pairs.join(sets.select(F.col("node").alias("a"), F.col("grams").alias("left_set")), "a")
         .join(sets.select(F.col("node").alias("b"), F.col("grams").alias("right_set")), "b")
         .where(100 * overlap >= percent * (F.size("left_set") + F.size("right_set") - overlap))
         .select("a", "b")
     )
-
-
-def _ordered(a: str, b: str, size_a: str, size_b: str, percent: int):
-    """Pairs in ascending order, without those whose sizes alone rule out a link."""
-    fits = F.least(size_a, size_b) * 100 >= F.greatest(size_a, size_b) * percent
-    return fits & (F.col(a) != F.col(b)), [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
+    return written(found, "links-found")
 
 
 def ngram_components(documents: DataFrame, size: int = 5, percent: int = 75) -> DataFrame:
@@ -185,40 +195,37 @@ def ngram_components(documents: DataFrame, size: int = 5, percent: int = 75) ->
     common = spark.sparkContext.broadcast(_common_classes(survey))
     # The rows of a very common n-gram are spread over salts, each with a leader of its own.
     salted = F.expr("if(level > 8, pmod(xxhash64(node), shiftleft(1L, level - 8)), 0L)")
-    entries = _prefixes(documents, size, percent, common).withColumn("salt", salted)
-    lead = F.min(F.struct(F.xxhash64("node", F.expr("gram & 7")).alias("draw"), "node", "n"))
     group = Window.partitionBy("gram", "salt")
     shared = (
-        entries.repartition("gram", "salt")
-        .withColumn("lead", lead.over(group))
+        _prefixes(documents, size, percent, common).withColumn("salt", salted).repartition("gram", "salt")
         .withColumn("low", F.min("node").over(group)).withColumn("high", F.max("node").over(group))
         .where("low != high or level > 8")
-        .select("gram", "node", "n", F.col("lead.node").alias("leader"), F.col("lead.n").alias("leader_n"))
-        .distinct()
+        .select("gram", "node", "n").distinct()
     )
     shared = written(shared, "shared-shingles")
+    first_ids = found.where("n > 0").groupBy(F.col("hash").alias("node"), "n").agg(F.min("doc_id").alias("doc_id"))
 
-    first_ids = found.where("n > 0").groupBy(F.col("hash").alias("node")).agg(F.min("doc_id").alias("doc_id"))
-    sets = written(_shingles_of(documents, first_ids.join(shared.select("node").distinct(), "node", "left_semi"), size), "shingle-sets")
-
-    keep, ends = _ordered("node", "leader", "n", "leader_n", percent)
-    leaders = shared.select("gram", F.col("leader").alias("node"), F.col("leader_n").alias("n")).distinct()
-    top = leaders.groupBy("gram").agg(F.min(F.struct(F.xxhash64("node", F.expr("gram & 7")).alias("draw"), "node", "n")).alias("top"))
-    over = leaders.join(top, "gram").select("node", "n", F.col("top.node").alias("leader"), F.col("top.n").alias("leader_n"))
-    to_leaders = written(shared.select("node", "n", "leader", "leader_n").union(over).where(keep).select(*ends).distinct(), "leader-pairs")
-    links = written(_linked(to_leaders, sets, percent), "leader-links")
+    draws = [F.min(F.col("node").bitwiseXOR(F.lit(mask))).bitwiseXOR(F.lit(mask)) for mask in _LEADER_MASKS]
+    leaders = shared.groupBy("gram").agg(F.array_distinct(F.array(*draws)).alias("leaders"))
+    met = shared.join(leaders, "gram").select("node", "n", F.explode("leaders").alias("leader")).where("node != leader")
+    met = met.groupBy("node", "n", "leader").agg(F.count("*").alias("met")).join(first_ids.select(F.col("node").alias("leader"), F.col("n").alias("n_b")), "leader")
+    tried = _promising(met.select(F.col("node").alias("a"), F.col("leader").alias("b"), F.col("n").alias("n_a"), "n_b", "met"), percent)
+    tried = written(tried.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "leader-pairs")
+    links = _linked(tried, documents, first_ids, size, percent)
 
     joined = components(links)
-    placed = shared.select("gram", "node", "n").join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    placed = written(placed, "placed-shingles")
-    main = placed.groupBy("gram", "component").agg(F.count("*").alias("held")).groupBy("gram").agg(
-        F.max(F.struct("held", "component")).alias("main"), F.count("*").alias("parts")).where("parts > 1").select("gram", F.col("main.component").alias("main"))
+    placed = written(shared.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node")), "placed-shingles")
+    held = placed.groupBy("gram", "component").agg(F.count("*").alias("held"))
+    main = held.groupBy("gram").agg(F.max(F.struct("held", "component")).alias("main"), F.count("*").alias("parts"))
+    main = main.where("parts > 1").select("gram", F.col("main.component").alias("main"))
     aside = placed.join(main, "gram").where("component != main").select(
-        "gram", F.col("node").alias("other"), F.col("n").alias("other_n"), F.col("component").alias("other_component"))
-    keep, ends = _ordered("node", "other", "n", "other_n", percent)
-    rest = placed.join(aside, "gram").where(F.col("component") != F.col("other_component")).where(keep).select(*ends).distinct()
-    rest = written(rest.join(to_leaders, ["a", "b"], "left_anti"), "remaining-pairs")
-    joined = components(links.union(_linked(rest, sets, percent)))
+        "gram", "main", F.col("node").alias("other"), F.col("n").alias("other_n"), F.col("component").alias("other_component"))
+    fits = F.least("n", "other_n") * 100 >= F.greatest("n", "other_n") * percent
+    across = placed.join(aside, "gram").where("component != other_component and (component = main or node < other)").where(fits)
+    ends = [F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b"), F.least("n", "other_n").alias("n_a"), F.greatest("n", "other_n").alias("n_b")]
+    rest = _promising(across.select(*ends).groupBy("a", "b", "n_a", "n_b").agg(F.count("*").alias("met")), percent)
+    rest = written(rest.join(tried, ["a", "b"], "left_anti"), "remaining-pairs")
+    joined = components(links.union(_linked(rest, documents, first_ids, size, percent)))
 
     grouped = found.join(joined.withColumnRenamed("node", "hash"), "hash", "left")
     grouped = grouped.select("doc_id", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.coalesce("component", "hash")).alias("class"))
@@ -226,12 +233,24 @@ def ngram_components(documents: DataFrame, size: int = 5, percent: int = 75) ->
     return grouped.join(smallest, "class", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
-def _shingles_of(documents: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
-    """(node, grams): the whole set of each wanted document."""
+def _sets_of(documents: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
+    """(node, grams): the whole set of each wanted document, and of a few others.
+
+    A bit table of fixed size says which documents to read, so no text is
+    shuffled; documents that share a wanted one's bit come along unused.
+    """
+    slots = wanted.select(F.pmod(F.xxhash64("doc_id"), F.lit(_WANTED_BITS)).cast("int").alias("bit"))
+    slots = slots.groupBy(F.expr("int(bit div 8)").alias("byte")).agg(F.bit_or(F.expr("shiftleft(1, bit % 8)")).alias("bits")).toArrow()
+    table = np.zeros(_WANTED_BITS // 8, np.uint8)
+    table[slots.column("byte").to_numpy()] = slots.column("bits").to_numpy()
+    wanted_bits = documents.sparkSession.sparkContext.broadcast(table)
 
     def run(batch):
-        values, begin = shingle_sets(batch.column("text"), size)
+        bits = batch.column("bit").to_numpy()
+        kept = batch.filter(pa.array((wanted_bits.value[bits >> 3] >> (bits & 7)) & 1 > 0))
+        values, begin = shingle_sets(kept.column("text"), size)
         grams = pa.ListArray.from_arrays(pa.array(begin.astype(np.int32)), pa.array(values.view(np.int64)))
         return pa.record_batch({"node": pa.array(_set_hash(values, begin)), "grams": grams})
 
-    return map_slices(documents.join(wanted, "doc_id", "left_semi"), run, "node long, grams array<long>", most=_SHINGLE_SLICE)
+    rows = documents.select(F.pmod(F.xxhash64("doc_id"), F.lit(_WANTED_BITS)).cast("int").alias("bit"), "text")
+    return written(map_slices(rows, run, "node long, grams array<long>", most=_SHINGLE_SLICE), "shingle-sets")
