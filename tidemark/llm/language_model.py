@@ -27,7 +27,7 @@ _SINGLE = 31
 _HIDDEN = 32
 _WINDOW = 32
 _STREAMS = 128
-_SLICE = 16 << 20
+_SLICE = 7 << 20
 _PRIOR = 0.1
 # Counts of the most frequent words travel with the tasks; all others are joined.
 _CARRIED = 1 << 18

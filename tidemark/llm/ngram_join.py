@@ -34,7 +34,7 @@ from tidemark.llm.shared import written
 from tidemark.llm.words import Words, map_slices, mix, text_slices
 
 _FOLD = np.uint64(0xD6E8FEB86659FD93)
-_SHINGLE_SLICE = 8 << 20
+_SHINGLE_SLICE = 5 << 20
 # Frequency classes of n-grams are kept in a table of this many bytes, whatever the input's size.
 _CLASS_SLOTS = 1 << 22
 # An n-gram counts as common from this many repeats inside slices; it decides the order only.

@@ -15,7 +15,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 3 << 20
+_BLOCK = 1 << 19
 
 SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -30,7 +31,7 @@ _powers = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
 
 def _power(kind: str, count: int) -> np.ndarray:
     if len(_powers[kind]) < count:
-        factors = np.full(max(count, SLICE_BYTES + (1 << 16)), _MULTIPLIER if kind == "up" else _INVERSE)
+        factors = np.full(max(count, _BLOCK + (1 << 16)), _MULTIPLIER if kind == "up" else _INVERSE)
         factors[0] = 1
         _powers[kind] = np.multiply.accumulate(factors)
     return _powers[kind][:count]
@@ -79,10 +80,18 @@ class Words:
     @cached_property
     def hashes(self) -> np.ndarray:
         """One 64-bit hash per word: equal words have equal hashes in every process."""
-        size = len(self.data)
-        sums = np.zeros(size + 1, np.uint64)
-        np.cumsum(_BYTE_CODES[self.data] * _power("up", size), out=sums[1:])
-        return mix((sums[self.end] - sums[self.start]) * _power("down", size + 1)[self.start])
+        found = np.empty(len(self.start), np.uint64)
+        done = 0
+        while done < len(found):
+            low = self.start[done]
+            upto = max(done + 1, int(np.searchsorted(self.end, low + _BLOCK, "right")))
+            codes = _BYTE_CODES[self.data[low : self.end[upto - 1]]]
+            codes *= _power("up", len(codes))
+            sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(codes)))
+            start = self.start[done:upto] - low
+            found[done:upto] = mix((sums[self.end[done:upto] - low] - sums[start]) * _power("down", len(sums))[start])
+            done = upto
+        return found
 
     def text(self, word: int) -> str:
         return self.data[self.start[word] : self.end[word]].tobytes().decode("utf-8", "replace")
