@@ -18,6 +18,9 @@ from pyspark.sql.types import DataType, TimestampNTZType, TimestampType
 
 _FORMAT = "%Y-%m-%d %H:%M:%S"
 
+# The lowest time a SQL Server datetime column can hold: a window from here has every row with a change time.
+EARLIEST = "1753-01-01 00:00:00"
+
 
 def parse_instant(value: str | dt.datetime | dt.date) -> dt.datetime:
     """Validate an instant given as text or datetime; naive, second precision kept."""

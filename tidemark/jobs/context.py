@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+from tidemark.functions.timecols import EARLIEST
 from tidemark.mapping import sales_pipeline
 from tidemark.sources.files import FolderSource
 from tidemark.sources.tables import TableStore
@@ -16,7 +17,13 @@ from tidemark.workspace import new_run_folder, new_token
 RUN_TIME = "2025-01-06 13:45:00"
 FIRST_RUN_TIME = "2024-10-01 00:00:00"
 OVERLAP_CUTOFF = "2024-09-01 00:00:00"
-BACKFILL_CUTOFF = "1900-01-01 00:00:00"
+BACKFILL_CUTOFF = EARLIEST
+
+# The source tables that the multi-table jobs load and the reports cover.
+SALES_TABLES = [
+    "sales_order_header", "sales_order_detail", "sales_order_header_sales_reason", "shopping_cart_item", "sales_customer", "credit_card",
+    "person_credit_card", "store", "sales_territory", "special_offer", "special_offer_product", "currency_rate",
+]
 
 
 @dataclass
@@ -38,10 +45,9 @@ class JobContext:
         return self.layout.staging_table(self.pipeline.table(table).stg_name)
 
 
-def job_context(spark: SparkSession, source_dir: str, job: str, *, environment: str = "dev", dedupe: bool = False) -> JobContext:
-    """Source folder, sales mapping restricted to the tables present, and a new owner and root."""
+def job_context(spark: SparkSession, source_dir: str, job: str, *, environment: str = "dev", dedupe: bool = False, tables=SALES_TABLES) -> JobContext:
+    """Source folder, sales mapping of the named tables, and a new owner and root."""
     source = FolderSource(spark, source_dir)
-    pipeline = sales_pipeline(dedupe=dedupe)
-    pipeline = pipeline.restrict([t.source for t in pipeline.tables if source.has(t.source)])
+    pipeline = sales_pipeline(dedupe=dedupe).restrict(list(tables))
     layout = Layout(owner=f"{job}_{new_token()}", environment=environment, root=new_run_folder(spark, job))
     return JobContext(spark, source, layout, TableStore(spark, layout), pipeline)

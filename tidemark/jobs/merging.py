@@ -19,6 +19,7 @@ from tidemark.jobs.context import (
 from tidemark.jobs.staging import first_load, run_once, two_runs
 from tidemark.operators.merge import AmbiguousMatchError, change_log
 from tidemark.plans.extract import extract_all, extract_table
+from tidemark.plans.report import RunReport
 from tidemark.plans.runlog import resume_cutoff
 from tidemark.plans.stage import prepare_batch, stage_landed, stage_table
 from tidemark.plans.sync import sync
@@ -70,16 +71,20 @@ def skip_empty_batch(spark: SparkSession, source_dir: str) -> DataFrame:
     return ctx.store.read(ctx.staging("sales_order_header"))
 
 
-def _two_runs_all(ctx: JobContext) -> None:
-    """Run 1 and run 2 of every table: extract all, then stage all, failures raised at the end."""
+def _two_runs_all(ctx: JobContext) -> RunReport:
+    """Run 1 and run 2 of every table.
+
+    Each run stages every table it could extract; the report of the last
+    staging also names every failure of the steps before it.
+    """
     tables = [t.source for t in ctx.pipeline.tables]
     past = SourceAsOf(ctx.source, FIRST_RUN_TIME, inclusive=False)
-    first = extract_all(past, ctx.store, tables, run_time=FIRST_RUN_TIME, cutoff=BACKFILL_CUTOFF)
-    first.raise_for_failures()
-    stage_landed(ctx.store, ctx.pipeline, first.results, dedupe=True, cutoff=BACKFILL_CUTOFF, run_time=FIRST_RUN_TIME).raise_for_failures()
-    second = extract_all(ctx.source, ctx.store, tables, run_time=RUN_TIME, cutoff=OVERLAP_CUTOFF)
-    second.raise_for_failures()
-    return stage_landed(ctx.store, ctx.pipeline, second.results, dedupe=True, cutoff=OVERLAP_CUTOFF, run_time=RUN_TIME)
+    failures = {}
+    for source, cutoff, run_time in ((past, BACKFILL_CUTOFF, FIRST_RUN_TIME), (ctx.source, OVERLAP_CUTOFF, RUN_TIME)):
+        landed = extract_all(source, ctx.store, tables, run_time=run_time, cutoff=cutoff)
+        staged = stage_landed(ctx.store, ctx.pipeline, landed.results, dedupe=True, cutoff=cutoff, run_time=run_time)
+        failures |= landed.failures | staged.failures
+    return RunReport(staged.results, failures)
 
 
 def stage_all_tables(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -206,4 +211,4 @@ def ingestion_run_log(spark: SparkSession, source_dir: str) -> DataFrame:
         for t in ctx.pipeline.tables
         if ctx.store.exists(ctx.layout.run_log_table(t.stg_name))
     ]
-    return reduce(DataFrame.unionByName, logs)
+    return reduce(DataFrame.unionByName, logs).where("rows > 0")

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.jobs.context import RUN_TIME
+from tidemark.jobs.context import RUN_TIME, SALES_TABLES
 from tidemark.mapping import sales_pipeline
 from tidemark.operators import profiling
 from tidemark.sources.files import FolderSource
@@ -30,7 +30,7 @@ RELATIONS = [
 
 def _tables(spark: SparkSession, source_dir: str):
     source = FolderSource(spark, source_dir)
-    return source, [t for t in _SALES.tables if source.has(t.source)]
+    return source, [_SALES.table(t) for t in SALES_TABLES]
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:
@@ -72,24 +72,10 @@ def column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     return _union([profiling.column_profile(source.read(t.source), t.source) for t in specs])
 
 
-def approx_distinct_keys(spark: SparkSession, source_dir: str, exact_below: int = 2_000) -> DataFrame:
-    """Estimated distinct complete merge keys per table (HyperLogLog++), exact for small counts.
-
-    The estimate comes from one pass per table; where it is below
-    ``exact_below`` the count is recomputed exactly, which is cheap
-    precisely because the keys are few.
-    """
+def approx_distinct_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct complete merge keys per table, from one pass over each."""
     source, specs = _tables(spark, source_dir)
-    hashes = _union([profiling.key_hashes(source.read(t.source), t.source_keys(), t.source) for t in specs])
-    estimates = profiling.distinct_keys_estimate(hashes)
-    found = {r["table_name"]: (r["approx_keys"], r["rows"]) for r in estimates.collect()}
-    small = [t for t in specs if found[t.source][0] < exact_below]
-    exact = {}
-    if small:
-        exact_df = _union([profiling.exact_distinct_keys(source.read(t.source), t.source_keys(), t.source) for t in small])
-        exact = {r["table_name"]: r["exact_keys"] for r in exact_df.collect()}
-    rows = [(t.source, float(exact.get(t.source, found[t.source][0])), int(found[t.source][1])) for t in specs]
-    return spark.createDataFrame(rows, "table_name string, approx_keys double, rows bigint")
+    return profiling.distinct_keys_estimate(_union([profiling.key_hashes(source.read(t.source), t.source_keys(), t.source) for t in specs]))
 
 
 def change_delay_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:

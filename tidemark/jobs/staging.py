@@ -38,7 +38,7 @@ def two_runs(ctx: JobContext, table: str, *, dedupe: bool = True) -> DataFrame:
 
 
 def _staged(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
-    return two_runs(job_context(spark, source_dir, f"stage_{table}"), table)
+    return two_runs(job_context(spark, source_dir, f"stage_{table}", tables=[table]), table)
 
 
 def stage_sales_order_header(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -99,3 +99,8 @@ def stage_special_offer_product(spark: SparkSession, source_dir: str) -> DataFra
 def stage_currency_rate(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily currency rates by rate id; re-published days stay separate rows."""
     return _staged(spark, source_dir, "currency_rate")
+
+
+def stage_sales_person(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales people kept current by person id as their territory, quota and sales change."""
+    return _staged(spark, source_dir, "sales_person")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.keys import all_not_null
 from tidemark.functions.timecols import parse_instant
-from tidemark.jobs.context import BACKFILL_CUTOFF, RUN_TIME, job_context
+from tidemark.jobs.context import BACKFILL_CUTOFF, RUN_TIME, SALES_TABLES, job_context
 from tidemark.jobs.staging import run_once
 from tidemark.mapping import sales_pipeline
 from tidemark.operators import dedupe, projection
@@ -95,9 +95,7 @@ def mapping_validation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Problems of the sales mapping against each source table's schema, found before any read."""
     source = FolderSource(spark, source_dir)
     rows = []
-    for spec in _SALES.tables:
-        if not source.has(spec.source):
-            continue
+    for spec in (_SALES.table(t) for t in SALES_TABLES):
         for problem, column in mapping_problems(spec, source.read(spec.source).schema):
             rows.append((spec.source, problem, column))
     return spark.createDataFrame(rows, "table_name string, problem string, column_name string")

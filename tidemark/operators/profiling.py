@@ -118,22 +118,14 @@ def key_hashes(df: DataFrame, keys: Sequence[str], table: str) -> DataFrame:
     return df.select(F.lit(table).alias("table_name"), h.alias("h"))
 
 
-def distinct_keys_estimate(hashes: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per table: estimated distinct complete keys (HyperLogLog++ over key hashes) and exact rows.
+def distinct_keys_estimate(hashes: DataFrame, size: int = 14) -> DataFrame:
+    """Per table: estimated distinct complete keys (a theta sketch over key hashes) and exact rows.
 
-    All tables share one grouped aggregate, so the sketch's large buffer is
-    compiled once; 64-bit hashes make collisions negligible.
+    The sketch keeps up to ``2 ** size`` hashes, so it is exact for fewer
+    keys and within about 1% beyond.  All tables share one grouped aggregate.
     """
-    return hashes.groupBy("table_name").agg(
-        F.approx_count_distinct("h", rsd).cast("double").alias("approx_keys"), F.count(F.lit(1)).alias("rows")
-    )
-
-
-def exact_distinct_keys(df: DataFrame, keys: Sequence[str], table: str) -> DataFrame:
-    """One row: exact distinct complete keys (a two-level aggregate)."""
-    return df.where(all_not_null(keys)).agg(F.count_distinct(_key_value(keys)).cast("double").alias("exact_keys")).select(
-        F.lit(table).alias("table_name"), "exact_keys"
-    )
+    keys = F.expr(f"theta_sketch_estimate(theta_sketch_agg(h, {size}))")
+    return hashes.groupBy("table_name").agg(F.coalesce(keys, F.lit(0)).cast("double").alias("approx_keys"), F.count(F.lit(1)).alias("rows"))
 
 
 def delay_quantiles(df: DataFrame, start: str, end: str, levels: Sequence[float], accuracy: int = 10_000) -> DataFrame:
@@ -165,19 +157,23 @@ def volume_anomalies(volume: DataFrame, history_days: int = 28, min_history: int
     """Days whose change volume departs from what the preceding days predict.
 
     The model per table is a trailing window of ``history_days`` calendar
-    days before each day (days without changes count as zero): the mean
+    days before each day, and every day between a table's first and last change
+    gets a row, so a missing day shows as one with zero rows: the mean
     and standard deviation of log(1 + rows).  A day is flagged when its
     robust score exceeds ``threshold`` and at least ``min_history`` days
     of history exist.  The window is per table, over days, so its size is
     bounded by the calendar, not by the row count.
     """
+    range_ = volume.groupBy("table_name").agg(F.min("change_date").alias("first"), F.max("change_date").alias("last"))
+    calendar = range_.select("table_name", F.explode(F.sequence("first", "last")).alias("change_date"))
+    volume = calendar.join(volume, ["table_name", "change_date"], "left").withColumn("rows", F.coalesce("rows", F.lit(0).cast("long")))
     v = volume.withColumn("__y", F.log1p(F.col("rows").cast("double"))).withColumn(
         "__day", F.datediff(F.col("change_date"), F.lit("1970-01-01")).cast("long")
     )
     w = Window.partitionBy("table_name").orderBy("__day").rangeBetween(-history_days, -1)
     n_hist = F.count(F.lit(1)).over(w)
-    s1 = F.sum("__y").over(w)
-    s2 = F.sum(F.col("__y") * F.col("__y")).over(w)
+    s1 = F.coalesce(F.sum("__y").over(w), F.lit(0.0))
+    s2 = F.coalesce(F.sum(F.col("__y") * F.col("__y")).over(w), F.lit(0.0))
     first_day = F.min("__day").over(Window.partitionBy("table_name"))
     span = F.least(F.lit(history_days), F.col("__day") - first_day)
     scored = v.select(
@@ -194,5 +190,5 @@ def volume_anomalies(volume: DataFrame, history_days: int = 28, min_history: int
         "rows",
         F.round(expected, 2).alias("expected_rows"),
         F.round(score, 3).alias("score"),
-        ((F.col("__span") >= min_history) & (F.abs(score) > threshold)).alias("is_anomaly"),
+        F.coalesce((F.col("__span") >= min_history) & (F.abs(score) > threshold), F.lit(False)).alias("is_anomaly"),
     )

@@ -10,17 +10,15 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable
 
-from tidemark.functions.timecols import lookback_cutoff, parse_instant
+from tidemark.functions.timecols import EARLIEST, lookback_cutoff, parse_instant
 from tidemark.operators.filters import modified_in_window, modified_since
 from tidemark.operators.projection import stamp_extraction
-from tidemark.plans.runlog import last_run
+from tidemark.plans.runlog import BACKFILLED, committed_windows, record_run
 from tidemark.plans.stage import measure_with_bytes, stage_table
 from tidemark.sources.tables import TableStore
 from tidemark.sources.views import SourceAsOf
 from tidemark.spec import PipelineSpec
 
-EARLIEST = "1900-01-01 00:00:00"
-
 
 def daily_runs(first_day: dt.date, last_day: dt.date, at: dt.time) -> list[dt.datetime]:
     days = (last_day - first_day).days
@@ -77,20 +75,20 @@ def chunked_backfill(
 ) -> int:
     """Upsert consecutive change windows in order, each stamped with its end.
 
-    Each committed window is recorded in the table's run log; a restart
-    skips windows that end at or before the last recorded one.  Returns
-    the number of windows loaded by this call.
+    Each committed window is recorded in the table's run log, apart from the
+    scheduled runs, and a restart skips exactly the recorded windows.
+    Returns the number of windows loaded by this call.
     """
     spec = pipeline.table(table)
-    done = last_run(store, table, stg_name=spec.stg_name)
-    done_until = done["run_time"] if done else None
+    done = committed_windows(store, table, stg_name=spec.stg_name)
     loaded = 0
     for start, end in windows:
-        end = parse_instant(end)
-        if done_until is not None and end <= done_until:
+        start, end = parse_instant(start), parse_instant(end)
+        if (start, end) in done:
             continue
         batch = stamp_extraction(modified_in_window(source.read(table), spec.modified_col, start, end), end)
         landed = measure_with_bytes(batch, spec.modified_col, end)
-        stage_table(store, pipeline, spec, raw=batch, dedupe=True, cutoff=start, run_time=end, record=True, landed=landed)
+        stage_table(store, pipeline, spec, raw=batch, dedupe=True, cutoff=start, run_time=end, record=False, landed=landed)
+        record_run(store, table, stg_name=spec.stg_name, cutoff=start, run_time=end, rows=landed.rows, high_water_mark=landed.max_modified, action=BACKFILLED)
         loaded += 1
     return loaded

@@ -153,7 +153,7 @@ def stage_table(
     run = parse_instant(run_time) if run_time is not None else None
     stats = landed if landed is not None else measure(raw, spec.modified_col, run)
     if stats.rows == 0:
-        return StageResult(spec.source, name, "skipped", 0)
+        return _finish(store, spec, name, "skipped", stats, None, record, cutoff, run)
     dedupe = spec.dedupe if dedupe is None else dedupe
     batch = prepare_batch(raw, spec, pipeline, dedupe)
     if not store.exists(name):

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,16 +34,6 @@ class FolderSource:
         self._schemas[path] = df.schema
         return df
 
-    def has(self, table: str) -> bool:
-        local = self.path(table)
-        if "://" in local and not local.startswith("file:"):
-            try:
-                self.read(table).schema
-                return True
-            except Exception:
-                return False
-        return os.path.exists(local.removeprefix("file:"))
-
     def stream(self, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
         """The table read as a stream of newly arriving files.
 
@@ -56,7 +45,7 @@ class FolderSource:
         reader = self.spark.readStream.schema(schema).format(self.file_format)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-        local = self.path(table).removeprefix("file:")
-        if "://" not in local and os.path.isdir(local):
+        files = self.read(table).inputFiles()
+        if not files or f"/{table}.{self.file_format}/" in files[0]:
             return reader.load(self.path(table))
         return reader.option("pathGlobFilter", f"{table}.{self.file_format}").load(self.folder)

@@ -71,10 +71,3 @@ class JdbcSource:
             numPartitions=part.num_partitions,
             properties=self.properties(),
         )
-
-    def has(self, table: str) -> bool:
-        try:
-            self.read(table).schema
-            return True
-        except Exception:
-            return False

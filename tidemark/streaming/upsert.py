@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tidemark.functions.timecols import EARLIEST
 from tidemark.operators.filters import modified_since
 from tidemark.plans.stage import stage_table
 from tidemark.sources.tables import TableStore
@@ -25,7 +26,7 @@ def start_staging_stream(
     table: str,
     *,
     checkpoint: str,
-    cutoff="1900-01-01 00:00:00",
+    cutoff=EARLIEST,
     available_now: bool = True,
     processing_time: str | None = None,
 ) -> StreamingQuery:
