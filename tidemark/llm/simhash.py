@@ -31,7 +31,7 @@ def simhash(texts: DataFrame, keys: list[str], text: str = "text") -> DataFrame:
         *keys, F.explode_outer(F.expr("arrays_zip(words, slice(words, 2, greatest(size(words) - 1, 0)))")).alias("pair")
     )
     hashed = pairs.select(*keys, F.when(F.col("pair").isNotNull(), F.xxhash64("pair.words", "pair.`1`")).alias("first"))
-    hashed = hashed.withColumn("second", F.xxhash64("first"))
+    hashed = hashed.withColumn("second", F.when(F.col("first").isNotNull(), F.xxhash64("first")))
     lanes = [F.expr(f"sum(shiftright({h}, {bit}) & 4294967297)").alias(f"{h}_{bit}") for h in ("first", "second") for bit in range(32)]
     votes = hashed.groupBy(*keys).agg(F.count("first").alias("votes"), *lanes)
 
