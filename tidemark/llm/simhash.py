@@ -76,7 +76,7 @@ def with_next_text(documents: DataFrame, block: int = 1024) -> DataFrame:
     """Each row of (doc_id, text) with the row that follows it in ascending order; the first follows the last.
 
     Adds ``place``, which tells rows with the same ``doc_id`` apart, and
-    ``next_id``, ``next_place`` and ``next_text``.  Rows are ordered inside
+    ``next_id``, ``next_place``, ``next_text`` and the ``block``.  Rows are ordered inside
     blocks of neighbouring ids, and only one id per block is ordered beyond.
     """
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text")).where("doc_id is not null")
@@ -92,7 +92,7 @@ def with_next_text(documents: DataFrame, block: int = 1024) -> DataFrame:
     order = Window.partitionBy("block").orderBy("doc_id", "text")
     placed = rows.select("*", F.row_number().over(order).alias("place"), F.lead("doc_id").over(order).alias("lead_id"), F.lead("text").over(order).alias("lead_text"))
     return placed.join(following, "block", "left").select(
-        "doc_id", "place", "text", F.coalesce("lead_id", "after_id").alias("next_id"),
+        "block", "doc_id", "place", "text", F.coalesce("lead_id", "after_id").alias("next_id"),
         F.when(F.col("lead_id").isNull(), 1).otherwise(F.col("place") + 1).alias("next_place"), F.coalesce("lead_text", "after_text").alias("next_text"))
 
 
@@ -106,10 +106,11 @@ def edit_sensitivity(documents: DataFrame) -> DataFrame:
     """
     half = "length(text) div 2"
     both = with_next_text(documents).select(
-        "doc_id", "place", "next_id", "next_place", F.length("text").cast("long").alias("n_chars"), "text",
+        "block", "doc_id", "place", "next_id", "next_place", F.length("text").cast("long").alias("n_chars"), "text",
         F.expr(f"concat(substring(text, 1, length(text) - int({half})), substring(next_text, 1, int({half})))").alias("edited"))
     both = both.withColumn("edited_sha256", F.sha2("edited", 256))
-    keys = ["doc_id", "place", "next_id", "next_place", "n_chars", "edited_sha256", "is_edited"]
+    # The rows are already dealt out by block, so with it among the keys the votes need no further shuffle.
+    keys = ["block", "doc_id", "place", "next_id", "next_place", "n_chars", "edited_sha256", "is_edited"]
     versions = both.select(*keys[:-1], F.explode(F.array(F.struct(F.lit(False).alias("is_edited"), "text"), F.struct(F.lit(True).alias("is_edited"), F.col("edited").alias("text")))).alias("version"))
     prints = written(simhash(versions.select(*keys[:-1], "version.*"), keys), "fingerprints")
     plain, edited = prints.where("not is_edited"), prints.where("is_edited")
