@@ -11,6 +11,7 @@ from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType
 
 
 def quoted(name: str) -> str:
@@ -18,6 +19,24 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def has_map(dtype: DataType) -> bool:
+    return "map<" in dtype.simpleString()
+
+
+def comparable(value: str, dtype: DataType, depth: int = 0) -> str:
+    """SQL text of ``value`` in a form that Spark can compare and order: maps become their sorted entries."""
+    if not has_map(dtype):
+        return value
+    x = f"x{depth}"
+    if isinstance(dtype, MapType):
+        entry = f"struct({x}.key AS key, {comparable(f'{x}.value', dtype.valueType, depth + 1)} AS value)"
+        return f"array_sort(transform(map_entries({value}), {x} -> {entry}))"
+    if isinstance(dtype, ArrayType):
+        return f"transform({value}, {x} -> {comparable(x, dtype.elementType, depth + 1)})"
+    parts = [f"{comparable(f'{value}.{quoted(f.name)}', f.dataType, depth)} AS {quoted(f.name)}" for f in dtype.fields]
+    return f"if({value} IS NULL, NULL, struct({', '.join(parts)}))"
+
+
 def key_match(left: Sequence[Column], right: Sequence[Column]) -> Column:
     """``l1 = r1 AND l2 = r2 ...``: never true when a key part is NULL."""
     return reduce(lambda a, b: a & b, [lc == rc for lc, rc in zip(left, right, strict=True)])

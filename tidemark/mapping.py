@@ -1,6 +1,6 @@
 """The mapping of the ``sales`` source schema into staging.
 
-Per source table: the merge key (in staging names), the staging table name
+Per source table: its name in the source database, the merge key (in staging names), the staging table name
 and the kept source columns with their staging names, in staging order.
 Source tables are named as the source folder or database exposes them; the
 customer table is read as ``sales_customer`` and staged as ``customer``.
@@ -17,6 +17,7 @@ SALES_MAPPING: dict = {
     "source_name": "adventure_works",
     "tables": {
         "country_region_currency": {
+            "database_name": "CountryRegionCurrency",
             "primary_key": ["country_region_code", "currency_code"],
             "stg_name": "country_region_currency",
             "stg_columns": {
@@ -26,6 +27,7 @@ SALES_MAPPING: dict = {
             },
         },
         "credit_card": {
+            "database_name": "CreditCard",
             "primary_key": ["credit_card_id"],
             "stg_name": "credit_card",
             "stg_columns": {
@@ -38,6 +40,7 @@ SALES_MAPPING: dict = {
             },
         },
         "currency": {
+            "database_name": "Currency",
             "primary_key": ["currency_code"],
             "stg_name": "currency",
             "stg_columns": {
@@ -47,6 +50,7 @@ SALES_MAPPING: dict = {
             },
         },
         "currency_rate": {
+            "database_name": "CurrencyRate",
             "primary_key": ["currency_rate_id"],
             "stg_name": "currency_rate",
             "stg_columns": {
@@ -60,6 +64,7 @@ SALES_MAPPING: dict = {
             },
         },
         "sales_customer": {
+            "database_name": "Customer",
             "primary_key": ["customer_id"],
             "stg_name": "customer",
             "stg_columns": {
@@ -72,6 +77,7 @@ SALES_MAPPING: dict = {
             },
         },
         "person_credit_card": {
+            "database_name": "PersonCreditCard",
             "primary_key": ["business_entity_id"],
             "stg_name": "person_credit_card",
             "stg_columns": {
@@ -81,6 +87,7 @@ SALES_MAPPING: dict = {
             },
         },
         "sales_order_detail": {
+            "database_name": "SalesOrderDetail",
             "primary_key": ["sales_order_id", "sales_order_detail_id"],
             "stg_name": "sales_order_detail",
             "stg_columns": {
@@ -97,6 +104,7 @@ SALES_MAPPING: dict = {
             },
         },
         "sales_order_header": {
+            "database_name": "SalesOrderHeader",
             "primary_key": ["sales_order_id"],
             "stg_name": "sales_order_header",
             "stg_columns": {
@@ -126,6 +134,7 @@ SALES_MAPPING: dict = {
             },
         },
         "sales_order_header_sales_reason": {
+            "database_name": "SalesOrderHeaderSalesReason",
             "primary_key": ["sales_order_id", "sales_reason_id"],
             "stg_name": "sales_order_header_sales_reason",
             "stg_columns": {
@@ -135,6 +144,7 @@ SALES_MAPPING: dict = {
             },
         },
         "sales_person": {
+            "database_name": "SalesPerson",
             "primary_key": ["business_entity_id"],
             "stg_name": "sales_person",
             "stg_columns": {
@@ -149,6 +159,7 @@ SALES_MAPPING: dict = {
             },
         },
         "sales_person_quota_history": {
+            "database_name": "SalesPersonQuotaHistory",
             "primary_key": ["business_entity_id", "quota_date"],
             "stg_name": "sales_person_quota_history",
             "stg_columns": {
@@ -159,6 +170,7 @@ SALES_MAPPING: dict = {
             },
         },
         "sales_reason": {
+            "database_name": "SalesReason",
             "primary_key": ["sales_reason_id"],
             "stg_name": "sales_reason",
             "stg_columns": {
@@ -169,6 +181,7 @@ SALES_MAPPING: dict = {
             },
         },
         "sales_tax_rate": {
+            "database_name": "SalesTaxRate",
             "primary_key": ["sales_tax_rate_id"],
             "stg_name": "sales_tax_rate",
             "stg_columns": {
@@ -181,6 +194,7 @@ SALES_MAPPING: dict = {
             },
         },
         "sales_territory": {
+            "database_name": "SalesTerritory",
             "primary_key": ["territory_id"],
             "stg_name": "sales_territory",
             "stg_columns": {
@@ -196,6 +210,7 @@ SALES_MAPPING: dict = {
             },
         },
         "sales_territory_history": {
+            "database_name": "SalesTerritoryHistory",
             "primary_key": ["business_entity_id", "territory_id"],
             "stg_name": "sales_territory_history",
             "stg_columns": {
@@ -207,6 +222,7 @@ SALES_MAPPING: dict = {
             },
         },
         "shopping_cart_item": {
+            "database_name": "ShoppingCartItem",
             "primary_key": ["shopping_cart_item_id", "shopping_cart_id", "date_created", "modified_date"],
             "stg_name": "shopping_cart_item",
             "stg_columns": {
@@ -219,6 +235,7 @@ SALES_MAPPING: dict = {
             },
         },
         "special_offer": {
+            "database_name": "SpecialOffer",
             "primary_key": ["special_offer_id"],
             "stg_name": "special_offer",
             "stg_columns": {
@@ -235,6 +252,7 @@ SALES_MAPPING: dict = {
             },
         },
         "special_offer_product": {
+            "database_name": "SpecialOfferProduct",
             "primary_key": ["special_offer_id", "product_id", "modified_date"],
             "stg_name": "special_offer_product",
             "stg_columns": {
@@ -244,6 +262,7 @@ SALES_MAPPING: dict = {
             },
         },
         "store": {
+            "database_name": "Store",
             "primary_key": ["business_entity_id"],
             "stg_name": "store",
             "stg_columns": {

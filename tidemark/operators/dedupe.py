@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.keys import quoted
+from tidemark.functions.keys import comparable, has_map, quoted
 from tidemark.functions.ordering import latest_struct
 
 
@@ -29,7 +29,11 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], modified: str, order: Seq
     ordering = list(order) if order is not None else latest_order(cols, modified)
     missing = [c for c in cols if c not in ordering]
     fields = [*ordering, *missing]
-    best = df.groupBy(*[F.col(quoted(k)) for k in keys]).agg(F.expr(f"max({latest_struct(fields)})").alias("__latest"))
+    latest = f"max({latest_struct(fields)})"
+    if any(has_map(f.dataType) for f in df.schema.fields):
+        order = ", ".join(comparable(quoted(c), df.schema[c].dataType) for c in fields)
+        latest = f"max_by({latest_struct(fields)}, struct({order}))"
+    best = df.groupBy(*[F.col(quoted(k)) for k in keys]).agg(F.expr(latest).alias("__latest"))
     # Keys come from the grouping columns, so the result stays hash-partitioned
     # by them and a following join or upsert on the same keys needs no shuffle.
     return best.selectExpr(*[quoted(c) if c in keys else f"__latest.f{fields.index(c)} AS {quoted(c)}" for c in cols])
@@ -37,4 +41,9 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], modified: str, order: Seq
 
 def drop_exact_duplicates(df: DataFrame) -> DataFrame:
     """One copy of each distinct whole row, NULL equal to NULL."""
-    return df.dropDuplicates()
+    maps = {f"__entries{i}": f for i, f in enumerate(df.schema.fields) if has_map(f.dataType)}
+    if not maps:
+        return df.dropDuplicates()
+    plain = [f.name for f in df.schema.fields if not has_map(f.dataType)]
+    sorted_maps = [f"{comparable(quoted(f.name), f.dataType)} AS {name}" for name, f in maps.items()]
+    return df.selectExpr("*", *sorted_maps).dropDuplicates([*plain, *maps]).drop(*maps)

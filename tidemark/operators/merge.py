@@ -37,7 +37,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.keys import all_not_null, key_match, quoted
+from tidemark.functions.keys import all_not_null, comparable, key_match, quoted
 
 _HIT = "__matched"
 
@@ -88,6 +88,12 @@ def require_same_schema(target: DataFrame, batch: DataFrame) -> None:
         raise SchemaDriftError(diffs)
 
 
+def _any_differs(target: DataFrame, columns: Sequence[str], other: dict[str, str]) -> str:
+    """SQL text: some column differs from its renamed counterpart, NULL equal to NULL."""
+    pairs = [(comparable(quoted(c), target.schema[c].dataType), comparable(other[c], target.schema[c].dataType)) for c in columns]
+    return " OR ".join(f"NOT ({a} <=> {b})" for a, b in pairs) or "false"
+
+
 def _batch_names(cols: Sequence[str]) -> dict[str, str]:
     return {c: f"__b{i}" for i, c in enumerate(cols)}
 
@@ -127,9 +133,10 @@ def upsert_with_actions(
     hit = f"{_HIT} IS NOT NULL"
     take = hit
     if keep_newer:
-        newer = f"struct({', '.join(bn[c] for c in keep_newer)}) >= struct({', '.join(quoted(c) for c in keep_newer)})"
+        new, old = (", ".join(comparable(name(c), target.schema[c].dataType) for c in keep_newer) for name in (bn.get, quoted))
+        newer = f"struct({new}) >= struct({old})"
         take = f"({hit} AND {newer})"
-    differs = " OR ".join(f"NOT ({quoted(c)} <=> {bn[c]})" for c in compare) or "false"
+    differs = _any_differs(target, compare, bn)
     action = (
         f"CASE WHEN NOT {take} THEN '{KEPT}' WHEN {differs} THEN '{UPDATED}' ELSE '{UNCHANGED}' END AS action"
     )
@@ -190,7 +197,7 @@ def change_log(staged: DataFrame, batch: DataFrame, keys: Sequence[str], modifie
     bn = _batch_names(cols)
     t = staged.selectExpr(*[f"{quoted(c)} AS {bn[c]}" for c in cols], f"true AS {_HIT}")
     joined = batch.join(t, key_match([batch[quoted(k)] for k in keys], [t[bn[k]] for k in keys]), "left")
-    differs = " OR ".join(f"NOT ({quoted(c)} <=> {bn[c]})" for c in compare) or "false"
+    differs = _any_differs(staged, compare, bn)
     per_row = joined.selectExpr(
         *[quoted(k) for k in keys],
         f"{_HIT} IS NOT NULL AS __met",

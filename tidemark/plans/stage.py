@@ -23,7 +23,7 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StringType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType, VariantType
 
 from tidemark.functions.timecols import parse_instant, time_literal
 from tidemark.operators.checks import require_valid_mapping
@@ -97,7 +97,7 @@ def measure_with_bytes(raw: DataFrame, modified_col: str, run_time=None) -> Batc
 
 
 def row_width(schema) -> Column:
-    """Bytes of a row, bounded above: string and binary lengths plus 8, 16 for any other column."""
+    """Bytes of a row of flat columns, bounded above: string and binary lengths plus 8, 16 for any other column."""
     width = F.lit(0)
     for f in schema.fields:
         col = F.col(f"`{f.name}`")
@@ -164,6 +164,7 @@ def stage_table(
         changes = {KEPT: 0, UPDATED: 0, UNCHANGED: 0, INSERTED: int(obs.get.get(INSERTED, 0))}
         action = "created"
     else:
+        read_from = store.location(name)
         target = store.read(name)
         require_same_schema(target, batch)
         if not dedupe:
@@ -187,14 +188,19 @@ def stage_table(
         counted = merged.observe(
             obs, *[F.count_if(F.col("action") == F.lit(a)).alias(a) for a in (KEPT, UPDATED, UNCHANGED, INSERTED)]
         )
-        store.replace_contents(counted.drop("action"), name)
+        store.replace_contents(counted.drop("action"), name, read_from)
         changes = {a: int(obs.get.get(a, 0)) for a in (KEPT, UPDATED, UNCHANGED, INSERTED)}
         action = "merged"
     return _finish(store, spec, name, action, stats, changes, record, cutoff, run)
 
 
 def _fits_broadcast(raw: DataFrame, stats: BatchStats, limit: int) -> bool:
-    """True when the batch's byte bound (observed, or measured now if small) is within ``limit``."""
+    """True when the batch's byte bound (observed, or measured now if small) is within ``limit``.
+
+    Nested columns have no such bound, so a batch with any is never broadcast by force.
+    """
+    if any(isinstance(f.dataType, (ArrayType, MapType, StructType, VariantType)) for f in raw.schema.fields):
+        return False
     size = stats.bytes if stats.bytes >= 0 else byte_bound(raw, stats.rows)
     return 0 <= size <= limit
 

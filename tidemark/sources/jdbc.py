@@ -35,7 +35,10 @@ class JdbcPartitioning:
 
 @dataclass(frozen=True)
 class JdbcSource:
-    """Tables ``{schema}.{table}`` of one database, with caller-supplied credentials."""
+    """Tables ``{schema}.{table}`` of one database, with caller-supplied credentials.
+
+    ``names`` gives the database's own names of tables that are known by another here.
+    """
 
     spark: SparkSession
     url: str
@@ -45,6 +48,7 @@ class JdbcSource:
     schema: str | None = None
     partitioning: dict[str, JdbcPartitioning] = field(default_factory=dict)
     fetch_size: int = 10_000
+    names: dict[str, str] = field(default_factory=dict)
 
     def properties(self) -> dict[str, str]:
         props = {"driver": self.driver, "fetchsize": str(self.fetch_size)}
@@ -55,7 +59,7 @@ class JdbcSource:
         return props
 
     def qualified(self, table: str) -> str:
-        check_identifier(table, "table")
+        table = check_identifier(self.names.get(table, table), "table")
         return f"{check_identifier(self.schema, 'schema')}.{table}" if self.schema else table
 
     def read(self, table: str) -> DataFrame:

@@ -31,6 +31,10 @@ def _quote(name: str) -> str:
     return ".".join(f"`{part}`" for part in name.split("."))
 
 
+class OverlappingLoadError(RuntimeError):
+    """Another load replaced the table after this one had read it."""
+
+
 @dataclass
 class TableStore:
     spark: SparkSession
@@ -103,8 +107,13 @@ class TableStore:
             self.spark.sql(f"DROP TABLE {_quote(name)}")
         self._register(name, path, df.schema)
 
-    def replace_contents(self, df: DataFrame, name: str) -> None:
-        """New contents with the same schema, possibly computed from the table itself."""
+    def replace_contents(self, df: DataFrame, name: str, read_from: str | None = None) -> None:
+        """New contents with the same schema, possibly computed from the table itself.
+
+        ``read_from`` is the table's location when ``df`` read it.  If another
+        load has moved the table since, its rows would be lost, so the
+        replacement is refused and the load must be run again.
+        """
         if not self.exists(name):
             raise RuntimeError(f"table {name} does not exist")
         if not self._same_schema(self.schema(name), df.schema):
@@ -112,6 +121,7 @@ class TableStore:
         buckets = self.bucket_spec(name)
         if buckets is None:
             path = self._write_version(df, name)
+            self._require_unmoved(name, read_from)
             self._point_to(name, path)
             return
         # Bucketed files can only be written through a catalog table: write the
@@ -121,10 +131,30 @@ class TableStore:
         helper = f"{name}__next_{uuid.uuid4().hex[:8]}"
         self._bucketed_writer(df, n, cols).option("path", path).saveAsTable(helper)
         try:
+            self._require_unmoved(name, read_from)
             self._point_to(name, path)
         finally:
             self.spark.sql(f"DROP TABLE IF EXISTS {_quote(helper)}")
 
+    def replace_part(self, df: DataFrame, name: str, column: str, value: int) -> None:
+        """Make ``df`` the table's rows with ``column = value``; all other rows stay.
+
+        The table is created on first use, partitioned by the integer
+        ``column``, which ``df`` must not have.
+        """
+        self.ensure_namespace(self._layer(name))
+        if not self.exists(name):
+            columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
+            self.spark.sql(
+                f"CREATE TABLE {_quote(name)} ({columns}, `{column}` BIGINT) USING {self.layout.table_format} "
+                f"PARTITIONED BY (`{column}`) LOCATION '{self._table_root(name)}'"
+            )
+        path = self._write_version(df, name)
+        part = f"PARTITION (`{column}` = {int(value)})"
+        self.spark.sql(f"ALTER TABLE {_quote(name)} ADD IF NOT EXISTS {part} LOCATION '{path}'")
+        self.spark.sql(f"ALTER TABLE {_quote(name)} {part} SET LOCATION '{path}'")
+        self.spark.catalog.refreshTable(name)
+
     def bucket_spec(self, name: str) -> tuple[int, list[str]] | None:
         """The table's bucket count and columns, or None when it is not bucketed."""
         info = {r["col_name"]: r["data_type"] for r in self.spark.sql(f"DESCRIBE TABLE EXTENDED {_quote(name)}").collect()}
@@ -186,13 +216,18 @@ class TableStore:
         else:
             from tidemark.operators.merge import upsert
 
-            self.replace_contents(upsert(self.read(name), batch, keys, keep_newer=keep_newer), name)
+            read_from = self.location(name)
+            self.replace_contents(upsert(self.read(name), batch, keys, keep_newer=keep_newer), name, read_from)
 
     def location(self, name: str) -> str:
         rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {_quote(name)}").where("col_name = 'Location'")
         return rows.collect()[0]["data_type"]
 
     # ---------------------------------------------------------------- helpers
+    def _require_unmoved(self, name: str, read_from: str | None) -> None:
+        if read_from is not None and self.location(name) != read_from:
+            raise OverlappingLoadError(f"{name} was replaced while this load ran; run the load again")
+
     def _point_to(self, name: str, path: str) -> None:
         self.spark.sql(f"ALTER TABLE {_quote(name)} SET LOCATION '{path}'")
         self.spark.catalog.refreshTable(name)

@@ -35,7 +35,8 @@ class TableSpec:
 
     ``columns`` maps source column names to staging names, in staging
     order.  ``keys`` are staging names.  The extraction stamp is always
-    carried into staging after the mapped columns.
+    carried into staging after the mapped columns.  ``database_name`` is what
+    the source database calls the table, where that differs from ``source``.
     """
 
     source: str
@@ -44,6 +45,7 @@ class TableSpec:
     keys: tuple[str, ...]
     modified_col: str = "ModifiedDate"
     dedupe: bool = False
+    database_name: str | None = None
 
     def __post_init__(self) -> None:
         check_identifier(self.source, "source table")
@@ -63,6 +65,7 @@ class TableSpec:
             keys=tuple(d["primary_key"]),
             modified_col=d.get("modified_col", "ModifiedDate"),
             dedupe=bool(d.get("dedupe", False)),
+            database_name=d.get("database_name"),
         )
 
     @property
@@ -119,6 +122,10 @@ class PipelineSpec:
                 return t
         raise KeyError(f"table {source} is not mapped")
 
+    def database_names(self) -> dict[str, str]:
+        """What the source database calls each table."""
+        return {t.source: t.database_name or t.source for t in self.tables}
+
     def restrict(self, names: Iterable[str]) -> "PipelineSpec":
         """Keep only the tables named, in mapping order."""
         wanted = set(names)

@@ -37,7 +37,9 @@ def start_raw_stream(
     """Start appending a table's change stream to ``raw_<table>``.
 
     With ``available_now`` the query processes what has arrived, in as
-    many micro-batches as the source's rate limit gives, and stops.
+    many micro-batches as the source's rate limit gives, and stops.  A raw
+    table that a batch load keeps elsewhere is refused: its readers would not
+    see the streamed rows.
     """
     name = store.layout.raw_table(table)
     store.ensure_namespace("raw")
@@ -45,6 +47,8 @@ def start_raw_stream(
     rows = raw_stream_rows(stream, modified_col, cutoff)
     if not store.exists(name):
         store.spark.catalog.createTable(name, path=path, source="parquet", schema=rows.schema)
+    elif not store.location(name).rstrip("/").endswith(f"/{store.layout.namespace('raw')}/raw_{table}_stream"):
+        raise RuntimeError(f"{name} is loaded in batches; stream into another owner's or environment's layout")
     writer = rows.writeStream.format("parquet").option("path", path).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time or "1 minute")
     return writer.queryName(f"raw_{table}_{store.layout.owner}").start()

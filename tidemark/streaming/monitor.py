@@ -1,10 +1,9 @@
 """Change traffic per hour of change time, from a stream.
 
-A stateful streaming aggregate counts rows per (hour window, order); each
-micro-batch's updated counts are upserted into a table keyed by window
-and order.  No watermark is set, so rows arriving late, even by months,
-still count; the state holds one entry per hour and order.  The hourly
-view sums that table: rows per window and distinct orders per window.
+Each micro-batch's rows are counted per hour and entity and stored as the
+part of that micro-batch, which a replay replaces.  The hourly view sums the
+parts, so the stream keeps no state and rows arriving late, even by months,
+still count.
 """
 
 from __future__ import annotations
@@ -25,36 +24,25 @@ def start_hourly_counts(
     entity_col: str,
     checkpoint: str,
     available_now: bool = True,
-    allowed_lateness: str | None = None,
 ) -> StreamingQuery:
     """Start counting rows per (hour of ``time_col``, ``entity_col``) into table ``name``.
 
-    With ``allowed_lateness`` (for example ``"30 days"``) a watermark lets
-    Spark drop the state of hours older than that, bounding the state at
-    the cost of ignoring rows that arrive later; without it every late row
-    counts and the state keeps one entry per hour and entity.
+    A table belongs to one checkpoint, whose micro-batch numbers name its parts.
     """
-    rows = stream.where(F.col(time_col).isNotNull())
-    if allowed_lateness:
-        rows = rows.withWatermark(time_col, allowed_lateness)
-    counts = (
-        rows
-        .groupBy(F.window(F.col(time_col), "1 hour").alias("w"), F.col(entity_col).alias("entity"))
-        .agg(F.count(F.lit(1)).alias("rows"))
-        .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "entity", "rows")
-    )
-    keys = ["window_start", "entity"]
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        store.upsert(batch, name, keys)
+        hour = F.window(F.col(time_col), "1 hour").alias("w")
+        counts = batch.where(F.col(time_col).isNotNull()).groupBy(hour, F.col(entity_col).alias("entity")).agg(F.count(F.lit(1)).alias("rows"))
+        store.replace_part(counts.select("w.start", "w.end", "entity", "rows").toDF("window_start", "window_end", "entity", "rows"), name, "batch_id", batch_id)
 
-    writer = counts.writeStream.outputMode("update").foreachBatch(load).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def hourly_change_counts(per_entity: DataFrame) -> DataFrame:
-    """Rows and distinct entities per hour window."""
+def hourly_change_counts(parts: DataFrame) -> DataFrame:
+    """Rows and distinct entities per hour window, over the parts of all micro-batches."""
+    per_entity = parts.groupBy("window_start", "window_end", "entity").agg(F.sum("rows").alias("rows"))
     return per_entity.groupBy("window_start", "window_end").agg(
         F.sum("rows").cast("bigint").alias("rows"), F.count(F.lit(1)).alias("orders")
     )
