@@ -11,7 +11,9 @@ Only entries that can reach the threshold are looked at:
   columns under any order of the columns that all rows share.  The order
   puts n-grams that many documents repeat last, so a passage common to
   thousands of documents does not bring them together;
-* shared prefix columns are counted first.  All further overlap lies in the
+* where sets of different components meet, all their overlap lies from the
+  first shared column on, so a column too late in either set is no candidate;
+* against leaders, shared prefix columns are counted first.  All further overlap lies in the
   rest of one of the two sets, so a pair with fewer shared columns than
   ``t / (1 + t) * (n + m)`` less that rest is discarded.
 
@@ -129,7 +131,7 @@ def _prefixes(documents: DataFrame, size: int, percent: int, common) -> DataFram
             values, begin = shingle_sets(batch.column("text"), size)
             owners = _set_hash(values, begin)
             level = table[(values & np.uint64(_CLASS_SLOTS - 1)).astype(np.int64)]
-            columns, levels, nodes, sizes = [], [], [], []
+            columns, levels, nodes, sizes, places = [], [], [], [], []
             for i, owner in enumerate(owners.tolist()):
                 a, b = begin[i], begin[i + 1]
                 if a == b or owner in seen:
@@ -143,6 +145,7 @@ def _prefixes(documents: DataFrame, size: int, percent: int, common) -> DataFram
                 levels.append(rank[order])
                 nodes.append(np.full(taken, owner))
                 sizes.append(np.full(taken, n))
+                places.append(np.arange(taken))
             if columns:
                 yield pa.record_batch(
                     {
@@ -150,10 +153,11 @@ def _prefixes(documents: DataFrame, size: int, percent: int, common) -> DataFram
                         "level": pa.array(np.concatenate(levels).astype(np.int8)),
                         "node": pa.array(np.concatenate(nodes).astype(np.int64)),
                         "n": pa.array(np.concatenate(sizes).astype(np.int32)),
+                        "place": pa.array(np.concatenate(places).astype(np.int32)),
                     }
                 )
 
-    return documents.mapInArrow(run, "gram long, level byte, node long, n int")
+    return documents.mapInArrow(run, "gram long, level byte, node long, n int, place int")
 
 
 def _promising(pairs: DataFrame, percent: int) -> DataFrame:
@@ -200,7 +204,7 @@ def ngram_components(documents: DataFrame, size: int = 5, percent: int = 75) ->
         _prefixes(documents, size, percent, common).withColumn("salt", salted).repartition("gram", "salt")
         .withColumn("low", F.min("node").over(group)).withColumn("high", F.max("node").over(group))
         .where("low != high or level > 8")
-        .select("gram", "node", "n").distinct()
+        .select("gram", "node", "n", "place").distinct()
     )
     shared = written(shared, "shared-shingles")
     first_ids = found.where("n > 0").groupBy(F.col("hash").alias("node"), "n").agg(F.min("doc_id").alias("doc_id"))
@@ -219,11 +223,12 @@ def ngram_components(documents: DataFrame, size: int = 5, percent: int = 75) ->
     main = held.groupBy("gram").agg(F.max(F.struct("held", "component")).alias("main"), F.count("*").alias("parts"))
     main = main.where("parts > 1").select("gram", F.col("main.component").alias("main"))
     aside = placed.join(main, "gram").where("component != main").select(
-        "gram", "main", F.col("node").alias("other"), F.col("n").alias("other_n"), F.col("component").alias("other_component"))
-    fits = F.least("n", "other_n") * 100 >= F.greatest("n", "other_n") * percent
+        "gram", "main", F.col("node").alias("other"), F.col("n").alias("other_n"), F.col("place").alias("other_place"), F.col("component").alias("other_component"))
+    # All overlap of two sets lies from their first shared column on, so at that column enough of both must be left.
+    left = F.least(F.col("n") - F.col("place"), F.col("other_n") - F.col("other_place")).cast("long")
+    fits = left * (100 + percent) >= (F.col("n") + F.col("other_n")).cast("long") * percent
     across = placed.join(aside, "gram").where("component != other_component and (component = main or node < other)").where(fits)
-    ends = [F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b"), F.least("n", "other_n").alias("n_a"), F.greatest("n", "other_n").alias("n_b")]
-    rest = _promising(across.select(*ends).groupBy("a", "b", "n_a", "n_b").agg(F.count("*").alias("met")), percent)
+    rest = across.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
     rest = written(rest.join(tried, ["a", "b"], "left_anti"), "remaining-pairs")
     joined = components(links.union(_linked(rest, documents, first_ids, size, percent)))
 
