@@ -13,7 +13,7 @@ Only entries that can reach the threshold are looked at:
   thousands of documents does not bring them together;
 * where sets of different components meet, all their overlap lies from the
   first shared column on, so a column too late in either set is no candidate;
-* against leaders, shared prefix columns are counted first.  All further overlap lies in the
+* shared prefix columns are counted before whole sets are compared.  All further overlap lies in the
   rest of one of the two sets, so a pair with fewer shared columns than
   ``t / (1 + t) * (n + m)`` less that rest is discarded.
 
@@ -160,6 +160,12 @@ def _prefixes(documents: DataFrame, size: int, percent: int, common) -> DataFram
     return documents.mapInArrow(run, "gram long, level byte, node long, n int, place int")
 
 
+def _leaders(group=None):
+    """The first nodes of a column in each of the fixed orders."""
+    smallest = [F.min(F.col("node").bitwiseXOR(F.lit(mask))) for mask in _LEADER_MASKS]
+    return F.array_distinct(F.array(*[(x.over(group) if group else x).bitwiseXOR(F.lit(mask)) for x, mask in zip(smallest, _LEADER_MASKS)]))
+
+
 def _promising(pairs: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b, n_a, n_b, met) whose sizes and shared prefix columns allow a link."""
     needed = F.ceil(F.lit(percent) * (F.col("n_a") + F.col("n_b")) / (100 + percent))
@@ -168,20 +174,25 @@ def _promising(pairs: DataFrame, percent: int) -> DataFrame:
     return pairs.where(sizes & (F.col("met") >= needed - rest)).select("a", "b")
 
 
-def _linked(pairs: DataFrame, documents: DataFrame, first_ids: DataFrame, size: int, percent: int) -> DataFrame:
+def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose full overlap reaches the threshold."""
-    nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    sets = _sets_of(documents, first_ids.join(nodes, "node", "left_semi"), size)
     overlap = F.size(F.array_intersect("left_set", "right_set"))
     found = (
-        pairs.join(sets.select(F.col("node").alias("a"), F.col("grams").alias("left_set")), "a")
-        .join(sets.select(F.col("node").alias("b"), F.col("grams").alias("right_set")), "b")
+        pairs.join(sets.select(F.col("node").alias("b"), F.col("grams").alias("right_set")), "b")
+        .join(sets.select(F.col("node").alias("a"), F.col("grams").alias("left_set")), "a")
         .where(100 * overlap >= percent * (F.size("left_set") + F.size("right_set") - overlap))
         .select("a", "b")
     )
     return written(found, "links-found")
 
 
+def _apart(pairs: DataFrame, joined: DataFrame) -> DataFrame:
+    """The pairs (a, b) that are not in one component yet."""
+    sides = [joined.select(F.col("node").alias(side), F.col("component").alias(f"{side}_component")) for side in "ab"]
+    return pairs.join(sides[0], "a", "left").join(sides[1], "b", "left").where(
+        F.coalesce("a_component", "a") != F.coalesce("b_component", "b")).select("a", "b")
+
+
 def ngram_components(documents: DataFrame, size: int = 5, percent: int = 75) -> DataFrame:
     """(doc_id, n_shingles, component_id) for every row of ``documents``.
 
@@ -204,20 +215,25 @@ def ngram_components(documents: DataFrame, size: int = 5, percent: int = 75) ->
         _prefixes(documents, size, percent, common).withColumn("salt", salted).repartition("gram", "salt")
         .withColumn("low", F.min("node").over(group)).withColumn("high", F.max("node").over(group))
         .where("low != high or level > 8")
-        .select("gram", "node", "n", "place").distinct()
+        .withColumn("leaders", _leaders(group)).drop("low", "high").distinct()
     )
     shared = written(shared, "shared-shingles")
     first_ids = found.where("n > 0").groupBy(F.col("hash").alias("node"), "n").agg(F.min("doc_id").alias("doc_id"))
 
-    draws = [F.min(F.col("node").bitwiseXOR(F.lit(mask))).bitwiseXOR(F.lit(mask)) for mask in _LEADER_MASKS]
-    leaders = shared.groupBy("gram").agg(F.array_distinct(F.array(*draws)).alias("leaders"))
-    met = shared.join(leaders, "gram").select("node", "n", F.explode("leaders").alias("leader")).where("node != leader")
+    spread = shared.where("level > 8").select("gram", "node", "n")
+    spread = spread.join(spread.groupBy("gram").agg(_leaders().alias("leaders")), "gram")
+    met = shared.where("level <= 8").select("node", "n", "leaders").union(spread.select("node", "n", "leaders"))
+    met = met.select("node", "n", F.explode("leaders").alias("leader")).where("node != leader")
     met = met.groupBy("node", "n", "leader").agg(F.count("*").alias("met")).join(first_ids.select(F.col("node").alias("leader"), F.col("n").alias("n_b")), "leader")
     tried = _promising(met.select(F.col("node").alias("a"), F.col("leader").alias("b"), F.col("n").alias("n_a"), "n_b", "met"), percent)
-    tried = written(tried.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "leader-pairs")
-    links = _linked(tried, documents, first_ids, size, percent)
+    tried = written(tried, "leader-pairs")
+    sets = _sets_of(documents, tried, first_ids, size)
+    # One leader joins most of a group; the others are compared only with what it left apart.
+    links = _linked(tried.groupBy("a").agg(F.min("b").alias("b")), sets, percent)
+    links = links.union(_linked(_apart(tried, components(links)), sets, percent))
 
     joined = components(links)
+    shared = shared.select("gram", "node", "n", "place")
     placed = written(shared.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node")), "placed-shingles")
     held = placed.groupBy("gram", "component").agg(F.count("*").alias("held"))
     main = held.groupBy("gram").agg(F.max(F.struct("held", "component")).alias("main"), F.count("*").alias("parts"))
@@ -229,8 +245,13 @@ def ngram_components(documents: DataFrame, size: int = 5, percent: int = 75) ->
     fits = left * (100 + percent) >= (F.col("n") + F.col("other_n")).cast("long") * percent
     across = placed.join(aside, "gram").where("component != other_component and (component = main or node < other)").where(fits)
     rest = across.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
-    rest = written(rest.join(tried, ["a", "b"], "left_anti"), "remaining-pairs")
-    joined = components(links.union(_linked(rest, documents, first_ids, size, percent)))
+    prefixes = placed.groupBy("node", "n").agg(F.collect_list("gram").alias("columns"))
+    for side in "ab":
+        rest = rest.join(prefixes.select(F.col("node").alias(side), F.col("n").alias(f"n_{side}"), F.col("columns").alias(f"columns_{side}")), side)
+    rest = _promising(rest.withColumn("met", F.size(F.array_intersect("columns_a", "columns_b"))), percent)
+    compared = tried.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    rest = written(rest.join(compared, ["a", "b"], "left_anti"), "remaining-pairs")
+    joined = components(links.union(_linked(rest, _sets_of(documents, rest, first_ids, size), percent)))
 
     grouped = found.join(joined.withColumnRenamed("node", "hash"), "hash", "left")
     grouped = grouped.select("doc_id", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.coalesce("component", "hash")).alias("class"))
@@ -238,12 +259,14 @@ def ngram_components(documents: DataFrame, size: int = 5, percent: int = 75) ->
     return grouped.join(smallest, "class", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
-def _sets_of(documents: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
-    """(node, grams): the whole set of each wanted document, and of a few others.
+def _sets_of(documents: DataFrame, pairs: DataFrame, first_ids: DataFrame, size: int) -> DataFrame:
+    """(node, grams): the whole set of each node in the pairs, and of a few others.
 
     A bit table of fixed size says which documents to read, so no text is
     shuffled; documents that share a wanted one's bit come along unused.
     """
+    nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
+    wanted = first_ids.join(nodes, "node", "left_semi")
     slots = wanted.select(F.pmod(F.xxhash64("doc_id"), F.lit(_WANTED_BITS)).cast("int").alias("bit"))
     slots = slots.groupBy(F.expr("int(bit div 8)").alias("byte")).agg(F.bit_or(F.expr("shiftleft(1, bit % 8)")).alias("bits")).toArrow()
     table = np.zeros(_WANTED_BITS // 8, np.uint8)
