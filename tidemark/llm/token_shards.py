@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,12 +23,13 @@ from tidemark.llm.words import Words, mix, text_slices
 
 SHARD_TOKENS = 2_000_000
 _CACHED_WORDS = 1_000_000
+_LATIN = "".join(chr(c) for c in range(256) if chr(c).isalpha() and chr(c) not in "ªº")
 _SCHEMA = "first_id long, last_id long, tokens long, width int, keys binary, displacements binary, fingerprints binary, places binary, starts binary, payload binary"
 
 
 def _sentence_marks(data: np.ndarray) -> np.ndarray:
     """Where a mark such as a comma follows a Latin letter or digit: tokens never span that point."""
-    mark = np.isin(data[1:], np.frombuffer(b".,;:!?", np.uint8))
+    mark = np.isin(data[1:], np.frombuffer(b".,;:!?#$%&*()", np.uint8))
     before = data[:-1]
     plain = ((before | 32) >= 97) & ((before | 32) <= 122) | (before >= 48) & (before <= 57)
     accented = np.zeros(len(before), bool)
@@ -39,6 +41,8 @@ class Encoder:
     """Encodes texts word by word, remembering the ids of words it has met.
 
     The tokenizer must treat white space as a separator that no token spans.
+    Words of Latin letters alone go straight to its model, if the tokenizer
+    spells each such letter the same way anywhere in a word.
     """
 
     def __init__(self, tokenizer_file: str, end_id: int):
@@ -48,8 +52,32 @@ class Encoder:
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
         self.end_id = end_id
+        self.model = self.tokenizer.model
+        self.spelling = self._spelling()
         self._forget()
 
+    def _spelling(self) -> dict[int, str] | None:
+        """How the tokenizer writes each Latin letter for its model; None if that depends on the letters around it."""
+
+        def pieces(text):
+            if self.tokenizer.normalizer:
+                text = self.tokenizer.normalizer.normalize_str(text)
+            return [piece for piece, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(text)] if self.tokenizer.pre_tokenizer else [text]
+
+        spelling = {ord(letter): "".join(pieces(letter)) for letter in _LATIN}
+        return spelling if pieces(_LATIN) == [_LATIN.translate(spelling)] else None
+
+    def _word_ids(self, words: list[str]) -> list[list[int]]:
+        found, others = [None] * len(words), []
+        for i, word in enumerate(words):
+            if self.spelling and word.isalpha() and (word.isascii() or not word.strip(_LATIN)):
+                found[i] = [token.id for token in self.model.tokenize(word.translate(self.spelling))]
+            else:
+                others.append(i)
+        for i, encoding in zip(others, self.tokenizer.encode_batch_fast([words[i] for i in others], add_special_tokens=False)):
+            found[i] = encoding.ids
+        return found
+
     def _forget(self):
         self.known = {}
         self.lengths = np.array([1], np.int64)
@@ -65,7 +93,7 @@ class Encoder:
         numbers = np.array([self.known.get(h, -1) for h in distinct.tolist()], np.int64)
         new = np.flatnonzero(numbers < 0)
         if len(new):
-            found = [x.ids for x in self.tokenizer.encode_batch_fast([words.text(i) for i in sample[new].tolist()], add_special_tokens=False)]
+            found = self._word_ids([words.text(i) for i in sample[new].tolist()])
             lengths = np.array([len(x) for x in found], np.int64)
             numbers[new] = len(self.lengths) + np.arange(len(new))
             self.known.update(zip(distinct[new].tolist(), numbers[new].tolist()))
@@ -80,6 +108,12 @@ class Encoder:
         return ids, np.concatenate(([0], ends))
 
 
+@lru_cache(1)
+def _encoder(tokenizer_file: str, end_id: int) -> Encoder:
+    """One encoder per Python worker: the tasks it runs share the words met so far."""
+    return Encoder(tokenizer_file, end_id)
+
+
 def build_index(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Displacements, and the key number each slot holds, for distinct 64-bit keys."""
     count = len(keys)
@@ -164,7 +198,7 @@ def write_token_shards(documents: DataFrame, folder: str, tokenizer_file: str, e
     schema = pa.schema([(name, {"long": pa.int64(), "int": pa.int32(), "binary": pa.binary()}[kind]) for name, kind in (x.split() for x in _SCHEMA.split(", "))])
 
     def run(batches):
-        encoder = Encoder(tokenizer_file, end_id)
+        encoder = _encoder(tokenizer_file, end_id)
         keys, pieces, counts, held = [], [], [], 0
         for batch in (part for whole in batches for part in text_slices(whole)):
             own = batch.column("doc_id").to_numpy()
