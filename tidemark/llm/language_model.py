@@ -14,6 +14,8 @@ carries a document's state from window to window up to its end.
 
 from __future__ import annotations
 
+from heapq import heapreplace
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -22,8 +24,8 @@ from pyspark.sql import functions as F
 from tidemark.llm.shared import written
 from tidemark.llm.words import Words, map_slices, mix, text_slices
 
-CLASSES = 64
-_SINGLE = 31
+CLASSES = 128
+_SINGLE = 63
 _HIDDEN = 32
 _WINDOW = 32
 _STREAMS = 128
@@ -117,15 +119,17 @@ class Network:
         scores += self.values["bias"]
         return scores
 
-    def slopes(self, state: np.ndarray, given: np.ndarray, wanted: np.ndarray, real: np.ndarray) -> tuple[np.ndarray, dict[str, np.ndarray]]:
-        """State after a window of (step, text) classes, and the loss's slope per token; ``real`` marks true tokens."""
-        states, gates, values = [state], [], []
-        for classes in given:
-            state, gate, value = self.step(state, classes)
-            states.append(state)
+    def slopes(self, state: np.ndarray, given: np.ndarray, wanted: np.ndarray, real: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+        """State after a window of (step, lane) classes, and the loss's slope per token; ``real`` marks true tokens, ``begins`` texts' first ones."""
+        states, reached, gates, values = [], [], [], []
+        carries = (~begins[..., None]).astype(np.float32)
+        for classes, carried in zip(given, carries):
+            states.append(state * carried)
+            state, gate, value = self.step(states[-1], classes)
+            reached.append(state)
             gates.append(gate)
             values.append(value)
-        after = np.stack(states[1:])
+        after = np.stack(reached)
         odds = self.log_odds(after)
         odds = np.exp(odds - odds.max(-1, keepdims=True))
         odds /= odds.sum(-1, keepdims=True)
@@ -139,7 +143,7 @@ class Network:
             both = np.concatenate((later * (values[t] - states[t]) * gates[t] * (1 - gates[t]), later * gates[t] * (1 - values[t] ** 2)), 1)
             slopes[t] = both
             found["recurrent"] += states[t].T @ both
-            later = later * (1 - gates[t]) + both @ self.values["recurrent"].T
+            later = (later * (1 - gates[t]) + both @ self.values["recurrent"].T) * carries[t]
         met = (given.ravel()[None, :] == np.arange(CLASSES)[:, None]).astype(np.float32)
         found["inputs"] += met @ slopes.reshape(-1, 2 * _HIDDEN)
         return state, found
@@ -160,9 +164,34 @@ def _in_steps(classes: np.ndarray, start: np.ndarray):
         yield order[:open_], given, wanted, real
 
 
-def train(documents: DataFrame, vocabulary: Vocabulary, share: int = 32, rounds: int = 2, rate: float = 0.02) -> Network:
-    """Average the networks that the partitions train, each on every ``share``-th of its documents by hash."""
-    chosen = written(documents.where(F.pmod(F.xxhash64("doc_id"), F.lit(share)) == 0).select("text"), "language-model-texts")
+def _in_lanes(classes: np.ndarray, start: np.ndarray):
+    """Windows of steps over lanes that hold whole texts one after another: (inputs, targets, true tokens, texts' first tokens)."""
+    lengths = np.diff(start)
+    if not len(lengths):
+        return
+    # As many lanes as the longest text leaves busy.
+    count = int(np.clip(lengths.sum() // lengths.max(), 1, _STREAMS))
+    ends = [(0, lane) for lane in range(count)]
+    lane, place = np.empty((2, len(lengths)), np.int64)
+    for text in np.argsort(-lengths, kind="stable"):
+        place[text], lane[text] = ends[0]
+        heapreplace(ends, (int(place[text] + lengths[text]), int(lane[text])))
+    wanted = np.full((max(ends)[0], count), -1, np.int16)
+    given, begins = np.zeros_like(wanted), np.zeros(wanted.shape, bool)
+    text = np.repeat(np.arange(len(lengths)), lengths)
+    at = place[text] + np.arange(len(text)) - start[text], lane[text]
+    wanted[at] = classes
+    before = np.concatenate(([0], classes[:-1]))
+    before[start[:-1]] = 0
+    given[at] = before
+    begins[place, lane] = True
+    for begin in range(0, len(wanted), _WINDOW):
+        part = slice(begin, begin + _WINDOW)
+        yield given[part], np.maximum(wanted[part], 0), wanted[part] >= 0, begins[part]
+
+
+def train(documents: DataFrame, vocabulary: Vocabulary, rounds: int = 2, rate: float = 0.02) -> Network:
+    """Average the networks that the partitions train, each on all of its documents."""
     network = Network.fresh(vocabulary.mass)
     context = documents.sparkSession.sparkContext
     carried = context.broadcast(vocabulary)
@@ -173,12 +202,12 @@ def train(documents: DataFrame, vocabulary: Vocabulary, share: int = 32, rounds:
         def run(batches, current=current):
             own, seen = Network({k: v.copy() for k, v in current.items()}), 0
             squares = {k: np.full_like(v, 1e-6) for k, v in current.items()}
-            for batch in (part.slice(i, _STREAMS) for whole in batches for part in text_slices(whole, most=_SLICE) for i in range(0, part.num_rows, _STREAMS)):
+            for batch in (part for whole in batches for part in text_slices(whole, most=_SLICE)):
                 tokens, begins, start = _tokens(batch.column("text"))
                 classes, _ = carried.value.look_up(tokens, begins)
-                state = np.zeros((batch.num_rows, _HIDDEN), np.float32)
-                for texts, given, wanted, real in _in_steps(classes, start):
-                    state, slopes = own.slopes(state[: len(texts)], given, wanted, real)
+                state = np.zeros((1, _HIDDEN), np.float32)
+                for given, wanted, real, begins in _in_lanes(classes, start):
+                    state, slopes = own.slopes(state, given, wanted, real, begins)
                     weight = min(1.0, real.sum() / 512)
                     for k, slope in slopes.items():
                         squares[k] = 0.99 * squares[k] + 0.01 * slope**2
@@ -188,7 +217,7 @@ def train(documents: DataFrame, vocabulary: Vocabulary, share: int = 32, rounds:
                 yield pa.record_batch([pa.array([seen]), *[pa.array([own.values[k].astype(np.float32).tobytes()]) for k in names]], names=["seen", *names])
 
         total, sums = 0, {k: np.zeros(v.shape) for k, v in current.items()}
-        for row in chosen.mapInArrow(run, ", ".join(["seen long", *[f"{k} binary" for k in names]])).toLocalIterator():
+        for row in documents.select("text").mapInArrow(run, ", ".join(["seen long", *[f"{k} binary" for k in names]])).toLocalIterator():
             total += row["seen"]
             for k in names:
                 sums[k] += row["seen"] * np.frombuffer(row[k], np.float32).reshape(sums[k].shape)
@@ -198,7 +227,7 @@ def train(documents: DataFrame, vocabulary: Vocabulary, share: int = 32, rounds:
     return network
 
 
-def score_documents(documents: DataFrame, learns: Column, share: int = 32) -> DataFrame:
+def score_documents(documents: DataFrame, learns: Column) -> DataFrame:
     """Score every row's whole text, learning from the rows that ``learns`` selects.
 
     Returns ``doc_id``, ``n_tokens`` (words and the end), ``n_known`` (met in
@@ -210,7 +239,7 @@ def score_documents(documents: DataFrame, learns: Column, share: int = 32) -> Da
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
     counts = written(count_words(rows.where(learns)), "word-counts")
     vocabulary = Vocabulary(counts)
-    network = train(rows.where(learns), vocabulary, share)
+    network = train(rows.where(learns), vocabulary)
     carried = documents.sparkSession.sparkContext.broadcast((vocabulary, network))
 
     def run(batch):
