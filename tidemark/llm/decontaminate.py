@@ -27,8 +27,8 @@ _NUMBER, _NAME, _UNIT = (np.uint64(x) for x in (1, 2, 3))
 _FILTER_BITS = 1 << 24
 
 
-def templates(texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
-    """The words, their template codes, and for placeholders the value they stand for (0 for other words)."""
+def templates(texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray, np.ndarray]:
+    """The words, their template codes, for placeholders the value they stand for (0 for other words), and the codes without regard to the word before."""
     words = Words(texts, separators=_SEPARATORS)
     hashes = words.hashes | np.uint64(4)
     raw = words.raw
@@ -44,29 +44,44 @@ def templates(texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
     unit = np.zeros(len(hashes), bool)
     unit[1:] = number[:-1] & np.isin(hashes[1:], units)
     unit[words.first[:-1][words.counts > 0]] = False
-    codes = np.where(number, _NUMBER, np.where(unit, _UNIT, np.where(capital, _NAME, hashes)))
-    return words, codes, np.where(codes < 4, hashes, np.uint64(0))
+    alone = np.where(number, _NUMBER, np.where(capital, _NAME, hashes))
+    codes = np.where(unit, np.where(number, _NUMBER, _UNIT), alone)
+    return words, codes, np.where(codes < 4, hashes, np.uint64(0)), alone
 
 
-def _windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Per window of a text: text number, position, hash and slot values; windows of mostly placeholders are left out."""
-    words, codes, slots = templates(texts)
-    counts = np.maximum(words.counts - WINDOW + 1, 0)
-    text = np.repeat(np.arange(len(counts)), counts)
-    place = np.arange(len(text)) - np.repeat(np.cumsum(counts) - counts, counts)
-    start = words.first[text] + place
-    literals = np.concatenate(([0], np.cumsum(codes >= 4)))
-    kept = literals[start + WINDOW] - literals[start] >= _LEAST_LITERALS
-    text, place, start = text[kept], place[kept], start[kept]
-    hashes = codes[start]
-    for i in range(1, WINDOW):
-        hashes = (hashes ^ (hashes >> np.uint64(29))) * np.uint64(0xD6E8FEB86659FD93) + codes[start + i]
-    return text, place, mix(hashes), slots[start[:, None] + np.arange(WINDOW)] if len(start) else np.zeros((0, WINDOW), np.uint64)
-
+def _windows(texts: pa.Array, short: list[int] | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Per window of a text: text number, position, hash and slot values.
 
-def _window_rows(rows: DataFrame, key: str, passes=None) -> DataFrame:
+    Windows of mostly placeholders are hashed by their real words, so only
+    exact copies meet.  Texts also have windows of the ``short`` lengths; by
+    default a text of fewer than eight words has one of its whole length.
+    """
+    words, codes, slots, alone = templates(texts)
+    literals = np.concatenate(([0], np.cumsum(codes >= 4)))
+    real = words.hashes | np.uint64(4)
+    found = []
+    for size in [*(range(1, WINDOW) if short is None else short), WINDOW]:
+        counts = np.maximum(words.counts - size + 1, 0)
+        if short is None and size < WINDOW:
+            counts = np.where(words.counts == size, 1, 0)
+        text = np.repeat(np.arange(len(counts)), counts)
+        place = np.arange(len(text)) - np.repeat(np.cumsum(counts) - counts, counts)
+        start = words.first[text] + place
+        # What stands before a short item in a document must not change its first word's code.
+        first = (alone if size < WINDOW else codes)[start]
+        exact = literals[start + size] - literals[start + 1] + (first >= 4) < _LEAST_LITERALS
+        hashes = np.full(len(start), (WINDOW - size) * 2, np.uint64) + exact
+        values = np.zeros((len(start), WINDOW), np.uint64)
+        for i in range(size):
+            hashes = (hashes ^ (hashes >> np.uint64(29))) * np.uint64(0xD6E8FEB86659FD93) + np.where(exact, real[start + i], codes[start + i] if i else first)
+            values[:, i] = np.where(exact | (first >= 4 if i == 0 else False), 0, slots[start + i])
+        found.append((text, place, mix(hashes), values))
+    return tuple(np.concatenate(x) for x in zip(*found))
+
+
+def _window_rows(rows: DataFrame, key: str, passes=None, short: list[int] | None = None) -> DataFrame:
     def run(batch):
-        text, place, hashes, slots = _windows(batch.column("text"))
+        text, place, hashes, slots = _windows(batch.column("text"), short)
         if passes is not None:
             bit = hashes & np.uint64(_FILTER_BITS - 1)
             kept = np.flatnonzero((passes.value[(bit >> np.uint64(3)).astype(np.int64)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1)
@@ -86,19 +101,30 @@ def _filter(questions: DataFrame) -> np.ndarray:
     return table
 
 
+def _short_lengths(benchmark: DataFrame) -> list[int]:
+    """The numbers of words, below a window's, that items have."""
+
+    def run(batch):
+        return pa.record_batch([pa.array(Words(batch.column("text"), separators=_SEPARATORS).counts)], names=["size"])
+
+    sizes = map_slices(benchmark.select("text"), run, "size long").where(f"size between 1 and {WINDOW - 1}").distinct()
+    return sorted(row["size"] for row in sizes.collect())
+
+
 def find_leaks(documents: DataFrame, benchmark: DataFrame, least_share: float = 0.3) -> DataFrame:
     """(doc_id, item_id, share, same_values): each benchmark item that a document holds.
 
     ``share`` is the part of the item's windows found along the best
     alignment, at least ``least_share``; ``same_values`` tells a copy from a
     question with changed numbers, names or units.  Null and empty texts hold
-    nothing, and items of fewer than eight words are too short to find.
+    nothing.  Items of fewer than eight words are found as a whole.
     Rows that repeat a document or an item give one row per pair of ids.
     """
     questions = _window_rows(benchmark, "item_id").dropDuplicates(["item_id", "place", "window"])
     sizes = questions.groupBy("item_id").agg(F.countDistinct("place").alias("windows"))
+    lengths = _short_lengths(benchmark)
     passes = documents.sparkSession.sparkContext.broadcast(_filter(questions))
-    met = _window_rows(documents, "doc_id", passes).alias("d").join(questions.alias("q"), F.col("d.window") == F.col("q.window"))
+    met = _window_rows(documents, "doc_id", passes, lengths).alias("d").join(questions.alias("q"), F.col("d.window") == F.col("q.window"))
     pairs = F.filter(F.arrays_zip(F.col("q.slots").alias("asked"), F.col("d.slots").alias("found")), lambda x: x["asked"] != 0)
     lines = met.select("doc_id", "item_id", (F.col("d.place") - F.col("q.place")).alias("shift"), F.col("q.place").alias("place"), pairs.alias("pairs"))
     aligned = lines.groupBy("doc_id", "item_id", "shift").agg(F.countDistinct("place").alias("met"), F.array_distinct(F.flatten(F.collect_set("pairs"))).alias("pairs"))
