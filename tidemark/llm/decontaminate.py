@@ -3,8 +3,8 @@
 Texts become templates: a word with a digit is a number, a capitalised word a
 name, and a unit after a number a unit; other words stay.  Windows of eight
 template words of every document are joined with those of the benchmark by
-hash.  Hits along one alignment are then checked for consistent slots: each
-number, name or unit of the question must stand for one value throughout.
+hash.  Hits along one alignment are then checked for consistent slots: windows
+with a number, name or unit that stands for several values don't count.
 """
 
 from __future__ import annotations
@@ -127,9 +127,9 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, least_share: float =
     met = _window_rows(documents, "doc_id", passes, lengths).alias("d").join(questions.alias("q"), F.col("d.window") == F.col("q.window"))
     pairs = F.filter(F.arrays_zip(F.col("q.slots").alias("asked"), F.col("d.slots").alias("found")), lambda x: x["asked"] != 0)
     lines = met.select("doc_id", "item_id", (F.col("d.place") - F.col("q.place")).alias("shift"), F.col("q.place").alias("place"), pairs.alias("pairs"))
-    aligned = lines.groupBy("doc_id", "item_id", "shift").agg(F.countDistinct("place").alias("met"), F.array_distinct(F.flatten(F.collect_set("pairs"))).alias("pairs"))
-    asked = F.array_distinct(F.transform("pairs", lambda x: x["asked"]))
-    consistent = aligned.where(F.size("pairs") == F.size(asked)).join(sizes, "item_id")
+    aligned = lines.groupBy("doc_id", "item_id", "shift").agg(F.collect_set(F.struct("place", "pairs")).alias("held")).withColumn("pairs", F.expr("array_distinct(flatten(held.pairs))"))
+    clashing = aligned.withColumn("clashing", F.expr("filter(pairs.asked, a -> size(filter(pairs, p -> p.asked = a)) > 1)"))
+    consistent = clashing.withColumn("met", F.expr("size(array_distinct(filter(held, w -> not arrays_overlap(w.pairs.asked, clashing)).place))")).join(sizes, "item_id")
     found = consistent.select("doc_id", "item_id", (F.col("met") / F.col("windows")).alias("share"), F.forall("pairs", lambda x: x["asked"] == x["found"]).alias("same_values"))
     best = found.where(F.col("share") >= least_share).groupBy("doc_id", "item_id").agg(F.max(F.struct("share", "same_values")).alias("best"))
     return best.select("doc_id", "item_id", "best.share", "best.same_values")
