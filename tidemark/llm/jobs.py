@@ -17,6 +17,7 @@ from tidemark.llm.samples import fold
 from tidemark.llm.simhash import edit_sensitivity
 from tidemark.llm.token_shards import token_shard_report, write_token_shards
 from tidemark.llm.toxicity import lexicon_from_labels, score_toxicity
+from tidemark.llm.url_filter import judge_urls
 from tidemark.workspace import new_run_folder
 
 
@@ -86,3 +87,28 @@ def corpus_mix(spark: SparkSession, folder: str) -> DataFrame:
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """The personal data in each document."""
     return find_personal_data(_table(spark, folder, "documents"))
+
+
+# Hosts and path beginnings with their verdicts; the longest that fits an address decides.
+URL_RULES = """
+    VALUES ('com', '/', 'allow'), ('example.com', '/en/', 'block'), ('www.example.com', '/en/', 'allow'),
+           ('net', '/es/', 'block'), ('net', '/fr/', 'block') AS rules(host, path, verdict)
+"""
+
+
+def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's address is allowed or blocked, and by which rule."""
+    return judge_urls(_table(spark, folder, "pages"), spark.sql(URL_RULES))
+
+
+# What page_verdicts returns, in DuckDB's dialect.
+PAGE_VERDICTS_SQL = r"""
+WITH split AS (
+  SELECT page_id, coalesce(lower(regexp_extract(url, '(?s)^.*?://([^/?#]*)([^?#]*)', 1)), '') AS host,
+         coalesce(regexp_extract(url, '(?s)^.*?://([^/?#]*)([^?#]*)', 2), '') AS path FROM pages
+), rules(h, p, v) AS (VALUES ('com', '/', 'allow'), ('example.com', '/en/', 'block'), ('www.example.com', '/en/', 'allow'), ('net', '/es/', 'block'), ('net', '/fr/', 'block'))
+SELECT page_id, host, path,
+       (SELECT max_by(h || p, length(h || p)) FROM rules WHERE ('.' || host) LIKE ('%.' || h) AND starts_with(path, p)) AS rule,
+       coalesce((SELECT max_by(v, length(h || p)) FROM rules WHERE ('.' || host) LIKE ('%.' || h) AND starts_with(path, p)), 'allow') AS verdict
+FROM split
+"""
