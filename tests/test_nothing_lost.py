@@ -21,7 +21,7 @@ SCHEMA = "SalesOrderID long, SalesReasonID long, ModifiedDate timestamp_ntz"
 
 @pytest.fixture
 def folder(spark, tmp_path):
-    rows = [(i, 1, dt.datetime(2024, month, 5)) for i, month in enumerate(range(1, 7))] + [(99, 1, dt.datetime(1753, 1, 1))]
+    rows = [(i, 1, dt.datetime(2024, month, 5)) for i, month in enumerate(range(1, 7))] + [(99, 1, dt.datetime(1, 1, 1))]
     spark.createDataFrame(rows, SCHEMA).write.parquet(f"{tmp_path}/{TABLE}.parquet")
     return str(tmp_path)
 

@@ -18,8 +18,8 @@ from pyspark.sql.types import DataType, TimestampNTZType, TimestampType
 
 _FORMAT = "%Y-%m-%d %H:%M:%S"
 
-# The lowest time a SQL Server datetime column can hold: a window from here has every row with a change time.
-EARLIEST = "1753-01-01 00:00:00"
+# A window from here has every row with a change time: the filter asks for nothing else (see ``changed_from``).
+EARLIEST = "0001-01-01 00:00:00"
 
 
 def parse_instant(value: str | dt.datetime | dt.date) -> dt.datetime:
@@ -39,8 +39,7 @@ def parse_instant(value: str | dt.datetime | dt.date) -> dt.datetime:
 
 
 def instant_text(value: str | dt.datetime | dt.date) -> str:
-    ts = parse_instant(value)
-    return ts.strftime("%Y-%m-%d %H:%M:%S.%f") if ts.microsecond else ts.strftime(_FORMAT)
+    return parse_instant(value).isoformat(sep=" ")
 
 
 def time_literal(value: str | dt.datetime | dt.date, dtype: DataType | None = None) -> Column:

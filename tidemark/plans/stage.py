@@ -9,8 +9,9 @@ One table:
    the table is configured to deduplicate;
 3. create staging from the batch if it does not exist, otherwise check
    the schema and refuse ambiguous matches before writing, then upsert
-   by the merge key, broadcasting the batch only when it has few enough
-   rows and a measured byte bound under the limit;
+   by the merge key into the key ranges that the batch touches, broadcasting
+   the batch only when it has few enough rows and a measured byte bound under
+   the limit;
 4. record the run (cutoff, stamp, rows, high-water mark).
 """
 
@@ -41,6 +42,7 @@ from tidemark.operators.merge import (
 from tidemark.operators.projection import to_staging
 from tidemark.plans.report import RunReport, run_each
 from tidemark.plans.runlog import record_run
+from tidemark.sources.ranges import fitting_ranges
 from tidemark.sources.tables import TableStore
 from tidemark.spec import STAMP_COLUMN, PipelineSpec, TableSpec
 
@@ -158,14 +160,14 @@ def stage_table(
     batch = prepare_batch(raw, spec, pipeline, dedupe)
     if not store.exists(name):
         obs = Observation(f"stage_{spec.source}_{uuid.uuid4().hex[:8]}")
-        buckets = store.layout.staging_buckets
-        bucket_by = (buckets, list(spec.keys)) if buckets else None
-        store.create(batch.observe(obs, F.count(F.lit(1)).alias(INSERTED)), name, bucket_by=bucket_by)
+        _create(store, name, spec, batch.observe(obs, F.count(F.lit(1)).alias(INSERTED)), raw, stats.rows)
         changes = {KEPT: 0, UPDATED: 0, UNCHANGED: 0, INSERTED: int(obs.get.get(INSERTED, 0))}
         action = "created"
     else:
-        read_from = store.location(name)
-        target = store.read(name)
+        ranges = store.key_ranges(name)
+        touched = ranges.touched(raw, spec.source_name_of(ranges.key)) if ranges else None
+        read_from = store.location(name) if ranges is None else None
+        target = store.read(name, touched)
         require_same_schema(target, batch)
         if not dedupe:
             report = ambiguous_matches(target, batch, spec.keys)
@@ -188,12 +190,29 @@ def stage_table(
         counted = merged.observe(
             obs, *[F.count_if(F.col("action") == F.lit(a)).alias(a) for a in (KEPT, UPDATED, UNCHANGED, INSERTED)]
         )
-        store.replace_contents(counted.drop("action"), name, read_from)
+        untouched = sorted(store.staged_ranges(name) - set(touched)) if ranges else []
+        if ranges:
+            store.replace_ranges(counted.drop("action"), name, ranges, touched)
+        else:
+            store.replace_contents(counted.drop("action"), name, read_from)
         changes = {a: int(obs.get.get(a, 0)) for a in (KEPT, UPDATED, UNCHANGED, INSERTED)}
+        if untouched:
+            changes[KEPT] += store.read(name, untouched).count()
         action = "merged"
     return _finish(store, spec, name, action, stats, changes, record, cutoff, run)
 
 
+def _create(store: TableStore, name: str, spec: TableSpec, batch: DataFrame, raw: DataFrame, rows: int) -> None:
+    """The staging table's first version: bucketed if the layout asks for it, else split by key ranges."""
+    buckets = store.layout.staging_buckets
+    if buckets or store.supports_merge:
+        store.create(batch, name, bucket_by=(buckets, list(spec.keys)) if buckets else None)
+        return
+    key = spec.source_name_of(spec.keys[0])
+    ranges = fitting_ranges(raw, key, spec.keys[0], rows, store.layout.range_rows)
+    store.create_in_ranges(batch, name, ranges, ranges.touched(raw, key))
+
+
 def _fits_broadcast(raw: DataFrame, stats: BatchStats, limit: int) -> bool:
     """True when the batch's byte bound (observed, or measured now if small) is within ``limit``.
 

@@ -9,6 +9,9 @@ only after the write has committed does the catalog entry move to it
 the previous version in place and readable.  Old version folders are kept;
 they are the table's history.
 
+Staging tables are split by ranges of their merge key, each with a location of
+its own, and a load rewrites only the ranges its batch touches.
+
 Formats with a native ``MERGE`` (Delta Lake, Iceberg) can be chosen with
 ``Layout.table_format``; the store then merges in place instead of
 rewriting (see ``tidemark.plans.stage``).
@@ -24,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tidemark.sources.ranges import KEY_PROPERTY, LOAD_PROPERTY, RANGE_COLUMN, WIDTH_PROPERTY, KeyRanges
 from tidemark.spec import Layout
 
 
@@ -61,11 +65,15 @@ class TableStore:
     def exists(self, name: str) -> bool:
         return bool(self.spark.catalog.tableExists(name))
 
-    def read(self, name: str) -> DataFrame:
-        return self.spark.table(name)
+    def read(self, name: str, ranges: list[int] | None = None) -> DataFrame:
+        """The table's rows, or only those in the given key ranges, whose other files are not opened."""
+        table = self.spark.table(name)
+        if ranges is not None:
+            table = table.where(F.col(RANGE_COLUMN).isin(ranges))
+        return table.drop(RANGE_COLUMN)
 
     def schema(self, name: str) -> StructType:
-        return self.spark.table(name).schema
+        return self.read(name).schema
 
     # ----------------------------------------------------------------- writes
     def _write_version(self, df: DataFrame, name: str) -> str:
@@ -155,6 +163,73 @@ class TableStore:
         self.spark.sql(f"ALTER TABLE {_quote(name)} {part} SET LOCATION '{path}'")
         self.spark.catalog.refreshTable(name)
 
+    # ------------------------------------------------------------- key ranges
+    def create_in_ranges(self, df: DataFrame, name: str, ranges: KeyRanges, touched: list[int]) -> None:
+        """Create a table split by key ranges from rows that lie in the ``touched`` ones."""
+        self.ensure_namespace(self._layer(name))
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
+        paths = self._write_ranges(df, name, ranges, touched)
+        self.spark.sql(
+            f"CREATE TABLE {_quote(name)} ({columns}, `{RANGE_COLUMN}` BIGINT) USING {self.layout.table_format} "
+            f"PARTITIONED BY (`{RANGE_COLUMN}`) LOCATION '{self._table_root(name)}' "
+            f"TBLPROPERTIES ('{KEY_PROPERTY}' = '{ranges.key}', '{WIDTH_PROPERTY}' = '{ranges.width}')"
+        )
+        self._point_ranges_to(name, paths)
+
+    def key_ranges(self, name: str) -> KeyRanges | None:
+        """How the table is split, or None when it is one piece."""
+        found = {r["key"]: r["value"] for r in self.spark.sql(f"SHOW TBLPROPERTIES {_quote(name)}").collect()}
+        if KEY_PROPERTY not in found:
+            return None
+        return KeyRanges(found[KEY_PROPERTY], int(found[WIDTH_PROPERTY]), found.get(LOAD_PROPERTY, ""))
+
+    def staged_ranges(self, name: str) -> set[int]:
+        """The key ranges that have rows."""
+        return {int(r[0].split("=")[1]) for r in self.spark.sql(f"SHOW PARTITIONS {_quote(name)}").collect()}
+
+    def replace_ranges(self, df: DataFrame, name: str, ranges: KeyRanges, touched: list[int]) -> None:
+        """Make ``df`` the rows of the ``touched`` key ranges; the others keep their files.
+
+        ``ranges`` is what ``key_ranges`` gave before ``df`` read the table: if
+        another load has written since, the replacement is refused.  Ranges
+        are switched one after the other once all are written.  After a stop in between, each is whole,
+        old or new, and running the load again completes them.
+        """
+        if not self._same_schema(self.schema(name), df.schema):
+            raise RuntimeError(f"new contents of {name} change its schema")
+        paths = self._write_ranges(df, name, ranges, touched)
+        now = self.key_ranges(name)
+        if now is None or now.last_load != ranges.last_load:
+            raise OverlappingLoadError(f"{name} was changed while this load ran; run the load again")
+        self._point_ranges_to(name, paths)
+
+    def _write_ranges(self, df: DataFrame, name: str, ranges: KeyRanges, touched: list[int]) -> dict[int, str]:
+        path = self._new_version_path(name)
+        paths = {r: f"{path}/{RANGE_COLUMN}={r}" for r in touched}
+        if len(touched) == 1:
+            df.write.format(self.layout.table_format).mode("errorifexists").save(paths[touched[0]])
+        else:
+            # Spark splits large ranges over several tasks and gives small ones to one, so no range gets a file from every task.
+            dealt = df.withColumn(RANGE_COLUMN, ranges.of(ranges.key)).hint("rebalance", RANGE_COLUMN)
+            dealt.write.format(self.layout.table_format).partitionBy(RANGE_COLUMN).mode("errorifexists").save(path)
+        return paths
+
+    def _point_ranges_to(self, name: str, paths: dict[int, str]) -> None:
+        table = _quote(name)
+        self.spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{LOAD_PROPERTY}' = '{uuid.uuid4().hex}')")
+        staged = self.staged_ranges(name)
+        fresh = " ".join(f"PARTITION (`{RANGE_COLUMN}` = {r}) LOCATION '{path}'" for r, path in paths.items() if r not in staged)
+        if fresh:
+            self.spark.sql(f"ALTER TABLE {table} ADD {fresh}")
+        for r, path in paths.items():
+            if r in staged:
+                self.spark.sql(f"ALTER TABLE {table} PARTITION (`{RANGE_COLUMN}` = {r}) SET LOCATION '{path}'")
+        self.spark.catalog.refreshTable(name)
+
+    def range_location(self, name: str, key_range: int) -> str:
+        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {_quote(name)} PARTITION (`{RANGE_COLUMN}` = {key_range})").where("col_name = 'Location'")
+        return rows.collect()[0]["data_type"]
+
     def bucket_spec(self, name: str) -> tuple[int, list[str]] | None:
         """The table's bucket count and columns, or None when it is not bucketed."""
         info = {r["col_name"]: r["data_type"] for r in self.spark.sql(f"DESCRIBE TABLE EXTENDED {_quote(name)}").collect()}

@@ -84,10 +84,13 @@ class TableSpec:
                 return t
         raise ValueError(f"{self.source}: change column {self.modified_col} is not mapped")
 
+    def source_name_of(self, staged: str) -> str:
+        """The source column that becomes the staging column ``staged``."""
+        return {t: s for s, t in self.columns}[staged]
+
     def source_keys(self) -> list[str]:
         """The merge key in source column names."""
-        back = {t: s for s, t in self.columns}
-        return [back[k] for k in self.keys]
+        return [self.source_name_of(k) for k in self.keys]
 
     def with_dedupe(self, dedupe: bool = True) -> "TableSpec":
         return replace(self, dedupe=dedupe)
@@ -143,7 +146,9 @@ class Layout:
     owner's layer catalog is folded into the namespace name:
     ``{owner}_{layer}__{environment}_{layer}_{schema}``.  ``root`` is the
     storage folder under which each namespace keeps its files.
-    ``staging_buckets`` buckets new staging tables by their merge key, so
+    Staging tables are split into key ranges of about ``range_rows`` rows, of
+    which a load rewrites only those it touches.
+    ``staging_buckets`` instead buckets new staging tables by their merge key, so
     an upsert joins the table without shuffling it.  Use it for tables
     whose keys are well spread: a bucket is read by one task, so a key (or
     the NULL key parts) holding a large share of the rows makes one task
@@ -156,6 +161,7 @@ class Layout:
     schema: str = "sales"
     table_format: str = "parquet"
     staging_buckets: int | None = None
+    range_rows: int = 1_000_000
     extra: dict = field(default_factory=dict, compare=False)
 
     def __post_init__(self) -> None:
