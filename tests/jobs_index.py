@@ -8,6 +8,7 @@ MODULES = [
     "tidemark.jobs.staging",
     "tidemark.jobs.merging",
     "tidemark.jobs.history",
+    "tidemark.jobs.sales",
     "tidemark.jobs.quality",
     "tidemark.jobs.streams",
 ]

@@ -25,6 +25,9 @@ SALES_TABLES = [
     "person_credit_card", "store", "sales_territory", "special_offer", "special_offer_product", "currency_rate",
 ]
 
+# All tables that the source database has.
+SOURCE_TABLES = [*SALES_TABLES, "sales_person", "sales_person_quota_history", "sales_territory_history", "sales_reason"]
+
 
 @dataclass
 class JobContext:

@@ -13,6 +13,7 @@ from tidemark.jobs.context import (
     FIRST_RUN_TIME,
     OVERLAP_CUTOFF,
     RUN_TIME,
+    SOURCE_TABLES,
     JobContext,
     job_context,
 )
@@ -23,7 +24,8 @@ from tidemark.plans.report import RunReport
 from tidemark.plans.runlog import resume_cutoff
 from tidemark.plans.stage import prepare_batch, stage_landed, stage_table
 from tidemark.plans.sync import sync
-from tidemark.sources.views import SourceAsOf
+from tidemark.sources.files import FolderSource
+from tidemark.sources.views import ByDatabaseName, SourceAsOf
 
 
 def _upsert_over_raw_target(spark: SparkSession, source_dir: str, table: str, job: str) -> DataFrame:
@@ -133,6 +135,29 @@ def sync_source_to_staging(spark: SparkSession, source_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def sync_full_schema(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All source tables, asked for by the database's own names: a full load, then the default daily run.
+
+    Tables that are missing or fail don't stop the others; the run fails at its end and names them.
+    """
+    ctx = job_context(spark, source_dir, "sync_full_schema", tables=SOURCE_TABLES)
+    names = ByDatabaseName(ctx.source, ctx.pipeline)
+    tables = [t.source for t in ctx.pipeline.tables]
+    source = ByDatabaseName(FolderSource(spark, source_dir, files={names.name(t): t for t in tables}), ctx.pipeline)
+    first = "2025-01-01 00:00:00"
+    failures = {}
+    for visible, run_time, cutoff in ((SourceAsOf(source, first, inclusive=False), first, BACKFILL_CUTOFF), (source, RUN_TIME, None)):
+        extracted, staged = sync(visible, ctx.store, ctx.pipeline, run_time=run_time, cutoff=cutoff, dedupe=True, raise_on_failure=False)
+        failures |= {names.name(t): e for t, e in (extracted.failures | staged.failures).items()}
+    RunReport(failures=failures).raise_for_failures()
+    rows = [
+        (names.name(t.source), f"{t.stg_name}_stg", extracted.results[t.source].rows,
+         ctx.store.read(ctx.staging(t.source)).count() if ctx.store.exists(ctx.staging(t.source)) else 0)
+        for t in ctx.pipeline.tables
+    ]
+    return spark.createDataFrame(rows, "source_table string, staging_table string, raw_rows bigint, staged_rows bigint")
+
+
 def restart_after_outage(spark: SparkSession, source_dir: str) -> DataFrame:
     """A restart after a long stop resumes from the last successful run's stamp, not the look-back."""
     ctx = job_context(spark, source_dir, "restart_after_outage")

@@ -60,7 +60,8 @@ def extract_table(
 
     ``until_run_time`` also drops rows dated after the run time.
     ``mode`` is ``overwrite`` (raw holds the latest window only, with the
-    source's current columns) or ``append``.
+    source's current columns) or ``append``, where a run repeated with the same
+    stamp replaces its own rows and no others.
     """
     run = parse_instant(run_time)
     start = effective_cutoff(run, cutoff, lag_days)
@@ -78,7 +79,7 @@ def extract_table(
     if mode == "overwrite":
         store.overwrite(stamped, name)
     elif mode == "append":
-        store.append(stamped, name)
+        store.append_run(stamped, name, run)
     else:
         raise ValueError(f"unknown mode {mode!r}")
     seen = obs.get

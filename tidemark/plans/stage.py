@@ -160,7 +160,7 @@ def stage_table(
     batch = prepare_batch(raw, spec, pipeline, dedupe)
     if not store.exists(name):
         obs = Observation(f"stage_{spec.source}_{uuid.uuid4().hex[:8]}")
-        _create(store, name, spec, batch.observe(obs, F.count(F.lit(1)).alias(INSERTED)), raw, stats.rows)
+        create_staging(store, name, spec, batch.observe(obs, F.count(F.lit(1)).alias(INSERTED)), raw, stats.rows)
         changes = {KEPT: 0, UPDATED: 0, UNCHANGED: 0, INSERTED: int(obs.get.get(INSERTED, 0))}
         action = "created"
     else:
@@ -202,7 +202,7 @@ def stage_table(
     return _finish(store, spec, name, action, stats, changes, record, cutoff, run)
 
 
-def _create(store: TableStore, name: str, spec: TableSpec, batch: DataFrame, raw: DataFrame, rows: int) -> None:
+def create_staging(store: TableStore, name: str, spec: TableSpec, batch: DataFrame, raw: DataFrame, rows: int) -> None:
     """The staging table's first version: bucketed if the layout asks for it, else split by key ranges."""
     buckets = store.layout.staging_buckets
     if buckets or store.supports_merge:

@@ -15,15 +15,18 @@ class FolderSource:
 
     A table's schema is read from its files once per source object and
     reused, so repeated reads in one run skip Spark's footer-reading job.
+    ``files`` gives the file names of tables that are asked for by other names,
+    such as a database's own.
     """
 
     spark: SparkSession
     folder: str
     file_format: str = "parquet"
+    files: dict = field(default_factory=dict, compare=False)
     _schemas: dict = field(default_factory=dict, compare=False, repr=False)
 
     def path(self, table: str) -> str:
-        return f"{self.folder.rstrip('/')}/{check_identifier(table, 'table')}.{self.file_format}"
+        return f"{self.folder.rstrip('/')}/{check_identifier(self.files.get(table, table), 'table')}.{self.file_format}"
 
     def read(self, table: str) -> DataFrame:
         path = self.path(table)

@@ -31,6 +31,10 @@ from tidemark.sources.ranges import KEY_PROPERTY, LOAD_PROPERTY, RANGE_COLUMN, W
 from tidemark.spec import Layout
 
 
+# The stamp of the run that appended a row, in microseconds since 1970, for tables whose appends can be repeated.
+RUN_COLUMN = "append_run"
+
+
 def _quote(name: str) -> str:
     return ".".join(f"`{part}`" for part in name.split("."))
 
@@ -70,7 +74,7 @@ class TableStore:
         table = self.spark.table(name)
         if ranges is not None:
             table = table.where(F.col(RANGE_COLUMN).isin(ranges))
-        return table.drop(RANGE_COLUMN)
+        return table.drop(RANGE_COLUMN, RUN_COLUMN)
 
     def schema(self, name: str) -> StructType:
         return self.read(name).schema
@@ -230,6 +234,26 @@ class TableStore:
         rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {_quote(name)} PARTITION (`{RANGE_COLUMN}` = {key_range})").where("col_name = 'Location'")
         return rows.collect()[0]["data_type"]
 
+    def append_run(self, df: DataFrame, name: str, run_time: dt.datetime) -> None:
+        """Add one run's rows, matching columns by name; a repeated run replaces what it added before.
+
+        Each run is a part of the table with a location of its own, attached
+        only once it is written, so a failed attempt leaves nothing behind.
+        """
+        if self.exists(name):
+            if RUN_COLUMN not in self.spark.table(name).columns:
+                raise RuntimeError(f"{name} does not keep its runs apart; append to a table of its own")
+            target = self.schema(name)
+            self._require_names(target, df.schema, name)
+            df = df.select(*[f"`{f.name}`" for f in target.fields])
+        self.replace_part(df, name, RUN_COLUMN, (run_time - dt.datetime(1970, 1, 1)) // dt.timedelta(microseconds=1))
+
+    def add_columns(self, name: str, columns: dict[str, str]) -> None:
+        """Add columns (name to type) after the present ones; rows already there have NULL in them, and no file is rewritten."""
+        if columns:
+            listed = ", ".join(f"`{column}` {kind}" for column, kind in columns.items())
+            self.spark.sql(f"ALTER TABLE {_quote(name)} ADD COLUMNS ({listed})")
+
     def bucket_spec(self, name: str) -> tuple[int, list[str]] | None:
         """The table's bucket count and columns, or None when it is not bucketed."""
         info = {r["col_name"]: r["data_type"] for r in self.spark.sql(f"DESCRIBE TABLE EXTENDED {_quote(name)}").collect()}

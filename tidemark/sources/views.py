@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.timecols import time_literal
+from tidemark.spec import PipelineSpec
 
 
 @dataclass(frozen=True)
@@ -39,3 +40,17 @@ class TransformedSource:
 
     def read(self, table: str) -> DataFrame:
         return self.transform(table, self.source.read(table))
+
+
+@dataclass(frozen=True)
+class ByDatabaseName:
+    """Any source, asked for a pipeline's tables by schema and name as the database knows them."""
+
+    source: object
+    pipeline: PipelineSpec
+
+    def name(self, table: str) -> str:
+        return f"{self.pipeline.schema}.{self.pipeline.database_names()[table]}"
+
+    def read(self, table: str) -> DataFrame:
+        return self.source.read(self.name(table))
