@@ -39,9 +39,12 @@ _FOLD = np.uint64(0xD6E8FEB86659FD93)
 _SHINGLE_SLICE = 5 << 20
 # Frequency classes of n-grams are kept in a table of this many bytes, whatever the input's size.
 _CLASS_SLOTS = 1 << 22
-# An n-gram counts as common from this many repeats inside slices; it decides the order only.
-_COMMON = 16
+# Bits in which a task remembers the n-grams it has met.
+_SEEN_BITS = 1 << 27
+# An n-gram counts as common from this many repeats inside tasks; it decides the order only.
+_COMMON = 3
 _WANTED_BITS = 1 << 24
+_SALTS = 16
 # Each mask orders the set hashes differently, and the first set of a column in each order leads it.
 _LEADER_MASKS = [int(x) for x in np.random.default_rng(11).integers(-(1 << 63), (1 << 63) - 1, 16)]
 
@@ -87,25 +90,44 @@ def _set_hash(values: np.ndarray, begin: np.ndarray) -> np.ndarray:
     return mix(_summed(mix(values + np.uint64(77)), begin) ^ np.diff(begin).astype(np.uint64)).view(np.int64)
 
 
+class _Seen:
+    """Which n-grams a task has met, within a fixed number of bits; a few new ones pass for met."""
+
+    def __init__(self):
+        self.bits = np.zeros(_SEEN_BITS // 8, np.uint8)
+
+    def add(self, values: np.ndarray) -> np.ndarray:
+        """Add different n-grams and say which were there before."""
+        known = np.ones(len(values), bool)
+        for shift in (np.uint64(8), np.uint64(36)):
+            place = (values >> shift) % np.uint64(_SEEN_BITS)
+            byte, bit = (place >> np.uint64(3)).astype(np.int64), np.uint8(1) << (place & np.uint64(7)).astype(np.uint8)
+            known &= self.bits[byte] & bit > 0
+            np.bitwise_or.at(self.bits, byte, bit)
+        return known
+
+
 def _survey(documents: DataFrame, size: int) -> DataFrame:
-    """Per document its set's size and hash; and, without a document, the n-grams repeated within a slice."""
+    """Per document its set's size and hash; and, without a document, the n-grams repeated within a task."""
 
-    def run(batch):
-        values, begin = shingle_sets(batch.column("text"), size)
-        ordered = np.sort(values)
-        edge = np.flatnonzero(np.concatenate(([True], ordered[1:] != ordered[:-1]))) if len(ordered) else np.zeros(0, int)
-        times = np.diff(np.append(edge, len(ordered)))
-        repeated = times > 1
-        extra = int(repeated.sum())
-        return pa.record_batch(
-            {
-                "doc_id": pa.concat_arrays([batch.column("doc_id").cast(pa.int64()), pa.nulls(extra, pa.int64())]),
-                "n": pa.array(np.concatenate((np.diff(begin), times[repeated])).astype(np.int64)),
-                "hash": pa.array(np.concatenate((_set_hash(values, begin), ordered[edge][repeated].view(np.int64)))),
-            }
-        )
-
-    return map_slices(documents, run, "doc_id long, n long, hash long", most=_SHINGLE_SLICE)
+    def run(batches):
+        seen = _Seen()
+        for batch in (part for whole in batches for part in text_slices(whole, most=_SHINGLE_SLICE)):
+            values, begin = shingle_sets(batch.column("text"), size)
+            ordered = np.sort(values)
+            edge = np.flatnonzero(np.concatenate(([True], ordered[1:] != ordered[:-1]))) if len(ordered) else np.zeros(0, int)
+            different = ordered[edge]
+            repeats = np.diff(np.append(edge, len(ordered))) - 1 + seen.add(different)
+            repeated = repeats > 0
+            yield pa.record_batch(
+                {
+                    "doc_id": pa.concat_arrays([batch.column("doc_id").cast(pa.int64()), pa.nulls(int(repeated.sum()), pa.int64())]),
+                    "n": pa.array(np.concatenate((np.diff(begin), repeats[repeated])).astype(np.int64)),
+                    "hash": pa.array(np.concatenate((_set_hash(values, begin), different[repeated].view(np.int64)))),
+                }
+            )
+
+    return documents.mapInArrow(run, "doc_id long, n long, hash long")
 
 
 def _common_classes(survey: DataFrame) -> np.ndarray:
@@ -253,10 +275,26 @@ def ngram_components(documents: DataFrame, size: int = 5, percent: int = 75) ->
     rest = written(rest.join(compared, ["a", "b"], "left_anti"), "remaining-pairs")
     joined = components(links.union(_linked(rest, _sets_of(documents, rest, first_ids, size), percent)))
 
-    grouped = found.join(joined.withColumnRenamed("node", "hash"), "hash", "left")
-    grouped = grouped.select("doc_id", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.coalesce("component", "hash")).alias("class"))
-    smallest = grouped.where("class is not null").groupBy("class").agg(F.min("doc_id").alias("component_id"))
-    return grouped.join(smallest, "class", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    return _named_groups(found, joined)
+
+
+def _spread(rows: DataFrame, table: DataFrame, key: str, by: str, how: str = "inner") -> DataFrame:
+    """A join with a table of unique keys that gives the rows of a frequent key to several tasks."""
+    rows = rows.withColumn("salt", F.pmod(F.hash(by), F.lit(_SALTS)))
+    return rows.join(table.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1)))), [key, "salt"], how).drop("salt")
+
+
+def _named_groups(found: DataFrame, joined: DataFrame) -> DataFrame:
+    """Each document with the smallest id among its set's copies and the sets linked to it."""
+    sets = found.where("n > 0").groupBy(F.col("hash").alias("node")).agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
+    linked = sets.join(joined, "node", "left").where("component is not null or copies > 1").withColumn("component", F.coalesce("component", "node"))
+    linked = written(linked.select("node", "component", "first_id"), "linked-sets")
+    smallest = linked.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    named = _spread(linked.select("node", "component"), smallest, "component", "node").select(F.col("node").alias("hash"), "component_id")
+    documents = found.select("doc_id", F.col("n").alias("n_shingles"), "hash")
+    grouped = _spread(documents.where("n_shingles > 0"), named, "hash", "doc_id", "left")
+    columns = ["doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")]
+    return grouped.select(*columns).union(documents.where("n_shingles = 0").select("doc_id", "n_shingles", "doc_id"))
 
 
 def _sets_of(documents: DataFrame, pairs: DataFrame, first_ids: DataFrame, size: int) -> DataFrame:
