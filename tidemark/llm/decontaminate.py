@@ -18,6 +18,9 @@ from tidemark.llm.words import Words, map_slices, mix
 
 WINDOW = 8
 _LEAST_LITERALS = 4
+# Items of fewer words are ordinary phrases; they count only as a sentence or line of their own.
+_LEAST_WORDS = 4
+_SENTENCE_ENDS = np.isin(np.arange(256), list(b"\n.!?"))
 # Measurement units that may follow a number.
 UNITS = ["mm", "cm", "m", "km", "mg", "g", "kg", "t", "ml", "l", "s", "min", "h", "km/h", "mph", "in", "ft", "mi", "lb", "oz", "usd", "eur", "percent", "dollars", "euros", "cents",
          "meters", "metres", "miles", "feet", "inches", "grams", "kilograms", "pounds", "liters", "litres", "hours", "minutes", "seconds", "days", "weeks", "years"]
@@ -49,6 +52,15 @@ def templates(texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray, np.ndarra
     return words, codes, np.where(codes < 4, hashes, np.uint64(0)), alone
 
 
+def _sentence_edges(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Which words begin, and which end, a sentence, line or text."""
+    ends = np.concatenate(([0], np.cumsum(_SENTENCE_ENDS[words.raw])))
+    begins = np.ones(len(words.start) + 1, bool)
+    begins[1:-1] = ends[words.start[1:]] > ends[words.end[:-1]] if len(words.start) else True
+    begins[words.first] = True
+    return begins[:-1], begins[1:]
+
+
 def _windows(texts: pa.Array, short: list[int] | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Per window of a text: text number, position, hash and slot values.
 
@@ -59,6 +71,7 @@ def _windows(texts: pa.Array, short: list[int] | None = None) -> tuple[np.ndarra
     words, codes, slots, alone = templates(texts)
     literals = np.concatenate(([0], np.cumsum(codes >= 4)))
     real = words.hashes | np.uint64(4)
+    begins, ends = _sentence_edges(words)
     found = []
     for size in [*(range(1, WINDOW) if short is None else short), WINDOW]:
         counts = np.maximum(words.counts - size + 1, 0)
@@ -67,6 +80,9 @@ def _windows(texts: pa.Array, short: list[int] | None = None) -> tuple[np.ndarra
         text = np.repeat(np.arange(len(counts)), counts)
         place = np.arange(len(text)) - np.repeat(np.cumsum(counts) - counts, counts)
         start = words.first[text] + place
+        if size < _LEAST_WORDS:
+            alone_there = begins[start] & ends[start + size - 1]
+            text, place, start = text[alone_there], place[alone_there], start[alone_there]
         # What stands before a short item in a document must not change its first word's code.
         first = (alone if size < WINDOW else codes)[start]
         exact = literals[start + size] - literals[start + 1] + (first >= 4) < _LEAST_LITERALS
@@ -117,7 +133,8 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, least_share: float =
     ``share`` is the part of the item's windows found along the best
     alignment, at least ``least_share``; ``same_values`` tells a copy from a
     question with changed numbers, names or units.  Null and empty texts hold
-    nothing.  Items of fewer than eight words are found as a whole.
+    nothing.  Items of fewer than eight words are found as a whole, those of
+    fewer than four only where they stand as a sentence or line of their own.
     Rows that repeat a document or an item give one row per pair of ids.
     """
     questions = _window_rows(benchmark, "item_id").dropDuplicates(["item_id", "place", "window"])

@@ -144,8 +144,9 @@ class Network:
             slopes[t] = both
             found["recurrent"] += states[t].T @ both
             later = (later * (1 - gates[t]) + both @ self.values["recurrent"].T) * carries[t]
-        met = (given.ravel()[None, :] == np.arange(CLASSES)[:, None]).astype(np.float32)
-        found["inputs"] += met @ slopes.reshape(-1, 2 * _HIDDEN)
+        order = np.argsort(given, axis=None, kind="stable")
+        classes, begin = np.unique(given.ravel()[order], return_index=True)
+        found["inputs"][classes] = np.add.reduceat(slopes.reshape(-1, 2 * _HIDDEN)[order], begin)
         return state, found
 
 
@@ -191,7 +192,10 @@ def _in_lanes(classes: np.ndarray, start: np.ndarray):
 
 
 def train(documents: DataFrame, vocabulary: Vocabulary, rounds: int = 2, rate: float = 0.02) -> Network:
-    """Average the networks that the partitions train, each on all of its documents."""
+    """Average the networks that the partitions train side by side, each on all of its documents.
+
+    The weights are averaged by Spark, so the driver gets one row per weight however many partitions there are.
+    """
     network = Network.fresh(vocabulary.mass)
     context = documents.sparkSession.sparkContext
     carried = context.broadcast(vocabulary)
@@ -214,15 +218,14 @@ def train(documents: DataFrame, vocabulary: Vocabulary, rounds: int = 2, rate: f
                         own.values[k] -= rate * weight * np.clip(slope / np.sqrt(squares[k] + 1e-10), -3, 3)
                 seen += len(tokens)
             if seen:
-                yield pa.record_batch([pa.array([seen]), *[pa.array([own.values[k].astype(np.float32).tobytes()]) for k in names]], names=["seen", *names])
-
-        total, sums = 0, {k: np.zeros(v.shape) for k, v in current.items()}
-        for row in documents.select("text").mapInArrow(run, ", ".join(["seen long", *[f"{k} binary" for k in names]])).toLocalIterator():
-            total += row["seen"]
-            for k in names:
-                sums[k] += row["seen"] * np.frombuffer(row[k], np.float32).reshape(sums[k].shape)
-        if total:
-            network = Network({k: (v / total).astype(np.float32) for k, v in sums.items()})
+                weights = np.concatenate([own.values[k].ravel() for k in names]).astype(np.float64)
+                yield pa.record_batch({"place": pa.array(np.arange(len(weights))), "total": pa.array(weights * seen), "seen": pa.array(np.full(len(weights), seen))})
+
+        trained = documents.select("text").mapInArrow(run, "place long, total double, seen long")
+        means = trained.groupBy("place").agg((F.sum("total") / F.sum("seen")).alias("mean")).orderBy("place").toArrow().column("mean").to_numpy()
+        if len(means):
+            ends = np.cumsum([current[k].size for k in names])
+            network = Network({k: part.reshape(current[k].shape).astype(np.float32) for k, part in zip(names, np.split(means, ends[:-1]))})
         rate /= 2
     return network
 

@@ -46,7 +46,8 @@ _COMMON = 3
 _WANTED_BITS = 1 << 24
 _SALTS = 16
 # Each mask orders the set hashes differently, and the first set of a column in each order leads it.
-_LEADER_MASKS = [int(x) for x in np.random.default_rng(11).integers(-(1 << 63), (1 << 63) - 1, 16)]
+_MASKS = [int(x) for x in np.random.default_rng(11).integers(-(1 << 63), (1 << 63) - 1, 80)]
+_LEADER_MASKS, _CROWD_MASKS = _MASKS[:16], _MASKS[16:]
 
 
 def _windows(hashes: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
@@ -182,10 +183,10 @@ def _prefixes(documents: DataFrame, size: int, percent: int, common) -> DataFram
     return documents.mapInArrow(run, "gram long, level byte, node long, n int, place int")
 
 
-def _leaders(group=None):
+def _leaders(group=None, masks=_LEADER_MASKS):
     """The first nodes of a column in each of the fixed orders."""
-    smallest = [F.min(F.col("node").bitwiseXOR(F.lit(mask))) for mask in _LEADER_MASKS]
-    return F.array_distinct(F.array(*[(x.over(group) if group else x).bitwiseXOR(F.lit(mask)) for x, mask in zip(smallest, _LEADER_MASKS)]))
+    smallest = [F.min(F.col("node").bitwiseXOR(F.lit(mask))) for mask in masks]
+    return F.array_distinct(F.array(*[(x.over(group) if group else x).bitwiseXOR(F.lit(mask)) for x, mask in zip(smallest, masks)]))
 
 
 def _promising(pairs: DataFrame, percent: int) -> DataFrame:
@@ -256,12 +257,15 @@ def ngram_components(documents: DataFrame, size: int = 5, percent: int = 75) ->
 
     joined = components(links)
     shared = shared.select("gram", "node", "n", "place")
-    placed = written(shared.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node")), "placed-shingles")
-    held = placed.groupBy("gram", "component").agg(F.count("*").alias("held"))
-    main = held.groupBy("gram").agg(F.max(F.struct("held", "component")).alias("main"), F.count("*").alias("parts"))
-    main = main.where("parts > 1").select("gram", F.col("main.component").alias("main"))
-    aside = placed.join(main, "gram").where("component != main").select(
-        "gram", "main", F.col("node").alias("other"), F.col("n").alias("other_n"), F.col("place").alias("other_place"), F.col("component").alias("other_component"))
+    placed, main, aside = _divided(shared, joined)
+    # Sets that no leader joined to a crowd are tried with more of its members before they meet all of them.
+    crowds = placed.join(main.where(f"held > {len(_CROWD_MASKS)}"), "gram").where("component = main")
+    crowds = crowds.groupBy("gram").agg(_leaders(masks=_CROWD_MASKS).alias("leaders"))
+    late = written(aside.join(crowds, "gram").select(F.col("other").alias("a"), F.explode("leaders").alias("b")).distinct(), "crowd-pairs")
+    if not late.isEmpty():
+        links = links.union(_linked(late, _sets_of(documents, late, first_ids, size), percent))
+        joined = components(links)
+        placed, main, aside = _divided(shared, joined)
     # All overlap of two sets lies from their first shared column on, so at that column enough of both must be left.
     left = F.least(F.col("n") - F.col("place"), F.col("other_n") - F.col("other_place")).cast("long")
     fits = left * (100 + percent) >= (F.col("n") + F.col("other_n")).cast("long") * percent
@@ -297,6 +301,17 @@ def _named_groups(found: DataFrame, joined: DataFrame) -> DataFrame:
     return grouped.select(*columns).union(documents.where("n_shingles = 0").select("doc_id", "n_shingles", "doc_id"))
 
 
+def _divided(shared: DataFrame, joined: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The prefix columns with their sets' components; where several meet, the largest one, and the rows of the others."""
+    placed = written(shared.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node")), "placed-shingles")
+    held = placed.groupBy("gram", "component").agg(F.count("*").alias("held"))
+    main = held.groupBy("gram").agg(F.max(F.struct("held", "component")).alias("main"), F.count("*").alias("parts"))
+    main = main.where("parts > 1").select("gram", F.col("main.component").alias("main"), "main.held")
+    aside = placed.join(main.drop("held"), "gram").where("component != main").select(
+        "gram", "main", F.col("node").alias("other"), F.col("n").alias("other_n"), F.col("place").alias("other_place"), F.col("component").alias("other_component"))
+    return placed, main, aside
+
+
 def _sets_of(documents: DataFrame, pairs: DataFrame, first_ids: DataFrame, size: int) -> DataFrame:
     """(node, grams): the whole set of each node in the pairs, and of a few others.
 

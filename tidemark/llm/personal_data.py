@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import string
 from collections import defaultdict
 from functools import lru_cache
 from importlib import resources
@@ -23,13 +24,15 @@ from pyspark.sql import functions as F
 from tidemark.llm.words import Words, map_slices
 
 KINDS = ["email", "ip", "card", "phone", "secret"]
+# Addresses are matched from their first digit only, so long rows of digits are read once.
 PATTERNS = {
-    "email": re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"),
-    "ip": re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
+    "ip": re.compile(r"(?<![0-9])[0-9]++(\.[0-9]++)(\.[0-9]++)(\.[0-9]++)"),
     "card": re.compile(r"[0-9]([\x20-]?[0-9])+"),
     "phone": re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
 }
 TAGS = ["O"] + [f"{place}-{kind}" for kind in KINDS for place in ("B", "I")]
+_MAIL_NAME = string.ascii_letters + string.digits + "._%+-"
+_MAIL_DOMAIN = re.compile(r"@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 _DIGIT = re.compile(r"[0-9]")
 _EDGES = "\"'()[]{}<>,;:!?."
 
@@ -43,16 +46,30 @@ def passes_luhn(digits: str) -> bool:
 def _valid(kind: str, value: str) -> bool:
     if kind == "ip":
         return all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in value.split("."))
-    digits = "".join(_DIGIT.findall(value)) if kind != "email" else ""
-    return kind == "email" or (kind == "card" and 16 <= len(digits) <= 19 and passes_luhn(digits)) or (kind == "phone" and 8 <= len(digits) <= 15)
+    digits = "".join(_DIGIT.findall(value))
+    return (kind == "card" and 16 <= len(digits) <= 19 and passes_luhn(digits)) or (kind == "phone" and 8 <= len(digits) <= 15)
+
+
+def mail_addresses(text: str) -> list[tuple[int, int]]:
+    """Names, ``@`` and domains of at least two parts; each name is looked for backwards from its ``@``."""
+    found, free, at = [], 0, text.find("@")
+    while at >= 0:
+        domain, name = _MAIL_DOMAIN.match(text, at), text[free:at]
+        length = len(name) - len(name.rstrip(_MAIL_NAME))
+        free = at + 1
+        if domain and length:
+            found.append((at - length, domain.end()))
+            free = domain.end()
+        at = text.find("@", free)
+    return found
 
 
 def regular_spans(text: str) -> list[tuple[str, int, int]]:
     """Spans (kind, start, end) of the fixed forms, by kind and then by start."""
-    has = {"email": "@" in text, "phone": "+" in text}
-    if not any(has.values()) and not _DIGIT.search(text):
-        return []
-    return [(kind, m.start(), m.end()) for kind, pattern in PATTERNS.items() if has.get(kind, True) for m in pattern.finditer(text) if _valid(kind, m[0])]
+    mails = [("email", start, end) for start, end in mail_addresses(text)]
+    if not _DIGIT.search(text):
+        return mails
+    return mails + [(kind, m.start(), m.end()) for kind, pattern in PATTERNS.items() for m in pattern.finditer(text) if _valid(kind, m[0])]
 
 
 @lru_cache(1 << 16)

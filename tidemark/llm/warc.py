@@ -21,11 +21,12 @@ from tidemark.llm.words import map_slices
 
 RESPONSE = ["record_id", "target_uri", "date", "http_headers", "payload"]
 _SCHEMA = "record_id string, warc_type string, refers_to string, target_uri string, date string, content_type string, source_digest string, block_digest string, headers string, block string"
-_HIDDEN = re.compile(r"<!--.*?-->|<(script|style|head|noscript|template)\b.*?</\1\s*>", re.S | re.I)
+_HIDING = re.compile(r"<!--|<(script|style|head|noscript|template)\b", re.I)
+_ENDS = {"": re.compile("-->")} | {tag: re.compile(rf"</{tag}\s*>", re.I) for tag in ("script", "style", "head", "noscript", "template")}
 _BREAK = re.compile(r"</?(?:p|div|br|li|ul|ol|h[1-6]|tr|table|section|article|header|footer|nav|pre|blockquote|td|th)\b[^>]*>", re.I)
 _TAG = re.compile(r"<[/!?a-zA-Z][^>]*>")
 _BLANKS = re.compile(r"[ \t\r\f\v\xa0]+")
-_TITLE = re.compile(r"<title\b[^>]*>(.*?)</title", re.S | re.I)
+_TITLE, _TITLE_END = re.compile(r"<title\b[^>]*>", re.I), re.compile("</title", re.I)
 
 
 def digest(block: bytes) -> str:
@@ -33,9 +34,35 @@ def digest(block: bytes) -> str:
     return "sha1:" + base64.b32encode(hashlib.sha1(block).digest()).decode()
 
 
+def _without_hidden(page: str) -> str:
+    """The page without comments, scripts and the like; what has no end stays, and its end is looked for only once."""
+    kept, done, at, endless = [], 0, 0, set()
+    while begin := _HIDING.search(page, at):
+        tag, at = (begin[1] or "").lower(), begin.end()
+        end = None if tag in endless else _ENDS[tag].search(page, at)
+        if end is None:
+            endless.add(tag)
+        else:
+            kept += [page[done : begin.start()], " "]
+            done = at = end.end()
+    return "".join([*kept, page[done:]])
+
+
+def _tags_replaced(tag: re.Pattern, by: str, page: str) -> str:
+    """Replace tags; after the last ``>`` there is none to look for."""
+    last = page.rfind(">") + 1
+    return tag.sub(by, page[:last]) + page[last:]
+
+
+def page_title(page: str) -> str | None:
+    begin = _TITLE.search(page, 0, page.rfind(">") + 1)
+    end = begin and _TITLE_END.search(page, begin.end())
+    return " ".join(html.unescape(page[begin.end() : end.start()]).split()) if end else None
+
+
 def plain_text(page: str) -> str:
     """The visible text, one line per block element."""
-    page = html.unescape(_TAG.sub("", _BREAK.sub("\n", _HIDDEN.sub(" ", page))))
+    page = html.unescape(_tags_replaced(_TAG, "", _tags_replaced(_BREAK, "\n", _without_hidden(page))))
     return "\n".join(line for x in _BLANKS.sub(" ", page).split("\n") if (line := x.strip()))
 
 
@@ -64,8 +91,7 @@ def derive_records(responses: DataFrame) -> DataFrame:
         for source in batch.to_pylist():
             page = source["payload"] or ""
             kept = digest(page.encode("utf-8", "replace"))
-            title = _TITLE.search(page)
-            fields = [("sourceURI", source["target_uri"]), ("sourcePayloadDigest", kept), ("sourceLength", len(page.encode("utf-8", "replace"))), ("title", " ".join(html.unescape(title[1]).split()) if title else None)]
+            fields = [("sourceURI", source["target_uri"]), ("sourcePayloadDigest", kept), ("sourceLength", len(page.encode("utf-8", "replace"))), ("title", page_title(page))]
             fields += [("sourceHeader", x.strip()) for x in (source["http_headers"] or "").splitlines() if x.strip()]
             found.append(_record("metadata", source, "".join(f"{k}: {v}\r\n" for k, v in fields if v is not None), "application/warc-fields", kept))
             found.append(_record("conversion", source, plain_text(page), "text/plain", kept))
