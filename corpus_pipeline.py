@@ -2,14 +2,18 @@
 
 Every stage takes (spark, docs, folder) and works on all documents the one
 before it kept.  Rows with a null ``doc_id`` pass the filters, which cannot
-name them, and are left out of the shards.
+name them, and are left out of the shards.  Rows that repeat a ``doc_id`` are
+one document, so they stay or go together.  Columns of the documents may have
+any names, and pass the filters unchanged.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark.llm.decontaminate import find_leaks
 from tidemark.llm.jobs import CORPUS_WEIGHTS, with_corpus_tree
@@ -20,10 +24,17 @@ from tidemark.llm.toxicity import lexicon_from_labels, score_toxicity
 from tidemark.workspace import new_run_folder
 
 
+def _with_own_columns(docs: DataFrame, needed: list[str], work: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows that ``work`` keeps, with their own columns; it sees those it needs, and the others under names it doesn't use."""
+    names = {c: c if c in needed else f"own_column_{i}" for i, c in enumerate(docs.columns)}
+    kept = work(docs.select(*[F.col(f"`{c}`").alias(name) for c, name in names.items()]))
+    return kept.select(*[F.col(name).alias(c) for c, name in names.items()])
+
+
 def without_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop the documents that the learned lexicon finds toxic."""
     lexicon = lexicon_from_labels(docs, spark.read.parquet(f"{folder}/labels.parquet"))
-    return score_toxicity(docs, lexicon).where("predicted = 0").select(*docs.columns)
+    return _with_own_columns(docs, ["doc_id", "text"], lambda rows: score_toxicity(rows, lexicon).where("predicted = 0"))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -40,7 +51,7 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def mixed_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Take documents until each source has its share of the budget, none twice."""
-    return mix_sources(with_corpus_tree(docs), CORPUS_WEIGHTS, budget_share=0.9).select(*docs.columns)
+    return _with_own_columns(docs, ["doc_id", "text", "lang", "source"], lambda rows: mix_sources(with_corpus_tree(rows), CORPUS_WEIGHTS, budget_share=0.9))
 
 
 def into_token_shards(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
