@@ -36,7 +36,7 @@ from tidemark.llm.shared import written
 from tidemark.llm.words import Words, map_slices, mix, text_slices
 
 _FOLD = np.uint64(0xD6E8FEB86659FD93)
-_SHINGLE_SLICE = 5 << 20
+_SHINGLE_SLICE = 3 << 20
 # Frequency classes of n-grams are kept in a table of this many bytes, whatever the input's size.
 _CLASS_SLOTS = 1 << 22
 # Bits in which a task remembers the n-grams it has met.
