@@ -102,5 +102,5 @@ def test_volume_spike_is_flagged_and_steady_days_are_not(spark):
     days = [("t", start + dt.timedelta(days=i), 100 + (i % 5), 90) for i in range(40)]
     days[30] = ("t", start + dt.timedelta(days=30), 5000, 4000)
     vol = spark.createDataFrame(days, "table_name string, change_date date, rows bigint, keys bigint")
-    flagged = {r["change_date"] for r in volume_anomalies(vol).collect() if r["is_anomaly"]}
+    flagged = {r["change_date"] for r in volume_anomalies(vol, start + dt.timedelta(days=39)).collect() if r["is_anomaly"]}
     assert flagged == {start + dt.timedelta(days=30)}

@@ -62,6 +62,18 @@ def test_a_missing_day_is_flagged_and_no_flag_is_null(spark):
     days = [dt.date(2024, 1, 1) + dt.timedelta(days=i) for i in range(90)]
     rows = [("t", day, 100 + i % 7, 100) for i, day in enumerate(days) if i != 40]
     quiet = [("q", days[0], 5, 5), ("q", days[80], 5, 5)]
-    found = volume_anomalies(spark.createDataFrame(rows + quiet, "table_name string, change_date date, rows long, changed_keys long")).collect()
+    found = volume_anomalies(spark.createDataFrame(rows + quiet, "table_name string, change_date date, rows long, changed_keys long"), days[-1]).collect()
     assert all(r["is_anomaly"] is not None for r in found)
     assert [r["change_date"] for r in found if r["table_name"] == "t" and r["is_anomaly"]] == [days[40]]
+
+
+def test_a_table_that_stops_is_flagged_within_days_and_future_rows_are_not_judged(spark):
+    days = [dt.date(2024, 1, 1) + dt.timedelta(days=i) for i in range(80)]
+    few = [("few", day, 1 + i % 9, 1) for i, day in enumerate(days[:60])]
+    weekly = [("weekly", day, 50, 1) for day in days[:60:7]]
+    future = [("few", dt.date(2031, 3, 5), 1, 1)]
+    found = volume_anomalies(spark.createDataFrame(few + weekly + future, "table_name string, change_date date, rows long, keys long"), days[-1]).collect()
+    assert max(r["change_date"] for r in found) == days[-1]
+    flagged = {name: [r["change_date"] for r in found if r["table_name"] == name and r["is_anomaly"]] for name in ("few", "weekly")}
+    assert flagged["few"][0] <= days[62] and flagged["few"][-1] == days[-1] and len(flagged["few"]) >= 18
+    assert not [day for day in flagged["weekly"] if day < days[60]]

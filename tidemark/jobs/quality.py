@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import date, timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -94,6 +95,7 @@ def approx_heavy_keys(spark: SparkSession, source_dir: str, min_share: float = 0
     return _union(parts).withColumnRenamed("ProductID", "product_id")
 
 
-def change_volume_anomaly(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Days whose change volume departs from the trailing four weeks of the same table."""
-    return profiling.volume_anomalies(daily_change_volume(spark, source_dir))
+def change_volume_anomaly(spark: SparkSession, source_dir: str, run_time: str = RUN_TIME) -> DataFrame:
+    """Days whose change volume departs from the trailing four weeks of the same table, up to the last whole day before the run."""
+    yesterday = date.fromisoformat(run_time[:10]) - timedelta(days=1)
+    return profiling.volume_anomalies(daily_change_volume(spark, source_dir), yesterday)

@@ -153,42 +153,54 @@ def heavy_values(df: DataFrame, col: str, total_rows: int, min_share: float, tab
     )
 
 
-def volume_anomalies(volume: DataFrame, history_days: int = 28, min_history: int = 7, threshold: float = 4.0) -> DataFrame:
+def volume_anomalies(volume: DataFrame, through, history_days: int = 28, min_history: int = 7, threshold: float = 4.0, year: int = 364) -> DataFrame:
     """Days whose change volume departs from what the preceding days predict.
 
-    The model per table is a trailing window of ``history_days`` calendar
-    days before each day, and every day between a table's first and last change
-    gets a row, so a missing day shows as one with zero rows: the mean
-    and standard deviation of log(1 + rows).  A day is flagged when its
-    robust score exceeds ``threshold`` and at least ``min_history`` days
-    of history exist.  The window is per table, over days, so its size is
-    bounded by the calendar, not by the row count.
+    Every calendar day from a table's first change up to ``through`` (the last
+    day to judge, a date) gets a row, so a table that stops keeps being judged;
+    later days, such as those of rows dated in the future, get none.
+
+    A day's ``score`` is the distance of log(1 + rows) from its mean over the
+    ``history_days`` days before, in standard deviations.  Quiet days, those
+    without a row, are also judged together with the quiet days just before
+    them (``quiet_days`` counts them): from how often the table was quiet in
+    the ``year`` days up to its last change follows how likely so many in a
+    row are, and that likelihood as standard deviations is the score if it is
+    further out.  So a table of few changes a day that stops is flagged after
+    some days, and stays flagged, while one that rarely changes may rest.
+    Nothing is flagged, and no silence judged, on less than ``min_history``
+    days.
+
+    The windows run over a table's days, so their size is bounded by the
+    calendar, not by the row count.
     """
-    range_ = volume.groupBy("table_name").agg(F.min("change_date").alias("first"), F.max("change_date").alias("last"))
-    calendar = range_.select("table_name", F.explode(F.sequence("first", "last")).alias("change_date"))
-    volume = calendar.join(volume, ["table_name", "change_date"], "left").withColumn("rows", F.coalesce("rows", F.lit(0).cast("long")))
-    v = volume.withColumn("__y", F.log1p(F.col("rows").cast("double"))).withColumn(
-        "__day", F.datediff(F.col("change_date"), F.lit("1970-01-01")).cast("long")
+    last = F.lit(through).cast("date")
+    volume = volume.where(F.col("change_date") <= last)
+    first = volume.groupBy("table_name").agg(F.min("change_date").alias("first"))
+    calendar = first.select("table_name", F.explode(F.sequence("first", last)).alias("change_date"))
+    rows = F.coalesce("rows", F.lit(0).cast("long"))
+    days = calendar.join(volume, ["table_name", "change_date"], "left").select(
+        "table_name", "change_date", rows.alias("rows"), F.log1p(rows.cast("double")).alias("y"), F.unix_date("change_date").cast("long").alias("day")
     )
-    w = Window.partitionBy("table_name").orderBy("__day").rangeBetween(-history_days, -1)
-    n_hist = F.count(F.lit(1)).over(w)
-    s1 = F.coalesce(F.sum("__y").over(w), F.lit(0.0))
-    s2 = F.coalesce(F.sum(F.col("__y") * F.col("__y")).over(w), F.lit(0.0))
-    first_day = F.min("__day").over(Window.partitionBy("table_name"))
-    span = F.least(F.lit(history_days), F.col("__day") - first_day)
-    scored = v.select(
-        "table_name", "change_date", "rows", "__y", n_hist.alias("__n"), s1.alias("__s1"), s2.alias("__s2"), span.alias("__span")
-    )
-    mean = F.when(F.col("__span") > 0, F.col("__s1") / F.col("__span"))
-    var = F.when(F.col("__span") > 0, F.col("__s2") / F.col("__span") - mean * mean)
-    sd = F.sqrt(F.greatest(var, F.lit(0.0)))
-    score = (F.col("__y") - mean) / F.greatest(sd, F.lit(0.25))
-    expected = F.expm1(mean)
-    return scored.select(
+    by_day = Window.partitionBy("table_name").orderBy("day")
+    before, past_year, so_far = by_day.rangeBetween(-history_days, -1), by_day.rangeBetween(1 - year, 0), by_day.rowsBetween(Window.unboundedPreceding, 0)
+    busy = F.col("rows") > 0
+    # Counted with half a quiet day more, so that a table never quiet so far has a chance to be.
+    known = F.count(F.lit(1)).over(past_year)
+    quiet_share = F.when(known >= min_history, (F.count_if(~busy).over(past_year) + 0.5) / (known + 1)).otherwise(1.0)
+    judged = days.select(
+        "*", F.count(F.lit(1)).over(before).alias("history"), F.avg("y").over(before).alias("mean"), F.stddev_pop("y").over(before).alias("spread"),
+        quiet_share.alias("quiet_share"), F.max(F.when(busy, F.col("day"))).over(so_far).alias("last_busy"),
+    ).withColumns({"quiet_days": F.col("day") - F.col("last_busy"), "quiet_share": F.last(F.when(busy, F.col("quiet_share")), True).over(so_far)})
+    departure = (F.col("y") - F.col("mean")) / F.greatest("spread", F.lit(0.25))
+    silence = -F.sqrt(-2 * F.col("quiet_days") * F.ln("quiet_share"))
+    score = F.when(busy, departure).otherwise(F.least(departure, silence))
+    return judged.select(
         "table_name",
         "change_date",
         "rows",
-        F.round(expected, 2).alias("expected_rows"),
+        F.round(F.expm1("mean"), 2).alias("expected_rows"),
+        "quiet_days",
         F.round(score, 3).alias("score"),
-        F.coalesce((F.col("__span") >= min_history) & (F.abs(score) > threshold), F.lit(False)).alias("is_anomaly"),
+        F.coalesce((F.col("history") >= min_history) & (F.abs(score) > threshold), F.lit(False)).alias("is_anomaly"),
     )
