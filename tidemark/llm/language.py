@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.samples import drawn_per_label
 from tidemark.llm.words import map_slices
 
 BUCKETS = 1 << 16
@@ -109,18 +110,19 @@ def _vectors(sample: DataFrame) -> list[tuple[str, np.ndarray, np.ndarray]]:
     return [(lang, np.array(b.values, np.int64), np.array(c.values, np.float64)) for lang, b, c in zip(found.column("lang").to_pylist(), found.column("buckets"), found.column("counts")) if len(b)]
 
 
-def train_language_model(rows: DataFrame, most: int = 3000, epochs: int = 3, alpha: float = 0.3, beta: float = 1.0, lasso: float = 1e-4, ridge: float = 1e-3) -> LanguageModel | None:
+def train_language_model(rows: DataFrame, each: int = 1000, epochs: int = 3, alpha: float = 0.3, beta: float = 1.0, lasso: float = 1e-4, ridge: float = 1e-3) -> LanguageModel | None:
     """Train on (doc_id, text, lang) rows with a language.
 
-    Document frequencies cover all rows; the weights are fitted to at most
-    ``most`` of them, a fifth of which sets the temperature.  Returns None
-    when no row has both letters and a language.
+    Document frequencies cover all rows; the weights are fitted to about
+    ``each`` rows of every language, or all it has, a fifth of which sets the
+    temperature.  The biases then follow the languages' true shares.  Returns
+    None when no row has both letters and a language.
     """
     rows = rows.select(F.col("doc_id").cast("long").alias("doc_id"), "text", "lang").where("lang is not null and text is not null")
     held, documents = _document_frequencies(rows)
     idf = np.log((documents + 1) / (held + 1)) + 1
-    drawn = rows.select("doc_id").dropDuplicates().orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
-    examples = _vectors(rows.join(F.broadcast(drawn), "doc_id"))
+    drawn, totals = drawn_per_label(rows, "lang", each)
+    examples = _vectors(rows.join(F.broadcast(drawn.select("doc_id")), "doc_id"))
     if not examples:
         return None
     languages = sorted({x[0] for x in examples})
@@ -147,7 +149,10 @@ def train_language_model(rows: DataFrame, most: int = 3000, epochs: int = 3, alp
     truth = np.array([x[0] for x in aside])
     steps = np.geomspace(0.05, 5, 40)
     loss = [-np.log(_softmax(scores / t)[np.arange(len(truth)), truth] + 1e-12).mean() for t in steps]
-    return LanguageModel(languages, final[:, :BUCKETS] * idf * _SCALE, final[:, BUCKETS], float(steps[int(np.argmin(loss))]))
+    temperature = float(steps[int(np.argmin(loss))])
+    fitted_to = np.bincount([x[0] for x in fitted], minlength=len(languages)) + 1
+    shares = np.array([totals[x] for x in languages]) / fitted_to
+    return LanguageModel(languages, final[:, :BUCKETS] * idf * _SCALE, final[:, BUCKETS] + temperature * np.log(shares / shares.mean()), temperature)
 
 
 def identify_language(documents: DataFrame, model: LanguageModel | None, unknown: str = "und") -> DataFrame:

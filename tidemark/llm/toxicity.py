@@ -109,23 +109,27 @@ def _counted(rows: DataFrame, terms, label: str) -> DataFrame:
 def _stems(text: str) -> set[str]:
     found = set()
     for word in set(_WORD.findall(folded(text))):
-        if len(word) > 3:
-            found.add(word + " ")
-            found.update(word[:n] for n in _STEM_LENGTHS if n <= len(word))
+        found.add(word + " ")
+        found.update(word[:n] for n in _STEM_LENGTHS if n <= len(word))
     return found
 
 
-def learn_lexicon(sample: DataFrame, label: str = "toxic", size: int = 5000, least: int = 5) -> Lexicon:
+def learn_lexicon(sample: DataFrame, label: str = "toxic", size: int = 5000, least: int = 5, toxic_share: float | None = None) -> Lexicon:
     """Learn stems, exception phrases and the curve from (text, label) rows.
 
-    Keeps at most ``size`` stems, each seen in ``least`` toxic texts and at
-    least eight times as often in toxic as in clean ones.  A stem that only
-    repeats a shorter one is left out.  Without a toxic row it is empty.
+    Keeps at most ``size`` stems and whole words, each seen in ``least`` toxic
+    texts and at least eight times as often in toxic as in clean ones; words of
+    up to three letters count only whole.  A stem that only repeats a shorter
+    one is left out.  Without a toxic row it is empty.  ``toxic_share`` is the
+    share of toxic texts where the lexicon will be used, if it isn't that of
+    the rows.
     """
     totals = {row[0]: row[1] for row in sample.groupBy(label).count().collect()}
     toxic, clean = totals.get(1, 0), sum(n for mark, n in totals.items() if mark != 1)
     if not toxic:
         return Lexicon({})
+    # How much rarer toxic texts are in use than in the rows, next to clean ones.
+    rarer = 1.0 if toxic_share is None or not clean else toxic_share / max(1 - toxic_share, 1e-9) * clean / toxic
     odds = F.log((F.col("toxic") + 0.5) / (toxic + 1.0)) - F.log((F.col("clean") + 0.5) / (clean + 1.0))
     stems = _counted(sample, _stems, label).where(F.col("toxic") >= least).withColumn("odds", odds).where("odds > 2.08").orderBy(F.desc(F.col("odds") * F.sqrt("toxic")), "term").limit(size).collect()
     found = {row["term"]: row for row in stems}
@@ -142,10 +146,11 @@ def learn_lexicon(sample: DataFrame, label: str = "toxic", size: int = 5000, lea
         near_hits.automaton = automaton
         return {phrase for begin in lexicon.hits(text, automaton) for phrase in phrases(text, begin)}
 
-    used = _counted(sample, near_hits, label).where("clean >= 3 and clean > 20 * toxic").orderBy(F.desc("clean"), "term").limit(size)
+    used = _counted(sample, near_hits, label).where((F.col("clean") >= 3) & (F.col("clean") > 20 * rarer * F.col("toxic"))).orderBy(F.desc("clean"), "term").limit(size)
     lexicon.exceptions = {row["term"] for row in used.collect()}
     seen = _featured(sample, lexicon, label).toArrow()
-    lexicon.curve = _fitted(np.column_stack([seen.column("total"), seen.column("dense")]), np.array(seen.column("label")) == 1)
+    base, *slopes = _fitted(np.column_stack([seen.column("total"), seen.column("dense")]), np.array(seen.column("label")) == 1)
+    lexicon.curve = (base + float(np.log(rarer)), *slopes)
     return lexicon
 
 
@@ -191,7 +196,7 @@ def score_toxicity(documents: DataFrame, lexicon: Lexicon, threshold: float = 0.
     return map_slices(kept, run, kinds)
 
 
-def lexicon_from_labels(documents: DataFrame, labels: DataFrame, most: int = 20_000) -> Lexicon:
-    """Learn from at most ``most`` labelled documents outside the held-out fold (2 of 4)."""
-    sample = labelled_sample(documents, labels.where(fold("doc_id", 4) != 2), "toxic", most)
-    return learn_lexicon(written(sample, "toxicity-sample"))
+def lexicon_from_labels(documents: DataFrame, labels: DataFrame, each: int = 10_000) -> Lexicon:
+    """Learn from about ``each`` toxic and as many clean labelled documents outside the held-out fold (2 of 4), or all there are."""
+    sample, counts = labelled_sample(documents, labels.where(fold("doc_id", 4) != 2), "toxic", each)
+    return learn_lexicon(written(sample, "toxicity-sample"), toxic_share=counts.get(1, 0) / max(sum(counts.values()), 1))
