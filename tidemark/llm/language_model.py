@@ -29,6 +29,7 @@ _SINGLE = 63
 _HIDDEN = 32
 _WINDOW = 32
 _STREAMS = 128
+_BLOCK = 64
 _SLICE = 7 << 20
 _PRIOR = 0.1
 # Counts of the most frequent words travel with the tasks; all others are joined.
@@ -92,6 +93,15 @@ class Vocabulary:
         return np.where(found, self.classes[at], begins), np.where(found, self.counts[at], -1)
 
 
+def _product(rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """``rows @ weights`` in blocks too small for numpy to spread over threads, which would wait for each other most of the time."""
+    flat = rows.reshape(-1, rows.shape[-1])
+    found = np.empty((len(flat), weights.shape[1]), np.float32)
+    for begin in range(0, len(flat), _BLOCK):
+        np.matmul(flat[begin : begin + _BLOCK], weights, out=found[begin : begin + _BLOCK])
+    return found.reshape(*rows.shape[:-1], -1)
+
+
 class Network:
     """The gated recurrent network over classes; ``state`` is a row per text."""
 
@@ -109,13 +119,13 @@ class Network:
 
     def step(self, state: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         both = self.values["inputs"][classes]
-        both += state @ self.values["recurrent"]
+        both += _product(state, self.values["recurrent"])
         gate = 1 / (1 + np.exp(-both[:, :_HIDDEN]))
         value = np.tanh(both[:, _HIDDEN:])
         return state + gate * (value - state), gate, value
 
     def log_odds(self, states: np.ndarray) -> np.ndarray:
-        scores = states @ self.values["outputs"]
+        scores = _product(states, self.values["outputs"])
         scores += self.values["bias"]
         return scores
 
@@ -131,12 +141,15 @@ class Network:
             values.append(value)
         after = np.stack(reached)
         odds = self.log_odds(after)
-        odds = np.exp(odds - odds.max(-1, keepdims=True))
+        odds -= odds.max(-1, keepdims=True)
+        np.exp(odds, out=odds)
         odds /= odds.sum(-1, keepdims=True)
         np.put_along_axis(odds, wanted[..., None], np.take_along_axis(odds, wanted[..., None], -1) - 1, -1)
         odds *= real[..., None] / np.float32(max(real.sum(), 1))
-        found = {"outputs": np.tensordot(after, odds, ((0, 1), (0, 1))), "bias": odds.sum((0, 1)), "inputs": np.zeros_like(self.values["inputs"]), "recurrent": np.zeros_like(self.values["recurrent"])}
-        back = odds @ self.values["outputs"].T
+        flat = odds.reshape(-1, CLASSES)
+        outputs = sum(part.T @ flat[i * _BLOCK : (i + 1) * _BLOCK] for i, part in enumerate(np.split(after.reshape(-1, _HIDDEN), range(_BLOCK, len(flat), _BLOCK))))
+        found = {"outputs": outputs, "bias": odds.sum((0, 1)), "inputs": np.zeros_like(self.values["inputs"]), "recurrent": np.zeros_like(self.values["recurrent"])}
+        back = _product(odds, self.values["outputs"].T)
         later, slopes = np.zeros_like(state), np.empty((*given.shape, 2 * _HIDDEN), np.float32)
         for t in range(len(given) - 1, -1, -1):
             later = later + back[t]
