@@ -29,7 +29,7 @@ _SINGLE = 63
 _HIDDEN = 32
 _WINDOW = 32
 _STREAMS = 128
-_BLOCK = 64
+_PART = 512
 _SLICE = 7 << 20
 _PRIOR = 0.1
 # Counts of the most frequent words travel with the tasks; all others are joined.
@@ -93,15 +93,6 @@ class Vocabulary:
         return np.where(found, self.classes[at], begins), np.where(found, self.counts[at], -1)
 
 
-def _product(rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """``rows @ weights`` in blocks too small for numpy to spread over threads, which would wait for each other most of the time."""
-    flat = rows.reshape(-1, rows.shape[-1])
-    found = np.empty((len(flat), weights.shape[1]), np.float32)
-    for begin in range(0, len(flat), _BLOCK):
-        np.matmul(flat[begin : begin + _BLOCK], weights, out=found[begin : begin + _BLOCK])
-    return found.reshape(*rows.shape[:-1], -1)
-
-
 class Network:
     """The gated recurrent network over classes; ``state`` is a row per text."""
 
@@ -117,50 +108,87 @@ class Network:
             "outputs": draw.normal(0, 0.05, (_HIDDEN, CLASSES)).astype(np.float32), "bias": share.astype(np.float32),
         })
 
-    def step(self, state: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        both = self.values["inputs"][classes]
-        both += _product(state, self.values["recurrent"])
-        gate = 1 / (1 + np.exp(-both[:, :_HIDDEN]))
-        value = np.tanh(both[:, _HIDDEN:])
-        return state + gate * (value - state), gate, value
-
-    def log_odds(self, states: np.ndarray) -> np.ndarray:
-        scores = _product(states, self.values["outputs"])
+    def halves(self, name: str) -> tuple[np.ndarray, np.ndarray]:
+        """The weights that feed the gate and those that feed the proposed value."""
+        return np.ascontiguousarray(self.values[name][:, :_HIDDEN]), np.ascontiguousarray(self.values[name][:, _HIDDEN:])
+
+    def unroll(self, state: np.ndarray, given: np.ndarray, begins: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """States before and after each step of (step, lane) classes, gates and proposed values; texts that begin start from zeros."""
+        (to_gate, to_value), (gate_inputs, value_inputs) = self.halves("recurrent"), self.halves("inputs")
+        gates, values = gate_inputs[given], value_inputs[given]
+        before, after = np.empty_like(gates), np.empty_like(gates)
+        for t, (held, gate, value, reached) in enumerate(zip(before, gates, values, after)):
+            held[:] = state
+            if begins is not None:
+                held[begins[t]] = 0
+            gate += held @ to_gate
+            value += held @ to_value
+            # The logistic function of x is (1 + tanh(x / 2)) / 2.
+            gate *= 0.5
+            np.tanh(gate, out=gate)
+            gate += 1
+            gate *= 0.5
+            np.tanh(value, out=value)
+            np.subtract(value, held, out=reached)
+            reached *= gate
+            reached += held
+            state = reached
+        return before, after, gates, values
+
+    def odds(self, states: np.ndarray) -> np.ndarray:
+        """Each class's odds after each state, not yet divided by their sum."""
+        scores = states @ self.values["outputs"]
         scores += self.values["bias"]
-        return scores
+        return np.exp(scores, out=scores)
+
+    def log_chances(self, states: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+        """The logarithm of each wanted class's probability after its state."""
+        found = (states * self.values["outputs"].T[wanted]).sum(-1) + self.values["bias"][wanted]
+        for begin in range(0, len(states), _PART):
+            found[begin : begin + _PART] -= np.log(self.odds(states[begin : begin + _PART]).sum(-1))
+        return found
 
     def slopes(self, state: np.ndarray, given: np.ndarray, wanted: np.ndarray, real: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, dict[str, np.ndarray]]:
         """State after a window of (step, lane) classes, and the loss's slope per token; ``real`` marks true tokens, ``begins`` texts' first ones."""
-        states, reached, gates, values = [], [], [], []
-        carries = (~begins[..., None]).astype(np.float32)
-        for classes, carried in zip(given, carries):
-            states.append(state * carried)
-            state, gate, value = self.step(states[-1], classes)
-            reached.append(state)
-            gates.append(gate)
-            values.append(value)
-        after = np.stack(reached)
-        odds = self.log_odds(after)
-        odds -= odds.max(-1, keepdims=True)
-        np.exp(odds, out=odds)
-        odds /= odds.sum(-1, keepdims=True)
-        np.put_along_axis(odds, wanted[..., None], np.take_along_axis(odds, wanted[..., None], -1) - 1, -1)
-        odds *= real[..., None] / np.float32(max(real.sum(), 1))
-        flat = odds.reshape(-1, CLASSES)
-        outputs = sum(part.T @ flat[i * _BLOCK : (i + 1) * _BLOCK] for i, part in enumerate(np.split(after.reshape(-1, _HIDDEN), range(_BLOCK, len(flat), _BLOCK))))
-        found = {"outputs": outputs, "bias": odds.sum((0, 1)), "inputs": np.zeros_like(self.values["inputs"]), "recurrent": np.zeros_like(self.values["recurrent"])}
-        back = _product(odds, self.values["outputs"].T)
-        later, slopes = np.zeros_like(state), np.empty((*given.shape, 2 * _HIDDEN), np.float32)
+        before, after, gates, values = self.unroll(state, given, begins)
+        state, shape = after[-1].copy(), after.shape
+        after, wanted, weight = after.reshape(-1, _HIDDEN), wanted.ravel(), real.ravel() / np.float32(max(real.sum(), 1))
+        outputs, bias, back = np.zeros_like(self.values["outputs"]), np.zeros_like(self.values["bias"]), np.empty_like(after)
+        # The odds of all classes are the largest arrays; in parts they stay in the processor's cache.
+        for begin in range(0, len(after), _PART):
+            part = slice(begin, begin + _PART)
+            odds = self.odds(after[part])
+            odds *= (weight[part] / odds.sum(-1))[:, None]
+            odds[np.arange(len(odds)), wanted[part]] -= weight[part]
+            outputs += after[part].T @ odds
+            bias += odds.sum(0)
+            np.matmul(odds, self.values["outputs"].T, out=back[part])
+        back = back.reshape(shape)
+        # How the gate and the proposed value move the next state, for all steps at once.
+        kept, to_gate, to_value = 1 - gates, values - before, values
+        to_gate *= gates
+        to_gate *= kept
+        to_value *= values
+        np.subtract(1, to_value, out=to_value)
+        to_value *= gates
+        from_gate, from_value = (half.T.copy() for half in self.halves("recurrent"))
+        later = np.zeros(shape[1:], np.float32)
         for t in range(len(given) - 1, -1, -1):
-            later = later + back[t]
-            both = np.concatenate((later * (values[t] - states[t]) * gates[t] * (1 - gates[t]), later * gates[t] * (1 - values[t] ** 2)), 1)
-            slopes[t] = both
-            found["recurrent"] += states[t].T @ both
-            later = (later * (1 - gates[t]) + both @ self.values["recurrent"].T) * carries[t]
+            later += back[t]
+            to_gate[t] *= later
+            to_value[t] *= later
+            later *= kept[t]
+            later += to_gate[t] @ from_gate
+            later += to_value[t] @ from_value
+            later[begins[t]] = 0
         order = np.argsort(given, axis=None, kind="stable")
         classes, begin = np.unique(given.ravel()[order], return_index=True)
-        found["inputs"][classes] = np.add.reduceat(slopes.reshape(-1, 2 * _HIDDEN)[order], begin)
-        return state, found
+        inputs, recurrent = np.zeros_like(self.values["inputs"]), np.empty_like(self.values["recurrent"])
+        for half, moves in enumerate((to_gate.reshape(-1, _HIDDEN), to_value.reshape(-1, _HIDDEN))):
+            columns = slice(half * _HIDDEN, (half + 1) * _HIDDEN)
+            inputs[classes, columns] = np.add.reduceat(moves[order], begin)
+            recurrent[:, columns] = before.reshape(-1, _HIDDEN).T @ moves
+        return state, {"outputs": outputs, "bias": bias, "inputs": inputs, "recurrent": recurrent}
 
 
 def _in_steps(classes: np.ndarray, start: np.ndarray):
@@ -268,14 +296,10 @@ def score_documents(documents: DataFrame, learns: Column) -> DataFrame:
         gained = -np.bincount(text, np.log10(vocabulary.mass)[classes], batch.num_rows)
         state = np.zeros((batch.num_rows, _HIDDEN), np.float32)
         for texts, given, wanted, real in _in_steps(classes, start):
-            state, states = state[: len(texts)], []
-            for step in given:
-                state = network.step(state, step)[0]
-                states.append(state)
-            odds = network.log_odds(np.stack(states))
-            chosen = np.take_along_axis(odds, wanted[..., None], -1)[..., 0]
-            np.exp(odds, out=odds)
-            gained[texts] += ((chosen - np.log(odds.sum(-1))) * real).sum(0, dtype=np.float64) / np.log(10)
+            after = network.unroll(state[: len(texts)], given)[1]
+            state = after[-1]
+            chosen = network.log_chances(after.reshape(-1, _HIDDEN), wanted.ravel()).reshape(wanted.shape)
+            gained[texts] += (chosen * real).sum(0, dtype=np.float64) / np.log(10)
         pairs = np.unique(np.column_stack((text[~known].astype(np.uint64), tokens[~known])), axis=0, return_counts=True) if (~known).any() else (np.zeros((0, 2), np.uint64), np.zeros(0, np.int64))
         ends = np.searchsorted(pairs[0][:, 0], np.arange(batch.num_rows + 1)).astype(np.int32)
         lists = [pa.ListArray.from_arrays(pa.array(ends), pa.array(x)) for x in (np.ascontiguousarray(pairs[0][:, 1]).view(np.int64), pairs[1].astype(np.int32))]
