@@ -73,6 +73,8 @@ class Vocabulary:
         classes = np.where(own <= _SINGLE, own, begins)
         order = np.argsort(words.view(np.uint64))
         self.hashes, self.counts, self.classes = words.view(np.uint64)[order], n[order], classes[order].astype(np.int64)
+        own_class = self.classes <= _SINGLE
+        self.common, self.common_classes = self.hashes[own_class], self.classes[own_class]
         by_class = counts.groupBy("begins").agg(F.sum("n"), F.count("*")).collect()
         held = np.zeros((2, CLASSES))
         for number, total, distinct in by_class:
@@ -84,6 +86,13 @@ class Vocabulary:
         shared = np.arange(CLASSES) > _SINGLE
         self.mass = held[0] + _PRIOR * held[1] + _PRIOR * shared + 1e-9
 
+    def classify(self, tokens: np.ndarray, begins: np.ndarray) -> np.ndarray:
+        """Each token's class; only the few words with a class of their own need a search."""
+        if not len(self.common):
+            return begins
+        at = np.minimum(np.searchsorted(self.common, tokens), len(self.common) - 1)
+        return np.where(self.common[at] == tokens, self.common_classes[at], begins)
+
     def look_up(self, tokens: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each token's class, and its count or -1 where the count table must be asked."""
         if not len(self.hashes):
@@ -249,7 +258,7 @@ def train(documents: DataFrame, vocabulary: Vocabulary, rounds: int = 2, rate: f
             squares = {k: np.full_like(v, 1e-6) for k, v in current.items()}
             for batch in (part for whole in batches for part in text_slices(whole, most=_SLICE)):
                 tokens, begins, start = _tokens(batch.column("text"))
-                classes, _ = carried.value.look_up(tokens, begins)
+                classes = carried.value.classify(tokens, begins)
                 state = np.zeros((1, _HIDDEN), np.float32)
                 for given, wanted, real, begins in _in_lanes(classes, start):
                     state, slopes = own.slopes(state, given, wanted, real, begins)
