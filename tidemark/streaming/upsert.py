@@ -18,6 +18,9 @@ from tidemark.plans.stage import stage_table
 from tidemark.sources.tables import TableStore
 from tidemark.spec import STAMP_COLUMN, PipelineSpec
 
+# Larger micro-batches are shuffled: broadcasting each would pass the whole stream through the driver.
+BROADCAST_BYTES = 1 << 20
+
 
 def start_staging_stream(
     stream: DataFrame,
@@ -36,7 +39,7 @@ def start_staging_stream(
     def load(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            stage_table(store, pipeline, spec, raw=batch, dedupe=True, keep_newer=True, record=False)
+            stage_table(store, pipeline, spec, raw=batch, dedupe=True, keep_newer=True, record=False, broadcast_bytes=BROADCAST_BYTES)
         finally:
             batch.unpersist()
 
