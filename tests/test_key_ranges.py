@@ -73,3 +73,17 @@ def test_a_load_that_another_one_overtook_is_refused(spark, store):
 def test_keys_below_zero_and_null_keys_have_ranges(spark):
     rows = spark.createDataFrame([(-101,), (-1,), (0,), (99,), (100,), (None,)], "k long")
     assert KeyRanges("k", 100).touched(rows, "k") == [-2, -1, 0, 1]
+
+
+def test_dealing_rows_into_ranges_does_not_shuffle_them(spark, store):
+    rows = spark.range(0, 1000, 1, 4).selectExpr("id AS k", "'x' AS v")
+    name = store.layout.staging_table("items")
+    spark.sparkContext.setJobGroup(name, "write")
+    try:
+        store.create_in_ranges(rows, name, KeyRanges("k", 100), list(range(10)))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [stage for job in tracker.getJobIdsForGroup(name) for stage in tracker.getJobInfo(job).stageIds]
+    assert len(stages) == 1
+    assert store.read(name).count() == 1000 and store.read(name, [3]).count() == 100
