@@ -36,7 +36,8 @@ from tidemark.llm.shared import written
 from tidemark.llm.words import Words, map_slices, mix, text_slices
 
 _FOLD = np.uint64(0xD6E8FEB86659FD93)
-_SHINGLE_SLICE = 3 << 20
+# Text bytes whose words and n-grams a task holds at a time, which take several times as much memory.
+_SHINGLE_SLICE = 1 << 20
 # Frequency classes of n-grams are kept in a table of this many bytes, whatever the input's size.
 _CLASS_SLOTS = 1 << 22
 # Bits in which a task remembers the n-grams it has met.
@@ -183,10 +184,26 @@ def _prefixes(documents: DataFrame, size: int, percent: int, common) -> DataFram
     return documents.mapInArrow(run, "gram long, level byte, node long, n int, place int")
 
 
-def _leaders(group=None, masks=_LEADER_MASKS):
+def _leaders(group=None):
     """The first nodes of a column in each of the fixed orders."""
-    smallest = [F.min(F.col("node").bitwiseXOR(F.lit(mask))) for mask in masks]
-    return F.array_distinct(F.array(*[(x.over(group) if group else x).bitwiseXOR(F.lit(mask)) for x, mask in zip(smallest, masks)]))
+    smallest = [F.min(F.col("node").bitwiseXOR(F.lit(mask))) for mask in _LEADER_MASKS]
+    return F.array_distinct(F.array(*[(x.over(group) if group else x).bitwiseXOR(F.lit(mask)) for x, mask in zip(smallest, _LEADER_MASKS)]))
+
+
+def _fitting(n: str, place: str, percent: int) -> str:
+    """SQL text: enough of both sets is left at a shared column for a link; all their overlap lies from the first one on."""
+    return f"least({n} - {place}, other_n - other_place) * {100 + percent}L >= (bigint({n}) + other_n) * {percent}"
+
+
+def _crowd_pairs(placed: DataFrame, main: DataFrame, aside: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of a set outside the crowd at one of its columns and some members that it can still link to there."""
+    crowds = placed.join(main.where(f"held > {len(_CROWD_MASKS)}"), "gram").where("component = main")
+    first = [F.min(F.struct(F.col("node").bitwiseXOR(F.lit(mask)).alias("node"), "n", "place")) for mask in _CROWD_MASKS]
+    crowds = crowds.groupBy("gram").agg(*[x.alias(f"m{i}") for i, x in enumerate(first)])
+    members = [F.struct(F.col(f"m{i}.node").bitwiseXOR(F.lit(mask)).alias("node"), f"m{i}.n", f"m{i}.place") for i, mask in enumerate(_CROWD_MASKS)]
+    met = aside.join(crowds.select("gram", F.array_distinct(F.array(*members)).alias("members")), "gram")
+    fitting = F.expr(f"filter(members, m -> {_fitting('m.n', 'm.place', percent)})")
+    return met.select(F.col("other").alias("a"), F.explode(fitting["node"]).alias("b")).distinct()
 
 
 def _promising(pairs: DataFrame, percent: int) -> DataFrame:
@@ -259,17 +276,13 @@ def ngram_components(documents: DataFrame, size: int = 5, percent: int = 75) ->
     shared = shared.select("gram", "node", "n", "place")
     placed, main, aside = _divided(shared, joined)
     # Sets that no leader joined to a crowd are tried with more of its members before they meet all of them.
-    crowds = placed.join(main.where(f"held > {len(_CROWD_MASKS)}"), "gram").where("component = main")
-    crowds = crowds.groupBy("gram").agg(_leaders(masks=_CROWD_MASKS).alias("leaders"))
-    late = written(aside.join(crowds, "gram").select(F.col("other").alias("a"), F.explode("leaders").alias("b")).distinct(), "crowd-pairs")
+    late = written(_crowd_pairs(placed, main, aside, percent), "crowd-pairs")
     if not late.isEmpty():
         links = links.union(_linked(late, _sets_of(documents, late, first_ids, size), percent))
         joined = components(links)
         placed, main, aside = _divided(shared, joined)
-    # All overlap of two sets lies from their first shared column on, so at that column enough of both must be left.
-    left = F.least(F.col("n") - F.col("place"), F.col("other_n") - F.col("other_place")).cast("long")
-    fits = left * (100 + percent) >= (F.col("n") + F.col("other_n")).cast("long") * percent
-    across = placed.join(aside, "gram").where("component != other_component and (component = main or node < other)").where(fits)
+    across = placed.join(aside, "gram").where("component != other_component and (component = main or node < other)")
+    across = across.where(_fitting("n", "place", percent))
     rest = across.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
     prefixes = placed.groupBy("node", "n").agg(F.collect_list("gram").alias("columns"))
     for side in "ab":
