@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.keys import key_match, quoted
+from tidemark.functions.keys import comparable, key_match, quoted
 from tidemark.functions.timecols import time_literal
 from tidemark.operators.dedupe import latest_order, latest_per_key
 
@@ -54,20 +54,28 @@ def validity_ranges(df: DataFrame, keys: Sequence[str], modified: str, carry: Se
     )
 
 
+def _row_hash(rows: DataFrame, columns: Sequence[str]) -> str:
+    """SQL text of a 128-bit hash of the columns; hashing skips NULLs, so each value goes with whether it is one."""
+    values = [f"{comparable(quoted(c), rows.schema[c].dataType)}, {quoted(c)} IS NULL" for c in columns]
+    return "struct(" + ", ".join(f"xxhash64({', '.join([str(seed), *values])})" for seed in (1, 2)) + ")"
+
+
 def reconcile(staged: DataFrame, current: DataFrame, keys: Sequence[str], compare: Sequence[str], modified: str) -> DataFrame:
     """Keys where staging and the source's current rows disagree.
 
     ``status`` is ``missing_in_staging``, ``stale`` (a compared column
     differs, NULL equal to NULL) or ``only_in_staging``.  Both inputs hold
     one row per key, so the full outer join matches at most one row per
-    side.
+    side.  Columns of equal types are compared by a 128-bit hash, so the join
+    moves no whole rows.
     """
-    names = list(dict.fromkeys([*keys, *compare]))
+    alike = [x for x in compare if x not in keys and staged.schema[x].dataType == current.schema[x].dataType]
+    names = list(dict.fromkeys([*keys, modified, *[x for x in compare if x not in alike]]))
     side = {c: i for i, c in enumerate(names)}
-    s = staged.selectExpr(*[f"{quoted(c)} AS s{side[c]}" for c in names], "true AS s_in")
-    c = current.selectExpr(*[f"{quoted(x)} AS c{side[x]}" for x in names], "true AS c_in")
+    s = staged.selectExpr(*[f"{quoted(c)} AS s{side[c]}" for c in names], f"{_row_hash(staged, alike)} AS s_hash", "true AS s_in")
+    c = current.selectExpr(*[f"{quoted(x)} AS c{side[x]}" for x in names], f"{_row_hash(current, alike)} AS c_hash", "true AS c_in")
     j = s.join(c, key_match([s[f"s{side[k]}"] for k in keys], [c[f"c{side[k]}"] for k in keys]), "full")
-    differs = " OR ".join(f"NOT (s{side[x]} <=> c{side[x]})" for x in compare) or "false"
+    differs = " OR ".join(["s_hash != c_hash", *[f"NOT (s{side[x]} <=> c{side[x]})" for x in compare if x not in alike]])
     status = (
         "CASE WHEN s_in IS NULL THEN 'missing_in_staging' WHEN c_in IS NULL THEN 'only_in_staging' "
         f"WHEN {differs} THEN 'stale' END AS status"
