@@ -87,3 +87,12 @@ def test_dealing_rows_into_ranges_does_not_shuffle_them(spark, store):
     stages = [stage for job in tracker.getJobIdsForGroup(name) for stage in tracker.getJobInfo(job).stageIds]
     assert len(stages) == 1
     assert store.read(name).count() == 1000 and store.read(name, [3]).count() == 100
+
+
+def test_tables_are_packed_tightly(spark, store):
+    name = store.layout.staging_table("items")
+    store.overwrite(raw(spark, range(300), "old"), store.layout.raw_table("items"))
+    stage_table(store, PIPE, SPEC, run_time="2024-01-01")
+    stage_table(store, PIPE, SPEC, raw=raw(spark, [5], "new"), run_time="2024-01-02")
+    files = spark.table(name).inputFiles() + spark.table(store.layout.raw_table("items")).inputFiles()
+    assert files and all(".zstd." in f for f in files)
