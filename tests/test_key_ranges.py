@@ -96,3 +96,10 @@ def test_tables_are_packed_tightly(spark, store):
     stage_table(store, PIPE, SPEC, raw=raw(spark, [5], "new"), run_time="2024-01-02")
     files = spark.table(name).inputFiles() + spark.table(store.layout.raw_table("items")).inputFiles()
     assert files and all(".zstd." in f for f in files)
+
+
+def test_labels_are_not_shuffled_with_the_batch(spark):
+    batch = prepare_batch(raw(spark, [1, 1, 2], "new"), SPEC, PIPE)
+    above, below = batch._jdf.queryExecution().optimizedPlan().toString().split("Aggregate", 1)
+    assert PIPE.source_name in above and PIPE.source_name not in below
+    assert [(r.k, r.source_name, r.source_departament) for r in batch.orderBy("k").collect()] == [(k, PIPE.source_name, PIPE.schema) for k in (1, 2)]
