@@ -79,7 +79,8 @@ class Encoder:
         return found
 
     def _forget(self):
-        self.known = {}
+        # Hashes of the words met so far in ascending order, and each one's place in the arrays below; a dict would take ten times the memory.
+        self.known, self.numbers = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         self.lengths = np.array([1], np.int64)
         self.begins = np.array([0], np.int64)
         self.ids = np.array([self.end_id], f"<u{self.width}")
@@ -90,13 +91,16 @@ class Encoder:
             self._forget()
         words = Words(texts, lower=False, breaks=_sentence_marks)
         distinct, sample, place = np.unique(words.hashes, return_index=True, return_inverse=True)
-        numbers = np.array([self.known.get(h, -1) for h in distinct.tolist()], np.int64)
-        new = np.flatnonzero(numbers < 0)
+        at = np.searchsorted(self.known, distinct)
+        met = np.searchsorted(self.known, distinct, "right") > at
+        numbers = np.full(len(distinct), -1)
+        numbers[met] = self.numbers[at[met]]
+        new = np.flatnonzero(~met)
         if len(new):
             found = self._word_ids([words.text(i) for i in sample[new].tolist()])
             lengths = np.array([len(x) for x in found], np.int64)
             numbers[new] = len(self.lengths) + np.arange(len(new))
-            self.known.update(zip(distinct[new].tolist(), numbers[new].tolist()))
+            self.known, self.numbers = np.insert(self.known, at[new], distinct[new]), np.insert(self.numbers, at[new], numbers[new])
             self.begins = np.concatenate((self.begins, len(self.ids) + np.cumsum(lengths) - lengths))
             self.lengths = np.concatenate((self.lengths, lengths))
             self.ids = np.concatenate((self.ids, np.array([i for x in found for i in x], self.ids.dtype)))

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -23,7 +24,7 @@ from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
 from tidemark.llm.samples import fold, labelled_sample
 from tidemark.llm.shared import written
-from tidemark.llm.words import map_slices
+from tidemark.llm.words import map_slices, text_slices
 
 # Letters of the Cyrillic and Greek alphabets that look like Latin ones, then digits and signs used as letters.
 LOOK_ALIKES = {
@@ -35,6 +36,8 @@ _TABLE = str.maketrans(LOOK_ALIKES)
 _TO_FOLD = re.compile("[" + "".join(LOOK_ALIKES) + "]")
 _WORD = re.compile(r"[^\W\d_]+")
 _STEM_LENGTHS = range(4, 11)
+# A worker holds the counts of about so many terms before it hands them on.
+_COUNTED_TERMS = 1 << 16
 
 
 def folded(text: str) -> str:
@@ -92,18 +95,28 @@ def phrases(text: str, begin: int) -> list[str]:
     return ([f"{before[-1]} {here[0]}"] if before and here else []) + ([f"{here[0]} {after[0]}"] if after else [])
 
 
-def _counted(rows: DataFrame, terms, label: str) -> DataFrame:
-    """In how many toxic and clean texts each term occurs; each task adds up its own first."""
+def _term_counts(batches, terms, label: str) -> Iterator[pa.RecordBatch]:
+    """(term, toxic, clean): in how many texts terms occur, in parts of about ``_COUNTED_TERMS``, which may repeat a term."""
+    toxic, clean = Counter(), Counter()
 
-    def run(batches):
-        toxic, clean = Counter(), Counter()
-        for batch in batches:
-            for text, mark in zip(batch.column("text").to_pylist(), batch.column(label).to_pylist()):
-                (toxic if mark == 1 else clean).update(terms(text or ""))
+    def part():
         names = list(toxic.keys() | clean.keys())
-        yield pa.record_batch({"term": pa.array(names, pa.string()), "toxic": pa.array([toxic[x] for x in names], pa.int64()), "clean": pa.array([clean[x] for x in names], pa.int64())})
+        return pa.record_batch({"term": pa.array(names, pa.string()), "toxic": pa.array([toxic[x] for x in names], pa.int64()), "clean": pa.array([clean[x] for x in names], pa.int64())})
 
-    return rows.mapInArrow(run, "term string, toxic long, clean long").groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+    for batch in (piece for whole in batches for piece in text_slices(whole)):
+        for text, mark in zip(batch.column("text").to_pylist(), batch.column(label).to_pylist()):
+            (toxic if mark == 1 else clean).update(terms(text or ""))
+            if len(toxic) + len(clean) >= _COUNTED_TERMS:
+                yield part()
+                toxic.clear()
+                clean.clear()
+    yield part()
+
+
+def _counted(rows: DataFrame, terms, label: str) -> DataFrame:
+    """In how many toxic and clean texts each term occurs; Spark adds up each task's own first."""
+    found = rows.mapInArrow(lambda batches: _term_counts(batches, terms, label), "term string, toxic long, clean long")
+    return found.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
 
 
 def _stems(text: str) -> set[str]:
