@@ -4,9 +4,11 @@ import os
 import tracemalloc
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 
 from tidemark.llm import toxicity
+from tidemark.llm.language_model import CLASSES, Network
 from tidemark.llm.token_shards import Encoder
 
 
@@ -36,3 +38,17 @@ def test_an_encoder_keeps_known_words_in_little_memory():
     assert held < 80 * 55_000
     for text, ids in zip(texts, first):
         assert ids.tolist() == [*encoder.tokenizer.encode(text[0].as_py(), add_special_tokens=False).ids, 1]
+
+
+def test_training_windows_share_their_memory():
+    draw = np.random.default_rng(5)
+    given, wanted = draw.integers(0, CLASSES, (2, 32, 128))
+    real, begins = np.ones(given.shape, bool), np.zeros(given.shape, bool)
+    network = Network.fresh(np.ones(CLASSES))
+    state, first = network.slopes(np.zeros((1, 32), np.float32), given, wanted, real, begins)
+    tracemalloc.start()
+    again, second = network.slopes(np.zeros((1, 32), np.float32), given, wanted, real, begins)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 1_000_000
+    assert (state == again).all() and all((first[k] == second[k]).all() for k in first)

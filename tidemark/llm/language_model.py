@@ -30,6 +30,8 @@ _HIDDEN = 32
 _WINDOW = 32
 _STREAMS = 128
 _PART = 512
+_SCORED_TOGETHER = 256
+_EVERY_CLASS = np.ones(CLASSES, np.float32)
 _SLICE = 7 << 20
 _PRIOR = 0.1
 # Counts of the most frequent words travel with the tasks; all others are joined.
@@ -40,11 +42,11 @@ END = np.uint64(0x1234567887654321)
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Word hashes with an end mark after each text, a class by the word's beginning, and where each text starts."""
     words = Words(texts)
-    data = words.data.astype(np.uint64)
-    first = data[words.start] if len(words.start) else np.zeros(0, np.uint64)
     size = words.end - words.start
-    reach = [np.where(size > i, data[np.minimum(words.start + i, max(len(data) - 1, 0))], 0) if len(data) else first for i in (1, 2)]
-    begins = _SINGLE + 1 + (mix(first + (reach[0] << np.uint64(8)) + (reach[1] << np.uint64(16))) % np.uint64(CLASSES - _SINGLE - 1)).astype(np.int64)
+    letters = np.zeros(len(size), np.uint32)
+    for i in range(3) if len(size) else ():
+        letters |= (np.take(words.data, words.start + i, mode="clip") * (size > i)).astype(np.uint32) << np.uint32(8 * i)
+    begins = _SINGLE + 1 + (mix(letters.astype(np.uint64)) % np.uint64(CLASSES - _SINGLE - 1)).astype(np.int64)
     return np.insert(words.hashes, words.first[1:], END), np.insert(begins, words.first[1:], 0), words.first + np.arange(len(words.first))
 
 
@@ -103,10 +105,23 @@ class Vocabulary:
 
 
 class Network:
-    """The gated recurrent network over classes; ``state`` is a row per text."""
+    """The gated recurrent network over classes; ``state`` is a row per text.
+
+    Large arrays are written in place from window to window: asking the system
+    for fresh memory takes longer than filling it.  So what ``unroll`` and
+    ``odds`` return holds until their next call.
+    """
 
     def __init__(self, shapes: dict[str, np.ndarray]):
         self.values = shapes
+        self._room: dict[str, np.ndarray] = {}
+
+    def _array(self, name: str, *shape: int) -> np.ndarray:
+        """An array of this shape, in the memory that the name had before; its contents are left over."""
+        size = int(np.prod(shape))
+        if name not in self._room or len(self._room[name]) < size:
+            self._room[name] = np.empty(size, np.float32)
+        return self._room[name][:size].reshape(shape)
 
     @classmethod
     def fresh(cls, mass: np.ndarray, seed: int = 7) -> Network:
@@ -124,8 +139,9 @@ class Network:
     def unroll(self, state: np.ndarray, given: np.ndarray, begins: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """States before and after each step of (step, lane) classes, gates and proposed values; texts that begin start from zeros."""
         (to_gate, to_value), (gate_inputs, value_inputs) = self.halves("recurrent"), self.halves("inputs")
-        gates, values = gate_inputs[given], value_inputs[given]
-        before, after = np.empty_like(gates), np.empty_like(gates)
+        gates, values, before, after = (self._array(name, *given.shape, _HIDDEN) for name in ("gates", "values", "before", "after"))
+        np.take(gate_inputs, given, 0, gates, "clip")
+        np.take(value_inputs, given, 0, values, "clip")
         for t, (held, gate, value, reached) in enumerate(zip(before, gates, values, after)):
             held[:] = state
             if begins is not None:
@@ -146,15 +162,16 @@ class Network:
 
     def odds(self, states: np.ndarray) -> np.ndarray:
         """Each class's odds after each state, not yet divided by their sum."""
-        scores = states @ self.values["outputs"]
+        scores = np.matmul(states, self.values["outputs"], out=self._array("odds", len(states), CLASSES))
         scores += self.values["bias"]
         return np.exp(scores, out=scores)
 
     def log_chances(self, states: np.ndarray, wanted: np.ndarray) -> np.ndarray:
         """The logarithm of each wanted class's probability after its state."""
-        found = (states * self.values["outputs"].T[wanted]).sum(-1) + self.values["bias"][wanted]
+        found, rows = self.values["bias"][wanted], np.ascontiguousarray(self.values["outputs"].T)
         for begin in range(0, len(states), _PART):
-            found[begin : begin + _PART] -= np.log(self.odds(states[begin : begin + _PART]).sum(-1))
+            part = slice(begin, begin + _PART)
+            found[part] += np.einsum("ij,ij->i", states[part], rows[wanted[part]]) - np.log(self.odds(states[part]) @ _EVERY_CLASS)
         return found
 
     def slopes(self, state: np.ndarray, given: np.ndarray, wanted: np.ndarray, real: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, dict[str, np.ndarray]]:
@@ -162,7 +179,7 @@ class Network:
         before, after, gates, values = self.unroll(state, given, begins)
         state, shape = after[-1].copy(), after.shape
         after, wanted, weight = after.reshape(-1, _HIDDEN), wanted.ravel(), real.ravel() / np.float32(max(real.sum(), 1))
-        outputs, bias, back = np.zeros_like(self.values["outputs"]), np.zeros_like(self.values["bias"]), np.empty_like(after)
+        outputs, bias, back = np.zeros_like(self.values["outputs"]), np.zeros_like(self.values["bias"]), self._array("back", *after.shape)
         # The odds of all classes are the largest arrays; in parts they stay in the processor's cache.
         for begin in range(0, len(after), _PART):
             part = slice(begin, begin + _PART)
@@ -174,7 +191,7 @@ class Network:
             np.matmul(odds, self.values["outputs"].T, out=back[part])
         back = back.reshape(shape)
         # How the gate and the proposed value move the next state, for all steps at once.
-        kept, to_gate, to_value = 1 - gates, values - before, values
+        kept, to_gate, to_value = np.subtract(1, gates, out=self._array("kept", *shape)), np.subtract(values, before, out=self._array("to_gate", *shape)), values
         to_gate *= gates
         to_gate *= kept
         to_value *= values
@@ -195,24 +212,26 @@ class Network:
         inputs, recurrent = np.zeros_like(self.values["inputs"]), np.empty_like(self.values["recurrent"])
         for half, moves in enumerate((to_gate.reshape(-1, _HIDDEN), to_value.reshape(-1, _HIDDEN))):
             columns = slice(half * _HIDDEN, (half + 1) * _HIDDEN)
-            inputs[classes, columns] = np.add.reduceat(moves[order], begin)
+            inputs[classes, columns] = np.add.reduceat(np.take(moves, order, 0, self._array("sorted", *moves.shape), "clip"), begin)
             recurrent[:, columns] = before.reshape(-1, _HIDDEN).T @ moves
         return state, {"outputs": outputs, "bias": bias, "inputs": inputs, "recurrent": recurrent}
 
 
 def _in_steps(classes: np.ndarray, start: np.ndarray):
-    """Windows of steps over texts sorted by length: (texts still open, inputs, targets, true tokens)."""
+    """Windows of steps over some texts of similar length at a time: (texts still open, inputs, targets, true tokens)."""
     lengths = np.diff(start)
-    order = np.argsort(-lengths, kind="stable")
-    sizes = lengths[order]
-    for begin in range(0, int(sizes[0]) if len(sizes) else 0, _WINDOW):
-        open_ = int(np.searchsorted(-sizes, -begin, "left"))
-        steps = np.arange(begin, min(begin + _WINDOW, int(sizes[0])))
-        at = start[order[:open_]][None, :] + steps[:, None]
-        real = steps[:, None] < sizes[None, :open_]
-        wanted = classes[np.where(real, at, 0)]
-        given = np.where(steps[:, None] == 0, 0, classes[np.where(real & (steps[:, None] > 0), at - 1, 0)])
-        yield order[:open_], given, wanted, real
+    by_length = np.argsort(-lengths, kind="stable")
+    for first in range(0, len(lengths), _SCORED_TOGETHER):
+        order = by_length[first : first + _SCORED_TOGETHER]
+        sizes = lengths[order]
+        for begin in range(0, int(sizes[0]), _WINDOW):
+            open_ = int(np.searchsorted(-sizes, -begin, "left"))
+            steps = np.arange(begin, min(begin + _WINDOW, int(sizes[0])))
+            at = start[order[:open_]][None, :] + steps[:, None]
+            real = steps[:, None] < sizes[None, :open_]
+            wanted = classes[np.where(real, at, 0)]
+            given = np.where(steps[:, None] == 0, 0, classes[np.where(real & (steps[:, None] > 0), at - 1, 0)])
+            yield order[:open_], given, wanted, real
 
 
 def _in_lanes(classes: np.ndarray, start: np.ndarray):
@@ -305,8 +324,8 @@ def score_documents(documents: DataFrame, learns: Column) -> DataFrame:
         gained = -np.bincount(text, np.log10(vocabulary.mass)[classes], batch.num_rows)
         state = np.zeros((batch.num_rows, _HIDDEN), np.float32)
         for texts, given, wanted, real in _in_steps(classes, start):
-            after = network.unroll(state[: len(texts)], given)[1]
-            state = after[-1]
+            after = network.unroll(state[texts], given)[1]
+            state[texts] = after[-1]
             chosen = network.log_chances(after.reshape(-1, _HIDDEN), wanted.ravel()).reshape(wanted.shape)
             gained[texts] += (chosen * real).sum(0, dtype=np.float64) / np.log(10)
         pairs = np.unique(np.column_stack((text[~known].astype(np.uint64), tokens[~known])), axis=0, return_counts=True) if (~known).any() else (np.zeros((0, 2), np.uint64), np.zeros(0, np.int64))
